@@ -1,0 +1,223 @@
+"""Incremental load and parse runs over a layer store.
+
+``ingest`` loads new messages from an export into the raw and staging
+layers; ``parse_pending`` extracts packages for staged emails without a parse
+row; ``reparse_all`` rebuilds the parse table; ``nightly_run`` chains them and
+reports. Every stage writes its rows once, to new files, and publishes them
+only after the write completed: a failed stage leaves its layer unchanged and
+a rerun on unchanged input adds nothing.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mailsift import rules
+from mailsift.operators.extract import with_package_parse
+from mailsift.operators.messages import (
+    accepted,
+    load_bound,
+    message_scan,
+    message_search,
+    normalize_raw,
+    raw_flatten,
+    result_cap,
+)
+from mailsift.operators.metrics import outcome_counts, run_summary
+from mailsift.sources.files import shared_work_dir
+from mailsift.sources.tables import LayerStore
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+@dataclass
+class IngestResult:
+    loaded: DataFrame
+    bound: dt.datetime
+    loaded_at: dt.datetime
+
+
+@dataclass
+class ParseResult:
+    parsed: DataFrame
+    outcomes: DataFrame
+    parsed_at: dt.datetime
+
+
+def _published_or_dropped(store: LayerStore, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    """Append ``rows`` to a layer and return exactly the written rows."""
+    location = store.append(name, rows, tag=tag)
+    return store.read_location(name, location)
+
+
+def quarantine(store: LayerStore, scanned: DataFrame, when: dt.datetime, tag: str | None = None) -> None:
+    """Keep rejected envelope rows, with their reason, apart from the layers."""
+    rejects = scanned.filter(F.col("reject_reason").isNotNull()).select(
+        F.col("id").alias("message_id"),
+        "reject_reason",
+        "internalDate",
+        F.lit(when).cast("timestamp").alias("quarantined_at"),
+    )
+    store.append("quarantine", rejects, tag=tag)
+
+
+def repair_staging(store: LayerStore, tag: str | None = None) -> DataFrame:
+    """Append staging rows for every raw message staging lacks (new loads and
+    gaps left by interrupted runs alike)."""
+    raw = store.read("raw_emails")
+    stg_ids = store.read("stg_emails").select("message_id")
+    gaps = raw.join(stg_ids, "message_id", "left_anti")
+    return _published_or_dropped(store, "stg_emails", normalize_raw(gaps), tag=tag)
+
+
+def load_new(store: LayerStore, candidates: DataFrame, loaded_at: dt.datetime, tag: str | None = None) -> DataFrame:
+    """Append accepted envelope rows whose id the raw layer lacks (one row
+    per id), then repair staging. Returns the raw rows written."""
+    known = store.read("raw_emails").select(F.col("message_id").alias("id"))
+    fresh = accepted(candidates).join(known, "id", "left_anti").dropDuplicates(["id"])
+    rows = (
+        raw_flatten(fresh)
+        .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+        .sortWithinPartitions("received_at", "message_id")
+    )
+    written = _published_or_dropped(store, "raw_emails", rows, tag=None if tag is None else f"{tag}-raw")
+    repair_staging(store, tag=None if tag is None else f"{tag}-stg")
+    return written
+
+
+def ingest(
+    store: LayerStore,
+    envelopes: DataFrame,
+    as_of: dt.datetime,
+    days_back: int = rules.DEFAULT_DAYS_BACK,
+    reprocess: bool = False,
+    loaded_at: dt.datetime | None = None,
+    keyword: str | None = None,
+    from_addr: str | None = None,
+    label: str | None = None,
+    max_results: int | None = None,
+) -> IngestResult:
+    """Load messages received since the high-water mark (or the last
+    ``days_back`` days on a first run or a reprocess), skipping stored ids.
+
+    Search conditions and a result cap are optional; without them every
+    accepted message in the window is a candidate.
+    """
+    loaded_at = loaded_at or utc_now()
+    scanned = message_scan(envelopes)
+    quarantine(store, scanned, loaded_at)
+    bound = load_bound(store.read("raw_emails"), as_of, days_back, reprocess)
+    window = accepted(scanned).filter(F.col("received_at") >= F.lit(bound))
+    if keyword is not None or from_addr is not None or label is not None or max_results:
+        hits = message_search(window, keyword=keyword, from_addr=from_addr, label=label)
+        if max_results:
+            hits = result_cap(hits, max_results)
+        window = window.join(hits.select(F.col("message_id").alias("id")), "id", "left_semi")
+    written = load_new(store, window, loaded_at)
+    loaded = written.select("message_id", "thread_id", "received_at", "subject")
+    return IngestResult(loaded=loaded, bound=bound, loaded_at=loaded_at)
+
+
+def _extract(staged: DataFrame, parsed_at: dt.datetime) -> DataFrame:
+    parsed = with_package_parse(staged)
+    return parsed.select(
+        "message_id",
+        "received_at",
+        F.col("pkg.package_type").alias("package_type"),
+        F.col("pkg.fields").alias("fields"),
+        F.col("pkg.dropbox_url").alias("dropbox_url"),
+        F.col("pkg.swift_url").alias("swift_url"),
+        F.col("pkg.parse_error").alias("parse_error"),
+        F.lit(parsed_at).cast("timestamp").alias("parsed_at"),
+    )
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage through the shared checkpoint folder, so the extraction
+    runs once even though its rows are both stored and reported."""
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def parse_pending(store: LayerStore, parsed_at: dt.datetime | None = None, tag: str | None = None) -> ParseResult:
+    """Extract staged emails that have no parse row and append the results.
+
+    A stored failure counts as parsed, so failures are not retried here.
+    """
+    parsed_at = parsed_at or utc_now()
+    stg = store.read("stg_emails").select("message_id", "received_at", "html_body")
+    pending = stg.join(store.read("stg_package_emails").select("message_id"), "message_id", "left_anti")
+    results = _materialize(_extract(pending, parsed_at))
+    store.append("stg_package_emails", results, tag=tag)
+    return ParseResult(parsed=results, outcomes=outcome_counts(results), parsed_at=parsed_at)
+
+
+def reparse_all(store: LayerStore, parsed_at: dt.datetime | None = None) -> ParseResult:
+    """Re-extract every staged email and swap in the rebuilt parse table.
+
+    Parse rows without a staged email are kept as they are. The new table is
+    written to a new location and published only once complete.
+    """
+    parsed_at = parsed_at or utc_now()
+    stg = store.read("stg_emails").select("message_id", "received_at", "html_body")
+    results = _materialize(_extract(stg, parsed_at))
+    orphans = store.read("stg_package_emails").join(stg.select("message_id"), "message_id", "left_anti")
+    store.replace("stg_package_emails", results.drop("received_at").unionByName(orphans))
+    return ParseResult(parsed=results, outcomes=outcome_counts(results), parsed_at=parsed_at)
+
+
+def upsert_since(store: LayerStore, since: dt.datetime, parsed_at: dt.datetime) -> DataFrame:
+    """Re-extract staged emails received since ``since`` and merge: their ids
+    take all new payload columns, other ids keep their stored row. The merged
+    table is written to a new location and swapped in; it is returned."""
+    stg = store.read("stg_emails").filter(F.col("received_at") >= F.lit(since)).select(
+        "message_id", "received_at", "html_body"
+    )
+    fresh = _extract(stg, parsed_at).drop("received_at")
+    kept = store.read("stg_package_emails").join(fresh.select("message_id"), "message_id", "left_anti")
+    location = store.replace("stg_package_emails", fresh.unionByName(kept))
+    return store.read_location("stg_package_emails", location)
+
+
+@dataclass
+class RunResult:
+    summary: DataFrame
+    ingest: IngestResult | None
+    parse: ParseResult
+
+
+def nightly_run(
+    store: LayerStore,
+    envelopes: DataFrame | None,
+    as_of: dt.datetime | None = None,
+    reprocess: bool = False,
+    reparse: bool = False,
+    parse_only: bool = False,
+    days_back: int = rules.DEFAULT_DAYS_BACK,
+) -> RunResult:
+    """The scheduled job: ingest, parse, then a one-row run summary.
+
+    Modes: ``reprocess`` loads the whole look-back window (stored ids still
+    skipped) and re-parses everything; ``reparse`` re-parses everything;
+    ``parse_only`` skips the ingest. Any error propagates, leaving each layer
+    either unchanged or fully appended for every completed stage.
+    """
+    started = utc_now()
+    ingested = None
+    if not parse_only:
+        ingested = ingest(store, envelopes, as_of or started, days_back=days_back, reprocess=reprocess)
+    if reparse or reprocess:
+        parsed = reparse_all(store)
+    else:
+        parsed = parse_pending(store)
+    ended = utc_now()
+    summary = run_summary(
+        store.read("raw_emails"), store.read("stg_emails"), store.read("stg_package_emails"), started, ended
+    )
+    return RunResult(summary=summary, ingest=ingested, parse=parsed)
