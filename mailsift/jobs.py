@@ -435,6 +435,10 @@ def kind_from_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
+def _envelope_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.envelope_stream(spark, tables_dir, file_glob="envelopes.parquet")
+
+
 def _stream_store(spark: SparkSession, tables_dir: str, label: str):
     store = _store(spark, tables_dir, label)
     checkpoint = f"{store.root}/_stream_checkpoint"
@@ -444,7 +448,7 @@ def _stream_store(spark: SparkSession, tables_dir: str, label: str):
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the loading stream over the export until caught up; the ids it added."""
     store, checkpoint = _stream_store(spark, tables_dir, "stream")
-    stream = streaming.envelope_stream(spark, table_path(tables_dir, "envelopes"))
+    stream = _envelope_stream(spark, tables_dir)
     streaming.start_ingest_stream(store, stream, checkpoint).awaitTermination()
     initial = _layer(spark, tables_dir, "raw_emails").select("message_id")
     return store.read("raw_emails").join(initial, "message_id", "left_anti").select("message_id", "received_at")
@@ -453,14 +457,14 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, checkpoint = _stream_store(spark, tables_dir, "stream-counts")
     streaming.seed_type_counts(store)
-    stream = streaming.envelope_stream(spark, table_path(tables_dir, "envelopes"))
+    stream = _envelope_stream(spark, tables_dir)
     streaming.start_ingest_stream(store, stream, checkpoint).awaitTermination()
     return streaming.current_type_counts(store)
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "dedup")
-    stream = streaming.envelope_stream(spark, table_path(tables_dir, "envelopes"))
+    stream = _envelope_stream(spark, tables_dir)
     streaming.start_dedup_stream(stream, f"{root}/out", f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/out")
 

@@ -32,12 +32,24 @@ TYPE_COUNTS = T.StructType(
 STORE_SCHEMAS.setdefault("type_counts", TYPE_COUNTS)
 
 
-def envelope_stream(spark: SparkSession, path: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Envelopes arriving under ``path`` as a stream (declared schema)."""
+def envelope_stream(
+    spark: SparkSession,
+    folder: str,
+    fmt: str = "parquet",
+    file_glob: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Envelope files arriving in ``folder`` as a stream (declared schema).
+
+    ``file_glob`` restricts the stream to matching file names when the
+    folder also holds other tables.
+    """
     reader = spark.readStream.schema(schemas.ENVELOPE)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(path) if fmt == "json" else reader.parquet(path)
+    return reader.json(folder) if fmt == "json" else reader.parquet(folder)
 
 
 def _process_batch(store: LayerStore, batch: DataFrame, batch_id: int) -> None:
