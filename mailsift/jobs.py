@@ -248,8 +248,7 @@ def parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pending_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, stg, pkg = _layers(spark, tables_dir)
-    pending = stg.join(pkg.select("message_id"), "message_id", "left_anti")
-    return pending.select("message_id", "received_at", F.length("html_body").cast("int").alias("body_chars"))
+    return messages.pending_parse(stg, pkg)
 
 
 def parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,11 +469,4 @@ def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _layer(spark, tables_dir, "raw_emails")
-    return raw.select(
-        "message_id",
-        F.when(F.col("recipients").isNotNull(), F.to_json("recipients", {"ignoreNullFields": "false"})).alias("recipients_json"),
-        F.when(F.col("headers").isNotNull(), F.to_json("headers")).alias("headers_json"),
-        F.when(F.col("labels").isNotNull(), F.to_json("labels")).alias("labels_json"),
-    )
-
+    return messages.json_columns(_layer(spark, tables_dir, "raw_emails"))

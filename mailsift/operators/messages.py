@@ -57,13 +57,15 @@ def one_per_id(envelopes: DataFrame) -> DataFrame:
 
 
 def received_time(envelopes: DataFrame) -> DataFrame:
-    """Receive instant and validity of each distinct envelope id."""
-    once = one_per_id(envelopes.select("id", "internalDate"))
+    """Receive instant and validity of each distinct envelope id.
+
+    Should redelivered copies disagree, the id takes the earliest valid
+    instant among them and is valid when any copy is.
+    """
     valid = E.received_valid(F.col("internalDate"))
-    return once.select(
-        F.col("id").alias("message_id"),
-        F.when(valid, E.received_at(F.col("internalDate"))).alias("received_at"),
-        valid.alias("valid"),
+    rows = envelopes.select("id", F.when(valid, E.received_at(F.col("internalDate"))).alias("t"), valid.alias("v"))
+    return rows.groupBy(F.col("id").alias("message_id")).agg(
+        F.min("t").alias("received_at"), F.bool_or("v").alias("valid")
     )
 
 
@@ -317,3 +319,58 @@ def staging_gaps(raw: DataFrame, stg: DataFrame) -> DataFrame:
 def layer_ids(raw: DataFrame) -> DataFrame:
     """Distinct stored ids: the known set for skipping re-downloads."""
     return raw.select("message_id").distinct()
+
+
+def pending_parse(stg: DataFrame, pkg: DataFrame) -> DataFrame:
+    """Staged emails with no parse row (a stored failure counts as parsed)."""
+    pending = stg.join(pkg.select("message_id"), "message_id", "left_anti")
+    return pending.select("message_id", "received_at", F.length("html_body").cast("int").alias("body_chars"))
+
+
+def json_columns(raw: DataFrame) -> DataFrame:
+    """Nested raw-layer columns as JSON text for interchange; parsing the text
+    back with the declared types returns the stored values."""
+    return raw.select(
+        "message_id",
+        F.when(F.col("recipients").isNotNull(), F.to_json("recipients", {"ignoreNullFields": "false"})).alias(
+            "recipients_json"
+        ),
+        F.when(F.col("headers").isNotNull(), F.to_json("headers")).alias("headers_json"),
+        F.when(F.col("labels").isNotNull(), F.to_json("labels")).alias("labels_json"),
+    )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the export and the stored tables (registered as views under
+# their names), stating what the jobs above return. Tests compare with it.
+
+RAW_IDS_SQL = "SELECT DISTINCT message_id FROM raw_emails"
+
+UNSTAGED_RAW_SQL = """SELECT message_id, received_at, loaded_at FROM raw_emails
+WHERE message_id NOT IN (SELECT message_id FROM stg_emails)"""
+
+UNSTORED_EXPORT_IDS_SQL = """SELECT id AS message_id, count(*) AS copies FROM envelopes
+WHERE id NOT IN (SELECT message_id FROM raw_emails) GROUP BY id"""
+
+UNPARSED_STAGED_SQL = """SELECT message_id, received_at, CAST(length(html_body) AS INTEGER) AS body_chars FROM stg_emails
+WHERE message_id NOT IN (SELECT message_id FROM stg_package_emails)"""
+
+NEWEST_STORED_SQL = """SELECT max(received_at) AS last_received_at,
+       CAST(date_trunc('day', max(received_at) AT TIME ZONE 'UTC') - INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC' AS next_bound
+FROM raw_emails"""
+
+RECEIVE_INSTANTS_SQL = r"""WITH t AS (
+  SELECT id,
+         internalDate IS NULL OR regexp_full_match(internalDate, '[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*') AS valid,
+         internalDate
+  FROM envelopes)
+SELECT id AS message_id,
+       min(CASE WHEN internalDate IS NULL THEN TIMESTAMPTZ '1970-01-01 00:00:00+00'
+                WHEN valid THEN CAST(epoch_ms(TRY_CAST(trim(internalDate, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT)) AS TIMESTAMP) AT TIME ZONE 'UTC' END) AS received_at,
+       bool_or(valid) AS valid
+FROM t GROUP BY id"""
+
+REDELIVERIES_SQL = """SELECT id AS message_id, count(*) AS copies,
+       count(DISTINCT to_json(struct_pack(t := threadId, l := labelIds, d := internalDate, p := payload))) = 1 AS identical,
+       count(DISTINCT COALESCE(to_json(labelIds), 'null')) AS label_sets
+FROM envelopes GROUP BY id HAVING count(*) > 1"""

@@ -307,3 +307,120 @@ def site_latest_package(pkg: DataFrame, stg: DataFrame) -> DataFrame:
         local_wall_clock(F.col("l.received_at")).alias("received_at_et"),
         "packages",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables (registered as views under their names),
+# stating what the jobs above return. Tests compare the jobs with it.
+
+
+def _coalesce_sql(keys) -> str:
+    quoted = ", ".join("fields['" + k.replace("'", "''") + "']" for k in keys)
+    return f"COALESCE({quoted})" if len(keys) > 1 else quoted
+
+
+CANONICAL_COLUMNS_SQL = ",\n       ".join(f"{_coalesce_sql(keys)} AS {column}" for column, keys in rules.FIELD_ALIASES)
+
+TYPE_FULL_SQL = (
+    "CASE package_type "
+    + " ".join(f"WHEN '{code}' THEN '{title}'" for code, title in rules.LEGACY_TYPES)
+    + " ELSE COALESCE(package_type, 'UNKNOWN') END"
+)
+
+PACKAGE_KIND_SQL = """CASE
+    WHEN package_type IN ('CLOSE OUT PACKAGE REVIEW', 'REVIEW') THEN 'cop_review'
+    WHEN starts_with(package_type, 'CLOSE OUT PACKAGE REVISION') OR package_type = 'REVISION' THEN 'cop_revision'
+    WHEN starts_with(package_type, 'LIVE REVIEW') THEN 'live_review'
+    WHEN (regexp_matches(package_type, '^48[- ]?H(OU)?R PACKAGE') OR package_type IN ('48HR', '48HR REVIEW', '48HR REVISION'))
+         AND contains(package_type, 'REVISION') THEN '48hr_revision'
+    WHEN regexp_matches(package_type, '^48[- ]?H(OU)?R PACKAGE') OR package_type IN ('48HR', '48HR REVIEW', '48HR REVISION') THEN '48hr_review'
+    WHEN regexp_matches(package_type, '^24[- ]?H(OU)?R PACKAGE') THEN '24hr_review'
+    WHEN starts_with(package_type, 'DAY 1') THEN 'day1_review'
+    WHEN starts_with(package_type, 'LANDLORD') OR package_type = 'LL COP' THEN 'll_cop'
+    WHEN starts_with(package_type, 'POST MODIFICATION') OR package_type = 'PMI' THEN 'pmi'
+    ELSE 'other' END"""
+
+CLEAN_SUBJECT_SQL = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(subject, '(?i)\\[External\\][ \\t\\n\\x0B\\f\\r]*', '', 'g'), "
+    "'\\b[Rr][Ee]:[ \\t\\n\\x0B\\f\\r]*', '', 'g'), '[ \\t\\n\\x0B\\f\\r]{2,}', ' ', 'g'), ' ')"
+)
+
+# The canonical view as a CTE body.
+VIEW_SQL = f"""SELECT p.message_id, e.thread_id, timezone('America/New_York', e.received_at) AS received_at_et,
+       e.received_at, e.sender_email, e.subject, {CLEAN_SUBJECT_SQL.replace('subject', 'e.subject')} AS clean_subject,
+       p.package_type, p.fields, p.dropbox_url, p.swift_url,
+       timezone('America/New_York', p.parsed_at) AS parsed_at_et,
+       {TYPE_FULL_SQL.replace('package_type', 'p.package_type')} AS package_type_full,
+       {PACKAGE_KIND_SQL.replace('package_type', 'p.package_type')} AS package_kind,
+       {CANONICAL_COLUMNS_SQL}
+FROM stg_package_emails p JOIN stg_emails e USING (message_id)
+WHERE p.parse_error IS NULL"""
+
+PACKAGES_PER_TYPE_SQL = """SELECT package_type, count(*) AS cnt
+FROM stg_package_emails
+WHERE parse_error IS NULL AND message_id IN (SELECT message_id FROM stg_emails)
+GROUP BY package_type"""
+
+LAYER_ROW_COUNTS_SQL = """SELECT 'view' AS layer, count(*) AS rows FROM stg_package_emails
+WHERE parse_error IS NULL AND message_id IN (SELECT message_id FROM stg_emails)
+UNION ALL SELECT 'parse', count(*) FROM stg_package_emails
+UNION ALL SELECT 'staging', count(*) FROM stg_emails"""
+
+OUTCOMES_STORED_SQL = """SELECT COALESCE(parse_error, 'ok') AS outcome, count(*) AS n, count(package_type) AS with_type,
+       max(parsed_at) AS last_parsed_at
+FROM stg_package_emails GROUP BY 1"""
+
+SUCCESSFUL_PARSES_SQL = "SELECT * FROM stg_package_emails WHERE parse_error IS NULL"
+
+PARSES_WITH_EMAIL_SQL = """SELECT e.message_id, e.thread_id, e.received_at, e.sender_email, e.subject,
+       p.package_type, p.parse_error, p.parsed_at
+FROM stg_package_emails p JOIN stg_emails e USING (message_id)"""
+
+CANONICAL_FIELDS_SQL = f"SELECT message_id,\n       {CANONICAL_COLUMNS_SQL}\nFROM stg_package_emails"
+
+TYPE_TITLES_SQL = f"SELECT message_id, package_type, {TYPE_FULL_SQL} AS package_type_full FROM stg_package_emails"
+
+TYPE_KINDS_SQL = f"SELECT message_id, package_type, {PACKAGE_KIND_SQL} AS package_kind FROM stg_package_emails"
+
+LEGACY_CODED_PARSES_SQL = f"""SELECT message_id, package_type, {TYPE_FULL_SQL} AS package_type_full, parsed_at
+FROM stg_package_emails
+WHERE package_type IN ({", ".join(f"'{code}'" for code, _ in rules.LEGACY_TYPES)})"""
+
+NEW_YORK_TIMES_SQL = """SELECT e.message_id, timezone('America/New_York', e.received_at) AS received_at_et,
+       timezone('America/New_York', p.parsed_at) AS parsed_at_et
+FROM stg_emails e LEFT JOIN stg_package_emails p USING (message_id)"""
+
+DISPLAY_SUBJECTS_SQL = f"SELECT message_id, subject, {CLEAN_SUBJECT_SQL} AS clean_subject FROM stg_emails"
+
+PACKAGE_VIEW_SQL = f"WITH v AS ({VIEW_SQL})\nSELECT {', '.join(VIEW_COLUMNS)} FROM v"
+
+VIEW_FIELDS_SQL = f"WITH v AS ({VIEW_SQL})\nSELECT message_id, thread_id, received_at_et, package_type, package_kind, fields FROM v"
+
+THREAD_STARTS_SQL = f"""WITH v AS ({VIEW_SQL})
+SELECT message_id, thread_id, received_at_et, min(received_at_et) OVER (PARTITION BY thread_id) AS thread_start FROM v"""
+
+REPORT_POSITIONS_SQL = f"""WITH v AS ({VIEW_SQL}),
+s AS (SELECT message_id, thread_id, received_at_et, min(received_at_et) OVER (PARTITION BY thread_id) AS thread_start FROM v)
+SELECT message_id, thread_id, thread_start, received_at_et,
+       row_number() OVER (ORDER BY thread_start, thread_id NULLS LAST, received_at_et, message_id) AS position
+FROM s"""
+
+VIEW_POSITIONS_SQL = f"""WITH v AS ({VIEW_SQL})
+SELECT message_id, thread_id, received_at,
+       row_number() OVER (ORDER BY thread_id NULLS LAST, received_at, message_id) AS position
+FROM v"""
+
+THREAD_FIRSTS_SQL = f"""WITH v AS ({VIEW_SQL})
+SELECT thread_id, arg_min(message_id, (received_at, message_id)) AS message_id,
+       arg_min(received_at_et, (received_at, message_id)) AS received_at_et,
+       arg_min(package_type, (received_at, message_id)) AS package_type, count(*) AS thread_rows
+FROM v GROUP BY thread_id"""
+
+SITE_LATEST_SQL = f"""WITH v AS ({VIEW_SQL})
+SELECT site_id, arg_max(message_id, (received_at, message_id)) AS message_id,
+       arg_max(package_kind, (received_at, message_id)) AS package_kind,
+       arg_max(received_at_et, (received_at, message_id)) AS received_at_et, count(*) AS packages
+FROM v WHERE site_id IS NOT NULL GROUP BY site_id"""
+
+FA_CODE_WITH_PROJECT_ID_SQL = f"""WITH v AS ({VIEW_SQL})
+SELECT message_id, fa_code, project_id, package_kind FROM v WHERE fa_code IS NOT NULL AND project_id IS NOT NULL"""
