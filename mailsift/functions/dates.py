@@ -65,21 +65,27 @@ def _space_cleaned(s: Column) -> Column:
 
 def clean_date(value: Column, placeholders=rules.DATE_PLACEHOLDERS) -> Column:
     """struct<ts, text>: ``ts`` for a parsed date, ``text`` '' for a blank and
-    the original value for anything unparseable. NULL stays NULL."""
-
-    def from_stripped(s: Column) -> Column:
-        blank = s.isin(list(placeholders)) | s.rlike(_BARE_TIME)
-        ts = let(_space_cleaned(s), _parse_cleaned)
-        return (
-            F.when(blank, F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit("").alias("text")))
-            .when(ts.isNotNull(), F.struct(ts.alias("ts"), F.lit(None).cast("string").alias("text")))
-            .otherwise(F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("text")))
-        )
-
-    parsed = let(_strip(value), from_stripped)
-    return F.when(value.isNotNull(), F.struct(parsed["ts"].alias("ts"), F.when(
-        parsed["ts"].isNull() & parsed["text"].isNull(), value
-    ).otherwise(parsed["text"]).alias("text")))
+    the original value for anything unparseable. NULL stays NULL.
+
+    Every intermediate (stripped text, space-cleaned text, timestamp) is bound
+    once as a lambda variable, so the expression stays small per column.
+    """
+    blank_value = F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit("").alias("text"))
+
+    def from_value(v: Column) -> Column:
+        def from_stripped(s: Column) -> Column:
+            def from_ts(ts: Column) -> Column:
+                return F.when(ts.isNotNull(), F.struct(ts.alias("ts"), F.lit(None).cast("string").alias("text"))).otherwise(
+                    F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), v.alias("text"))
+                )
+
+            blank = s.isin(list(placeholders)) | s.rlike(_BARE_TIME)
+            parsed = let(let(_space_cleaned(s), _parse_cleaned), from_ts)
+            return F.when(blank, blank_value).otherwise(parsed)
+
+        return let(_strip(v), from_stripped)
+
+    return F.when(value.isNotNull(), let(value, from_value))
 
 
 def display_date(ts: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailsift import rules, schemas
-from mailsift.functions.text import ASCII_SPACE
+from mailsift.functions.text import ASCII_SPACE, let
 
 # Deepest MIME nesting expanded by ``mime_nodes``; deeper parts are flagged.
 MAX_MIME_DEPTH = 12
@@ -122,20 +122,24 @@ def select_body(nodes: Column) -> Column:
     """struct<body, source>: decoded text of the first text/html part with
     valid non-empty data, else of the first such text/plain part, else ''."""
 
-    def first_of(mime: str) -> Column:
+    def first_of(all_nodes: Column, mime: str) -> Column:
         hits = F.filter(
-            nodes,
-            lambda n: (n["mime_type"] == F.lit(mime))
-            & (F.length(n["data"]) > 0)
-            & base64url_valid(n["data"]),
+            all_nodes,
+            lambda n: (n["mime_type"] == F.lit(mime)) & (F.length(n["data"]) > 0) & base64url_valid(n["data"]),
         )
-        return decode_base64url(F.get(hits, 0)["data"])
+        return F.get(hits, 0)["data"]
 
-    html, plain = first_of("text/html"), first_of("text/plain")
-    return F.struct(
-        F.coalesce(html, plain, F.lit("")).alias("body"),
-        F.when(html.isNotNull(), "html").when(plain.isNotNull(), "plain").otherwise("none").alias("source"),
-    )
+    def choose(all_nodes: Column) -> Column:
+        def from_data(data: Column) -> Column:
+            return F.struct(
+                F.coalesce(decode_base64url(data["html"]), decode_base64url(data["plain"]), F.lit("")).alias("body"),
+                F.when(data["html"].isNotNull(), "html").when(data["plain"].isNotNull(), "plain").otherwise("none").alias("source"),
+            )
+
+        picked = F.struct(first_of(all_nodes, "text/html").alias("html"), first_of(all_nodes, "text/plain").alias("plain"))
+        return let(picked, from_data)
+
+    return let(nodes, choose)
 
 
 def split_sender(from_header: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mailsift import rules
 from mailsift.functions.html import html_structure
 from mailsift.functions.text import normalize_ws
+from mailsift.sources.files import spread_work
 
 _PAIR_TYPE = "array<struct<label:string,value:string,row_no:int,cell_no:int>>"
 
@@ -26,18 +27,6 @@ def _contains_any(text: Column, phrases) -> Column:
     return reduce(lambda a, b: a | b, [text.contains(p) for p in phrases])
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give Python work at least one partition per core.
-
-    Bodies usually arrive in many file splits and this is a no-op; a table
-    held in a few large row groups would otherwise parse on a few cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def clean_label(text: Column) -> Column:
     """Label of a label cell: trailing colons dropped, trimmed, and a capital
     letter split from the rest of its word (by a removed hidden span) rejoined."""
@@ -72,7 +61,7 @@ def with_package_parse(
     dropbox_url, swift_url, parse_error.
     """
     body = F.col(body_col)
-    staged = spread_for_python(df).withColumn("_doc", html_structure(body, hidden_style))
+    staged = spread_work(df).withColumn("_doc", html_structure(body, hidden_style))
     doc = F.col("_doc")
 
     cells = F.transform(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mailsift import rules
 from mailsift.functions import envelope as E
 from mailsift.functions.text import utc_midnight
+from mailsift.sources.files import spread_work
 
 REJECT_BAD_DATE = "bad internalDate"
 REJECT_BAD_PART = "unreadable part"
@@ -77,7 +78,7 @@ def header_map(envelopes: DataFrame) -> DataFrame:
 
 
 def _with_nodes(envelopes: DataFrame) -> DataFrame:
-    return envelopes.withColumn("_nodes", E.mime_nodes(F.col("payload")))
+    return spread_work(envelopes).withColumn("_nodes", E.mime_nodes(F.col("payload")))
 
 
 def body_decode(envelopes: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def _header_or(headers: Column, name: str, default: str) -> Column:
 def raw_flatten(scanned: DataFrame) -> DataFrame:
     """Raw-layer rows of accepted envelopes (``loaded_at`` still NULL)."""
     h = F.col("payload.headers")
-    rows = accepted(scanned).withColumn("_nodes", E.mime_nodes(F.col("payload")))
+    rows = spread_work(accepted(scanned)).withColumn("_nodes", E.mime_nodes(F.col("payload")))
     return rows.select(
         F.col("id").alias("message_id"),
         F.col("threadId").alias("thread_id"),

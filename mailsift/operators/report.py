@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailsift import rules
 from mailsift.functions.dates import clean_date, display_date, display_received
 from mailsift.functions.text import let
-from mailsift.operators.view import FIXED_FIELD_COLUMNS, package_view, thread_start
+from mailsift.operators.view import FIXED_FIELD_COLUMNS, package_view, with_thread_start
 
 # Above this many extra keys the report is refused rather than made unreadable.
 MAX_EXTRA_KEYS = 2000
@@ -52,9 +52,7 @@ def _is_extra(key: Column, known=None) -> Column:
 
 def report_rows(pkg: DataFrame, stg: DataFrame) -> DataFrame:
     """View rows with their fields map and thread start (unordered)."""
-    view = package_view(pkg, stg, with_fields=True)
-    starts = thread_start(pkg, stg).select("message_id", "thread_start")
-    return view.join(starts, "message_id")
+    return with_thread_start(package_view(pkg, stg, with_fields=True))
 
 
 def date_clean(pkg: DataFrame, stg: DataFrame) -> DataFrame:
@@ -148,17 +146,26 @@ def report_widen(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
     """The report as a DataFrame: fixed columns, then one column per extra key,
     in report order. Missing values are ''."""
     names = extra_key_names(pkg, stg, known)
-    rows = report_rows(pkg, stg)
+    date_values = F.array(*[F.col(c) for c in rules.DATE_COLUMNS])
+    extra_values = F.array(*[F.try_element_at(F.col("fields"), F.lit(k)) for k in names])
+    # One display expression per kind of cell, applied over an array of the
+    # cells, keeps the plan small however many extra keys there are.
+    rows = (
+        report_rows(pkg, stg)
+        .withColumn("_dates", F.transform(date_values, _display_date_cell))
+        .withColumn("_extras", F.transform(extra_values, _display_extra_cell))
+    )
+    date_index = {c: i for i, c in enumerate(rules.DATE_COLUMNS)}
     fixed = []
     for column, _ in FIXED_HEADERS:
         if column == "received_at_et":
             cell = display_received(F.col(column))
-        elif column in rules.DATE_COLUMNS:
-            cell = _display_date_cell(F.col(column))
+        elif column in date_index:
+            cell = F.get(F.col("_dates"), date_index[column])
         else:
             cell = F.coalesce(F.col(column), F.lit(""))
         fixed.append(cell)
-    extra = [_display_extra_cell(F.try_element_at(F.col("fields"), F.lit(k))) for k in names]
+    extra = [F.get(F.col("_extras"), j) for j in range(len(names))]
     headers = _unique_headers([h for _, h in FIXED_HEADERS] + names)
     cells = [c.alias(h) for c, h in zip(fixed + extra, headers)]
     return rows.orderBy(*report_order_columns()).select(*cells)

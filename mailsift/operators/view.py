@@ -239,21 +239,23 @@ def alias_conflicts(pkg: DataFrame, stg: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- threads and order
 
 
-def _thread_min(view: DataFrame) -> DataFrame:
-    return view.groupBy("thread_id").agg(F.min("received_at_et").alias("thread_start"))
-
-
-def thread_start(pkg: DataFrame, stg: DataFrame) -> DataFrame:
-    """Each view row with the earliest New York receive time of its thread.
+def with_thread_start(rows: DataFrame) -> DataFrame:
+    """Add ``thread_start``: the earliest ``received_at_et`` of the row's thread.
 
     The per-thread minimum is pre-aggregated (partial aggregation keeps a hot
     thread cheap) and joined back with salting, so a reply-all thread holding
     a large share of rows is not processed by a single task.
     """
+    starts = rows.groupBy("thread_id").agg(F.min("received_at_et").alias("thread_start"))
+    return join_group_values(rows, starts, "thread_id", "message_id")
+
+
+def thread_start(pkg: DataFrame, stg: DataFrame) -> DataFrame:
+    """Each view row with the earliest New York receive time of its thread."""
     rows = view_base(pkg, stg).select(
         "message_id", "thread_id", local_wall_clock(F.col("received_at")).alias("received_at_et")
     )
-    return join_group_values(rows, _thread_min(rows), "thread_id", "message_id")
+    return with_thread_start(rows)
 
 
 def report_order(pkg: DataFrame, stg: DataFrame) -> DataFrame:

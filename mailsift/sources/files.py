@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,3 +71,15 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work folder."""
     return f"{shared_work_dir(spark).rstrip('/')}/mailsift-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_work(df: DataFrame) -> DataFrame:
+    """Give heavy per-row work at least one partition per core.
+
+    Large inputs arrive in many file splits and this is a no-op; a table held
+    in a few large row groups would otherwise be processed by a few cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
