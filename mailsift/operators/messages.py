@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from mailsift import rules
 from mailsift.functions import envelope as E
-from mailsift.functions.text import utc_midnight
+from mailsift.functions.text import utc_day_start, utc_midnight
+from mailsift.operators.ordering import with_global_position
 from mailsift.sources.files import spread_work
 
 REJECT_BAD_DATE = "bad internalDate"
@@ -216,7 +217,7 @@ def message_search(
     """
     rows = accepted(scanned)
     if after is not None:
-        rows = rows.filter(F.col("received_at") >= F.lit(after).cast("date").cast("timestamp"))
+        rows = rows.filter(F.col("received_at") >= utc_day_start(F.lit(after).cast("date")))
     if label is not None:
         rows = rows.filter(F.array_contains(F.col("labelIds"), label))
     if from_addr is not None:
@@ -293,8 +294,7 @@ def load_order(scanned: DataFrame, raw: DataFrame) -> DataFrame:
         .dropDuplicates(["message_id"])
         .join(raw.select("message_id"), "message_id", "left_anti")
     )
-    w = Window.orderBy(F.col("received_at").asc(), F.col("message_id").asc())
-    return unstored.withColumn("position", F.row_number().over(w).cast("long"))
+    return with_global_position(unstored, [F.col("received_at").asc(), F.col("message_id").asc()])
 
 
 def stored_body_drift(scanned: DataFrame, raw: DataFrame) -> DataFrame:
