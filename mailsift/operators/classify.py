@@ -3,43 +3,62 @@ no package header (forwarded notices, replies quoting a package).
 
 A Spark ML pipeline (word and word-pair counts, hashed, then multinomial naive
 Bayes) is trained on the view, where the kind is known from the parsed title.
-Training is one pass of distributed counting; scoring is a map-only
-transformation.
+Only the title part of the subject is used: reply and forward prefixes and
+the trailing `` - <site>`` are dropped, because site names are shared by all
+kinds and outweigh the few title words. Case is kept: upper-case and
+mixed-case titles are different package types. Training is one pass of
+distributed counting; scoring is a map-only transformation.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer, IndexToString
+from pyspark.ml.feature import (
+    HashingTF,
+    IndexToString,
+    NGram,
+    RegexTokenizer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift import rules
 from mailsift.functions.text import clean_subject
 from mailsift.operators.view import package_view
 
-FEATURE_BUCKETS = 1 << 18
+FEATURE_BUCKETS = 1 << 14
+
+# Leading "Re:", "Fw:" and "Fwd:" markers, repeated.
+REPLY_PREFIX = r"^(?i:(?:re|fwd?)\s*:\s*)+"
+# The site part of a subject: everything from the first " - " on.
+SITE_SUFFIX = r"\s+-\s+.*$"
 
 
 def _pipeline() -> Pipeline:
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True)
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=False)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=FEATURE_BUCKETS)
     tf_pairs = HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=FEATURE_BUCKETS)
-    from pyspark.ml.feature import VectorAssembler
-
     features = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="features")
     label = StringIndexer(inputCol="package_kind", outputCol="label", handleInvalid="keep")
-    model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial")
+    model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1, modelType="multinomial")
     return Pipeline(stages=[words, pairs, tf_words, tf_pairs, features, label, model])
 
 
+def subject_title(subject: Column) -> Column:
+    """Title part of a display subject: no reply prefixes, no site suffix."""
+    bare = F.regexp_replace(F.coalesce(subject, F.lit("")), REPLY_PREFIX, "")
+    return F.trim(F.regexp_replace(bare, SITE_SUFFIX, ""))
+
+
 def training_rows(pkg: DataFrame, stg: DataFrame) -> DataFrame:
     """View rows as (message_id, text, package_kind)."""
     view = package_view(pkg, stg)
-    return view.select("message_id", F.coalesce("clean_subject", F.lit("")).alias("text"), "package_kind")
+    return view.select("message_id", subject_title(F.col("clean_subject")).alias("text"), "package_kind")
 
 
 def train(rows: DataFrame) -> PipelineModel:
@@ -64,7 +83,7 @@ def kind_from_subject(pkg: DataFrame, stg: DataFrame) -> DataFrame:
     model = train(training_rows(pkg, stg))
     missing = pkg.filter(F.col("parse_error") == rules.ERR_NO_HEADER).select("message_id")
     scored = stg.join(missing, "message_id", "left_semi").select(
-        "message_id", F.coalesce(clean_subject(F.col("subject")), F.lit("")).alias("text")
+        "message_id", subject_title(clean_subject(F.col("subject"))).alias("text")
     )
     return predict(model, scored)
 

@@ -112,7 +112,16 @@ def start_dedup_stream(
     passes it by ``delay``; a copy arriving later than that counts as new.
     """
     scanned = accepted(message_scan(envelopes)).select(F.col("id").alias("message_id"), "received_at")
-    deduped = scanned.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["message_id"])
+    # Spark starts the watermark at the epoch and drops events at or before
+    # it as late, even in the first batch. Envelopes without internalDate are
+    # stamped at the epoch, so the watermark runs on a copy of the time
+    # clamped to just after it; the written received_at is unchanged.
+    timed = scanned.withColumn("_event_at", F.greatest(F.col("received_at"), F.timestamp_millis(F.lit(1))))
+    deduped = (
+        timed.withWatermark("_event_at", delay)
+        .dropDuplicatesWithinWatermark(["message_id"])
+        .select("message_id", "received_at")
+    )
     writer = deduped.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.outputMode("append").start()

@@ -166,7 +166,7 @@ def test_stream_dedup_keeps_one_row_per_id(spark, folder):
         folder,
         r"""SELECT count(DISTINCT id) AS n FROM envelopes
             WHERE (internalDate IS NULL OR regexp_full_match(internalDate, '\s*[+-]?[0-9]+\s*'))
-              AND NOT list_bool_or([NOT json_valid(p) OR json_type(p::JSON) <> 'OBJECT' FOR p IN COALESCE(payload.parts, [])])""",
+              AND NOT COALESCE(list_bool_or([NOT json_valid(p) OR json_type(p::JSON) <> 'OBJECT' FOR p IN payload.parts]), false)""",
     )[0]["n"]
     got = jobs.stream_dedup(spark, folder)
     assert got.count() == got.select("message_id").distinct().count() == expected
