@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.envelope import received_at
 from mailsift.operators import classify, extract, messages, metrics, report, threads, view
-from mailsift.plans import pipeline
+from mailsift.plans import runs
 from mailsift.sources.files import new_run_dir
 from mailsift.sources.tables import LayerStore, read_envelopes, read_layer, table_path
 from mailsift.streaming import ingest as streaming
@@ -75,7 +75,7 @@ def message_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scan the export with the declared schema; rejects go to quarantine."""
     scanned = _scanned(spark, tables_dir)
     store = LayerStore(spark, new_run_dir(spark, "scan"))
-    pipeline.quarantine(store, scanned, pipeline.utc_now())
+    runs.quarantine(store, scanned, runs.utc_now())
     return messages.scan_summary(scanned)
 
 
@@ -174,25 +174,25 @@ def raw_insert_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, "raw-insert")
     known = store.read("raw_emails").select(F.col("message_id").alias("id"))
     fresh = messages.accepted(_scanned(spark, tables_dir)).join(known, "id", "left_anti").dropDuplicates(["id"])
-    rows = messages.raw_flatten(fresh).withColumn("loaded_at", F.lit(pipeline.utc_now()).cast("timestamp"))
+    rows = messages.raw_flatten(fresh).withColumn("loaded_at", F.lit(runs.utc_now()).cast("timestamp"))
     location = store.append("raw_emails", rows)
     return store.read_location("raw_emails", location)
 
 
 def staging_insert_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append staging rows for every raw message staging lacks."""
-    return pipeline.repair_staging(_store(spark, tables_dir, "stg-insert"))
+    return runs.repair_staging(_store(spark, tables_dir, "stg-insert"))
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, "ingest")
-    return pipeline.ingest(store, _envelopes(spark, tables_dir), export_time(spark, tables_dir)).loaded
+    return runs.ingest(store, _envelopes(spark, tables_dir), export_time(spark, tables_dir)).loaded
 
 
 def reprocess_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, "backfill")
-    result = pipeline.ingest(store, _envelopes(spark, tables_dir), export_time(spark, tables_dir), reprocess=True)
-    pipeline.reparse_all(store)
+    result = runs.ingest(store, _envelopes(spark, tables_dir), export_time(spark, tables_dir), reprocess=True)
+    runs.reparse_all(store)
     return result.loaded.select("message_id", "received_at")
 
 
@@ -259,13 +259,13 @@ def parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = pipeline.parse_pending(_store(spark, tables_dir, "parse"))
+    result = runs.parse_pending(_store(spark, tables_dir, "parse"))
     return result.parsed.select("message_id", "received_at")
 
 
 def full_reparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, "reparse")
-    pipeline.reparse_all(store)
+    runs.reparse_all(store)
     return store.read("stg_package_emails")
 
 
@@ -273,18 +273,18 @@ def package_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-extract emails received since the day before the newest staged one."""
     store = _store(spark, tables_dir, "upsert")
     since = messages.load_bound(store.read("stg_emails"), export_time(spark, tables_dir))
-    return pipeline.upsert_since(store, since, pipeline.utc_now())
+    return runs.upsert_since(store, since, runs.utc_now())
 
 
 def parse_only_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, "parse-only")
-    run = pipeline.nightly_run(store, None, parse_only=True)
+    run = runs.nightly_run(store, None, parse_only=True)
     return run.parse.parsed.select("message_id", "parse_error")
 
 
 def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, "nightly")
-    run = pipeline.nightly_run(store, _envelopes(spark, tables_dir), as_of=export_time(spark, tables_dir))
+    run = runs.nightly_run(store, _envelopes(spark, tables_dir), as_of=export_time(spark, tables_dir))
     return run.summary.drop("duration_text", "touched_text")
 
 
@@ -400,6 +400,10 @@ def report_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.report_values(*_pkg_stg(spark, tables_dir))
 
 
+def report_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.report_fixed(*_pkg_stg(spark, tables_dir))
+
+
 def report_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.report_widen(*_pkg_stg(spark, tables_dir))
 

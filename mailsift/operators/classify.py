@@ -1,7 +1,7 @@
 """Package kind predicted from the subject line, for emails whose body held
 no package header (forwarded notices, replies quoting a package).
 
-A Spark ML pipeline (word and word-pair counts, hashed, then multinomial naive
+A Spark ML model (word and word-pair counts, hashed, then multinomial naive
 Bayes) is trained on the view, where the kind is known from the parsed title.
 Only the title part of the subject is used: reply and forward prefixes and
 the trailing `` - <site>`` are dropped, because site names are shared by all
@@ -38,7 +38,7 @@ REPLY_PREFIX = r"^(?i:(?:re|fwd?)\s*:\s*)+"
 SITE_SUFFIX = r"\s+-\s+.*$"
 
 
-def _pipeline() -> Pipeline:
+def _stages() -> Pipeline:
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=False)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=FEATURE_BUCKETS)
@@ -62,7 +62,7 @@ def training_rows(pkg: DataFrame, stg: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame) -> PipelineModel:
-    return _pipeline().fit(rows)
+    return _stages().fit(rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ extra columns show parsed dates the same way but keep placeholders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift import rules
 from mailsift.functions.dates import clean_date, display_date, display_received
 from mailsift.functions.text import let
+from mailsift.operators.ordering import with_global_position
 from mailsift.operators.view import FIXED_FIELD_COLUMNS, package_view, with_thread_start
 
 # Above this many extra keys the report is refused rather than made unreadable.
@@ -85,12 +86,12 @@ def extra_keys(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
         F.col("message_id"),
     )
     per_key = extras.groupBy("key").agg(F.min(sort_key).alias("first"), F.count(F.lit(1)).alias("messages"))
-    w = Window.orderBy(F.col("first"), F.octet_length("key"), F.col("key"))
-    return per_key.select(
+    ranked = with_global_position(per_key, [F.col("first").asc(), F.octet_length("key").asc(), F.col("key").asc()])
+    return ranked.select(
         "key",
         F.col("first.message_id").alias("first_message_id"),
         "messages",
-        F.row_number().over(w).cast("int").alias("position"),
+        F.col("position").cast("int").alias("position"),
     )
 
 
@@ -142,19 +143,9 @@ def _unique_headers(headers: list[str]) -> list[str]:
     return out
 
 
-def report_widen(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
-    """The report as a DataFrame: fixed columns, then one column per extra key,
-    in report order. Missing values are ''."""
-    names = extra_key_names(pkg, stg, known)
-    date_values = F.array(*[F.col(c) for c in rules.DATE_COLUMNS])
-    extra_values = F.array(*[F.try_element_at(F.col("fields"), F.lit(k)) for k in names])
-    # One display expression per kind of cell, applied over an array of the
-    # cells, keeps the plan small however many extra keys there are.
-    rows = (
-        report_rows(pkg, stg)
-        .withColumn("_dates", F.transform(date_values, _display_date_cell))
-        .withColumn("_extras", F.transform(extra_values, _display_extra_cell))
-    )
+def _fixed_cells() -> list[Column]:
+    """The 44 fixed report cells of a row that has a ``_dates`` array of
+    rendered date cells: display text, '' for NULL."""
     date_index = {c: i for i, c in enumerate(rules.DATE_COLUMNS)}
     fixed = []
     for column, _ in FIXED_HEADERS:
@@ -165,9 +156,36 @@ def report_widen(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
         else:
             cell = F.coalesce(F.col(column), F.lit(""))
         fixed.append(cell)
+    return fixed
+
+
+def _with_rendered_dates(rows: DataFrame) -> DataFrame:
+    # One display expression applied over an array of the cells keeps the
+    # plan small.
+    date_values = F.array(*[F.col(c) for c in rules.DATE_COLUMNS])
+    return rows.withColumn("_dates", F.transform(date_values, _display_date_cell))
+
+
+def report_fixed(pkg: DataFrame, stg: DataFrame) -> DataFrame:
+    """The fixed part of the report, in report order: the six email columns,
+    the 36 canonical field columns and the two links, with display headers.
+    Needs no extra-key discovery, so it is one distributed sort of the view."""
+    rows = _with_rendered_dates(report_rows(pkg, stg))
+    cells = [c.alias(h) for c, (_, h) in zip(_fixed_cells(), FIXED_HEADERS)]
+    return rows.orderBy(*report_order_columns()).select(*cells)
+
+
+def report_widen(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
+    """The report as a DataFrame: fixed columns, then one column per extra key,
+    in report order. Missing values are ''."""
+    names = extra_key_names(pkg, stg, known)
+    extra_values = F.array(*[F.try_element_at(F.col("fields"), F.lit(k)) for k in names])
+    rows = _with_rendered_dates(report_rows(pkg, stg)).withColumn(
+        "_extras", F.transform(extra_values, _display_extra_cell)
+    )
     extra = [F.get(F.col("_extras"), j) for j in range(len(names))]
     headers = _unique_headers([h for _, h in FIXED_HEADERS] + names)
-    cells = [c.alias(h) for c, h in zip(fixed + extra, headers)]
+    cells = [c.alias(h) for c, h in zip(_fixed_cells() + extra, headers)]
     return rows.orderBy(*report_order_columns()).select(*cells)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from mailsift import schemas
 from mailsift.operators.messages import accepted, message_scan
 from mailsift.operators.view import counts_by_type
-from mailsift.plans.pipeline import load_new, parse_pending, quarantine
+from mailsift.plans.runs import load_new, parse_pending, quarantine
 from mailsift.sources.tables import STORE_SCHEMAS, LayerStore
 
 TYPE_COUNTS = T.StructType(

@@ -170,3 +170,14 @@ def test_stream_dedup_keeps_one_row_per_id(spark, folder):
     )[0]["n"]
     got = jobs.stream_dedup(spark, folder)
     assert got.count() == got.select("message_id").distinct().count() == expected
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_fixed_report_is_the_widened_report_without_extras(spark, tables_root, name):
+    folder = os.path.join(tables_root, name)
+    fixed = jobs.report_fixed(spark, folder)
+    wide = jobs.report_widen(spark, folder)
+    assert fixed.columns == wide.columns[: len(fixed.columns)]
+    assert len(fixed.columns) == 44
+    assert [tuple(r) for r in fixed.collect()] == [tuple(r) for r in wide.select(*fixed.columns).collect()]
+    assert all(v is not None for r in fixed.collect() for v in r)

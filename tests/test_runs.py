@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsift import schemas
 from mailsift.operators import messages, metrics, view
-from mailsift.plans import pipeline
+from mailsift.plans import runs
 from mailsift.sources.tables import LayerStore
 from mailsift.streaming import ingest as streaming
 
@@ -52,27 +52,27 @@ def test_bounds(spark):
     assert messages.load_bound(empty, as_of) == dt.datetime(2026, 3, 1, tzinfo=UTC)
     store = new_store(spark)
     env = spark.createDataFrame([envelope("a", dt.datetime(2026, 3, 10, 15, tzinfo=UTC))], schemas.ENVELOPE)
-    pipeline.ingest(store, env, as_of)
+    runs.ingest(store, env, as_of)
     assert messages.load_bound(store.read("raw_emails"), as_of) == dt.datetime(2026, 3, 9, tzinfo=UTC)
     later = spark.createDataFrame(
         [envelope("b", dt.datetime(2026, 3, 9, 0, 0, 1, tzinfo=UTC)), envelope("c", dt.datetime(2026, 3, 8, 23, tzinfo=UTC))],
         schemas.ENVELOPE,
     )
-    assert ids(pipeline.ingest(store, later, as_of).loaded) == ["b"]
+    assert ids(runs.ingest(store, later, as_of).loaded) == ["b"]
     late = messages.late_arrivals(messages.message_scan(later), store.read("raw_emails"))
     assert ids(late) == ["c"]
-    assert ids(pipeline.ingest(store, later, as_of, reprocess=True).loaded) == ["c"]
+    assert ids(runs.ingest(store, later, as_of, reprocess=True).loaded) == ["c"]
 
 
 def test_rerun_changes_nothing_and_bodies_never_update(spark):
     store = new_store(spark)
     t = dt.datetime(2026, 3, 10, tzinfo=UTC)
     env = spark.createDataFrame([envelope("a", t), envelope("a", t), envelope("b", t)], schemas.ENVELOPE)
-    first = pipeline.ingest(store, env, t)
+    first = runs.ingest(store, env, t)
     assert ids(first.loaded) == ["a", "b"]
-    assert ids(pipeline.ingest(store, env, t).loaded) == []
+    assert ids(runs.ingest(store, env, t).loaded) == []
     changed = spark.createDataFrame([envelope("a", t, body="<p>new</p>")], schemas.ENVELOPE)
-    assert ids(pipeline.ingest(store, changed, t, reprocess=True).loaded) == []
+    assert ids(runs.ingest(store, changed, t, reprocess=True).loaded) == []
     stored = store.read("raw_emails").filter("message_id = 'a'").first().html_body
     assert stored == PACKAGE.format("a")
     assert store.read("raw_emails").count() == 2 and store.read("stg_emails").count() == 2
@@ -86,7 +86,7 @@ def test_staging_gap_is_repaired(spark):
     raw_rows = messages.raw_flatten(scanned).withColumn("loaded_at", F.lit(t).cast("timestamp"))
     store.append("raw_emails", raw_rows)  # a load interrupted before staging
     assert ids(messages.staging_gaps(store.read("raw_emails"), store.read("stg_emails"))) == ["a", "b"]
-    pipeline.ingest(store, env, t)
+    runs.ingest(store, env, t)
     assert ids(store.read("stg_emails")) == ["a", "b"]
     assert store.read("stg_emails").filter("sender_email = 'desk@x.example'").count() == 2
 
@@ -95,10 +95,10 @@ def test_parse_pending_and_reparse(spark):
     store = new_store(spark)
     t = dt.datetime(2026, 3, 10, tzinfo=UTC)
     env = spark.createDataFrame([envelope("a", t), envelope("b", t, body="<p>hello</p>")], schemas.ENVELOPE)
-    pipeline.ingest(store, env, t)
-    first = pipeline.parse_pending(store, parsed_at=t)
+    runs.ingest(store, env, t)
+    first = runs.parse_pending(store, parsed_at=t)
     assert {r.outcome: r.n for r in first.outcomes.collect()} == {"ok": 1, "no package header found": 1}
-    again = pipeline.parse_pending(store, parsed_at=t)
+    again = runs.parse_pending(store, parsed_at=t)
     assert again.parsed.count() == 0
     assert ids(view.package_view(store.read("stg_package_emails"), store.read("stg_emails"))) == ["a"]
 
@@ -108,7 +108,7 @@ def test_parse_pending_and_reparse(spark):
     swapped = new_store(spark)
     swapped.append("stg_emails", stg)
     swapped.append("stg_package_emails", store.read("stg_package_emails"))
-    pipeline.reparse_all(swapped, parsed_at=later)
+    runs.reparse_all(swapped, parsed_at=later)
     rows = {r.message_id: r for r in swapped.read("stg_package_emails").collect()}
     assert rows["a"].fields is None and rows["a"].parse_error == "no package header found"
     assert rows["a"].parsed_at.astimezone(UTC) == later
@@ -136,7 +136,7 @@ def test_nightly_run_and_stream_match_batch(spark, tmp_path):
     env = spark.createDataFrame(rows, schemas.ENVELOPE)
 
     batch_store = new_store(spark)
-    run = pipeline.nightly_run(batch_store, env, as_of=t)
+    run = runs.nightly_run(batch_store, env, as_of=t)
     summary = run.summary.first()
     assert (summary.loaded, summary.parsed, summary.touched, summary.view_rows) == (6, 6, 6, 6)
 
