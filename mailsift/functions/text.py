@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift import rules
@@ -61,3 +61,17 @@ def let(value: Column, body) -> Column:
     size instead of repeating the intermediate's whole expression tree.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def inline_items(df: DataFrame, keep: list[str], items: Column) -> DataFrame:
+    """One row per element of the struct array ``items``, with ``keep``
+    columns and the element's fields (like ``inline``; empty or NULL arrays
+    give no row).
+
+    Written as an outer ``posexplode`` plus a filter on the position: a plain
+    ``inline`` makes the optimiser infer ``size(items) > 0`` and push that
+    filter below the projections that stage ``items``, copying their whole
+    expression tree into the filter and computing it again.
+    """
+    exploded = df.select(*keep, F.posexplode_outer(items).alias("_pos", "_item"))
+    return exploded.filter(F.col("_pos").isNotNull()).select(*keep, "_item.*")

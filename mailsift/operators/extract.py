@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mailsift import rules
 from mailsift.functions.html import html_structure
-from mailsift.functions.text import normalize_ws
+from mailsift.functions.text import inline_items, normalize_ws
 from mailsift.sources.files import spread_work
 
 _PAIR_TYPE = "array<struct<label:string,value:string,row_no:int,cell_no:int>>"
@@ -231,7 +231,7 @@ def package_extract(stg: DataFrame, **rule_overrides) -> DataFrame:
 def visible_text(stg: DataFrame) -> DataFrame:
     """Every th/td cell of each body as a reader sees it (hidden spans gone)."""
     parsed = with_package_parse(stg.select("message_id", "html_body"))
-    return parsed.select("message_id", F.inline(F.col("pkg.cells"))).select("message_id", "cell_no", "tag", "text")
+    return inline_items(parsed, ["message_id"], F.col("pkg.cells")).select("message_id", "cell_no", "tag", "text")
 
 
 def header_detect(stg: DataFrame) -> DataFrame:
@@ -254,36 +254,36 @@ def title_normalize(stg: DataFrame) -> DataFrame:
 def table_cells(stg: DataFrame) -> DataFrame:
     """Rows and direct cells of the package table around each header."""
     parsed = with_package_parse(stg.select("message_id", "html_body"))
-    rows = parsed.select("message_id", F.inline(F.col("pkg.rows")))
-    return rows.select("message_id", "row_no", F.inline("cells")).select("message_id", "row_no", "cell_no", "tag", "text")
+    rows = inline_items(parsed, ["message_id"], F.col("pkg.rows"))
+    return inline_items(rows, ["message_id", "row_no"], F.col("cells")).select(
+        "message_id", "row_no", "cell_no", "tag", "text"
+    )
 
 
 def label_clean(stg: DataFrame) -> DataFrame:
     """Label cells of each package table with their cleaned label."""
     parsed = with_package_parse(stg.select("message_id", "html_body"))
-    cells = parsed.select("message_id", F.inline(F.col("pkg.labels")))
+    cells = inline_items(parsed, ["message_id"], F.col("pkg.labels"))
     return cells.filter("is_label").select("message_id", "row_no", "cell_no", "raw_text", "label", "stop")
 
 
 def label_value_pairs(stg: DataFrame) -> DataFrame:
     """Label/value pairs of each package table, numbered in reading order."""
     parsed = with_package_parse(stg.select("message_id", "html_body"))
-    return parsed.select("message_id", F.inline(F.col("pkg.pairs"))).select("message_id", "pair_no", "label", "value")
+    return inline_items(parsed, ["message_id"], F.col("pkg.pairs")).select("message_id", "pair_no", "label", "value")
 
 
 def field_map(stg: DataFrame) -> DataFrame:
     """First pair of each distinct label per email."""
-    pairs = label_value_pairs(stg)
-    labels = F.transform(F.col("pairs"), lambda p: p["label"])
     grouped = with_package_parse(stg.select("message_id", "html_body")).select(
         "message_id", F.col("pkg.pairs").alias("pairs")
     )
-    del pairs
+    labels = F.transform(F.col("pairs"), lambda p: p["label"])
     first = grouped.select(
         "message_id",
         F.filter(F.col("pairs"), lambda p, i: F.array_position(labels, p["label"]) == i + 1).alias("pairs"),
     )
-    return first.select("message_id", F.inline("pairs")).select(
+    return inline_items(first, ["message_id"], F.col("pairs")).select(
         "message_id", F.col("label").alias("key"), "value", "pair_no"
     )
 

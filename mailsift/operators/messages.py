@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailsift import rules
 from mailsift.functions import envelope as E
-from mailsift.functions.text import utc_day_start, utc_midnight
+from mailsift.functions.text import inline_items, utc_day_start, utc_midnight
 from mailsift.operators.ordering import with_global_position
 from mailsift.sources.files import spread_work
 
@@ -74,7 +74,7 @@ def received_time(envelopes: DataFrame) -> DataFrame:
 def header_map(envelopes: DataFrame) -> DataFrame:
     """Top-level headers of each distinct envelope, last duplicate winning."""
     once = one_per_id(envelopes.select("id", "payload.headers"))
-    entries = once.select(F.col("id").alias("message_id"), F.inline(E.header_entries(F.col("headers"))))
+    entries = inline_items(once.withColumnRenamed("id", "message_id"), ["message_id"], E.header_entries(F.col("headers")))
     return entries.select("message_id", "name", "value", F.col("occurrences").cast("int").alias("occurrences"))
 
 
@@ -85,7 +85,7 @@ def _with_nodes(envelopes: DataFrame) -> DataFrame:
 def body_decode(envelopes: DataFrame) -> DataFrame:
     """Every MIME part with data, decoded to text (NULL when malformed)."""
     once = one_per_id(envelopes.select("id", "payload"))
-    nodes = _with_nodes(once).select(F.col("id").alias("message_id"), F.inline("_nodes"))
+    nodes = inline_items(_with_nodes(once).withColumnRenamed("id", "message_id"), ["message_id"], F.col("_nodes"))
     return nodes.filter(F.col("data").isNotNull()).select(
         "message_id",
         "path",

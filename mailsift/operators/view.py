@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift import rules
-from mailsift.functions.text import clean_subject, local_wall_clock, normalize_ws
+from mailsift.functions.text import clean_subject, inline_items, local_wall_clock, normalize_ws
 from mailsift.functions.types import package_kind, type_full
 from mailsift.operators.ordering import join_group_values, with_global_position
 
@@ -232,8 +232,7 @@ def alias_conflicts(pkg: DataFrame, stg: DataFrame) -> DataFrame:
         winner = F.get(candidates, 0)
         losers = F.filter(F.slice(candidates, 2, len(keys)), lambda e: e["v"] != winner["v"])
         checks.append(F.transform(losers, _conflict_row(column, winner)))
-    base = view_ids(pkg, stg).select("message_id", F.flatten(F.array(*checks)).alias("c"))
-    return base.select("message_id", F.inline("c"))
+    return inline_items(view_ids(pkg, stg), ["message_id"], F.flatten(F.array(*checks)))
 
 
 # ---------------------------------------------------------------- threads and order
