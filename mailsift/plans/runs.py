@@ -67,12 +67,33 @@ def quarantine(store: LayerStore, scanned: DataFrame, when: dt.datetime, tag: st
     store.append("quarantine", rejects, tag=tag)
 
 
+def rows_for_keys(layer: DataFrame, keys: DataFrame) -> DataFrame:
+    """Full rows of ``layer`` whose ``message_id`` is among ``keys``
+    (``message_id``, ``received_at``).
+
+    The keys are found on narrow id columns; the wide rows are then read only
+    from the keys' earliest receive time on. Layers are appended in receive
+    order, so that range predicate, pushed to the Parquet reader, skips the
+    files and row groups of earlier runs instead of reading every stored body.
+    The semi-join keeps the result exact whatever the bound skips.
+    """
+    micros = keys.agg(F.unix_micros(F.min("received_at")).alias("m"), F.count_if(F.col("received_at").isNull()).alias("n"))
+    low = micros.first()
+    since = F.col("received_at") >= F.timestamp_micros(F.lit(low["m"]))
+    if low["n"]:
+        since = since | F.col("received_at").isNull()
+    elif low["m"] is None:
+        return layer.limit(0)
+    return layer.filter(since).join(keys.select("message_id"), "message_id", "left_semi")
+
+
 def repair_staging(store: LayerStore, tag: str | None = None) -> DataFrame:
     """Append staging rows for every raw message staging lacks (new loads and
     gaps left by interrupted runs alike)."""
     raw = store.read("raw_emails")
     stg_ids = store.read("stg_emails").select("message_id")
-    gaps = raw.join(stg_ids, "message_id", "left_anti")
+    gap_keys = raw.select("message_id", "received_at").join(stg_ids, "message_id", "left_anti")
+    gaps = rows_for_keys(raw, gap_keys)
     return _published_or_dropped(store, "stg_emails", normalize_raw(gaps), tag=tag)
 
 
@@ -151,8 +172,10 @@ def parse_pending(store: LayerStore, parsed_at: dt.datetime | None = None, tag:
     A stored failure counts as parsed, so failures are not retried here.
     """
     parsed_at = parsed_at or utc_now()
-    stg = store.read("stg_emails").select("message_id", "received_at", "html_body")
-    pending = stg.join(store.read("stg_package_emails").select("message_id"), "message_id", "left_anti")
+    stg = store.read("stg_emails")
+    parsed_ids = store.read("stg_package_emails").select("message_id")
+    pending_keys = stg.select("message_id", "received_at").join(parsed_ids, "message_id", "left_anti")
+    pending = rows_for_keys(stg, pending_keys).select("message_id", "received_at", "html_body")
     results = _materialize(_extract(pending, parsed_at))
     store.append("stg_package_emails", results, tag=tag)
     return ParseResult(parsed=results, outcomes=outcome_counts(results), parsed_at=parsed_at)
