@@ -266,15 +266,17 @@ def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _unstored_ids(scanned: DataFrame, raw: DataFrame) -> DataFrame:
+    """Accepted ids the raw layer lacks, each at its earliest receive instant
+    (copies of one id may disagree)."""
+    ids = accepted(scanned).groupBy(F.col("id").alias("message_id")).agg(F.min("received_at").alias("received_at"))
+    return ids.join(raw.select("message_id"), "message_id", "left_anti")
+
+
 def late_arrivals(scanned: DataFrame, raw: DataFrame) -> DataFrame:
     """Unstored accepted ids received before the next load's lower bound."""
     micros = raw.agg(F.unix_micros(F.max("received_at")).alias("m")).first()["m"]
-    unstored = (
-        accepted(scanned)
-        .select(F.col("id").alias("message_id"), "received_at")
-        .dropDuplicates(["message_id"])
-        .join(raw.select("message_id"), "message_id", "left_anti")
-    )
+    unstored = _unstored_ids(scanned, raw)
     if micros is None:
         return unstored.limit(0).withColumn("days_late", F.lit(None).cast("int"))
     bound_micros = (micros // 86_400_000_000 - 1) * 86_400_000_000
@@ -288,12 +290,7 @@ def late_arrivals(scanned: DataFrame, raw: DataFrame) -> DataFrame:
 
 def load_order(scanned: DataFrame, raw: DataFrame) -> DataFrame:
     """Unstored accepted ids ranked oldest first (ties by id): append order."""
-    unstored = (
-        accepted(scanned)
-        .select(F.col("id").alias("message_id"), "received_at")
-        .dropDuplicates(["message_id"])
-        .join(raw.select("message_id"), "message_id", "left_anti")
-    )
+    unstored = _unstored_ids(scanned, raw)
     return with_global_position(unstored, [F.col("received_at").asc(), F.col("message_id").asc()])
 
 
@@ -375,3 +372,48 @@ REDELIVERIES_SQL = """SELECT id AS message_id, count(*) AS copies,
        count(DISTINCT to_json(struct_pack(t := threadId, l := labelIds, d := internalDate, p := payload))) = 1 AS identical,
        count(DISTINCT COALESCE(to_json(labelIds), 'null')) AS label_sets
 FROM envelopes GROUP BY id HAVING count(*) > 1"""
+
+# Accepted envelope rows with their receive instant (the scan's reject rules).
+ACCEPTED_ROWS_SQL = r"""WITH scan AS (
+  SELECT id, threadId, labelIds, payload,
+         internalDate IS NULL OR regexp_full_match(internalDate, '[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*') AS date_ok,
+         COALESCE(list_bool_or([COALESCE(json_type(TRY_CAST(p AS JSON)) <> 'OBJECT', true) FOR p IN payload.parts]), false) AS bad_part,
+         CASE WHEN internalDate IS NULL THEN TIMESTAMPTZ '1970-01-01 00:00:00+00'
+              ELSE CAST(epoch_ms(TRY_CAST(trim(internalDate, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT)) AS TIMESTAMP) AT TIME ZONE 'UTC' END AS t
+  FROM envelopes),
+accepted AS (SELECT id, threadId, labelIds, payload, t AS received_at FROM scan WHERE date_ok AND NOT bad_part),
+unstored AS (SELECT id, min(received_at) AS received_at FROM accepted
+             WHERE id NOT IN (SELECT message_id FROM raw_emails) GROUP BY id),
+stored_bound AS (SELECT CAST(date_trunc('day', max(received_at) AT TIME ZONE 'UTC') - INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC' AS b
+                 FROM raw_emails),
+load_bound AS (SELECT COALESCE(
+                 (SELECT b FROM stored_bound),
+                 (SELECT CAST(date_trunc('day', max(t) AT TIME ZONE 'UTC') - INTERVAL 30 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+                  FROM scan WHERE date_ok)) AS b)"""
+
+APPEND_POSITIONS_SQL = ACCEPTED_ROWS_SQL + """
+SELECT id AS message_id, received_at, row_number() OVER (ORDER BY received_at, id) AS position FROM unstored"""
+
+BEFORE_BOUND_SQL = ACCEPTED_ROWS_SQL + """
+SELECT u.id AS message_id, u.received_at,
+       CAST(floor((epoch_us(s.b) - epoch_us(u.received_at)) / 86400000000) AS INTEGER) AS days_late
+FROM unstored u, stored_bound s WHERE u.received_at < s.b"""
+
+WINDOW_ROWS_SQL = ACCEPTED_ROWS_SQL + """
+SELECT a.id AS message_id, a.received_at, l.b AS bound FROM accepted a, load_bound l WHERE a.received_at >= l.b"""
+
+LOAD_COUNTS_SQL = ACCEPTED_ROWS_SQL + """,
+matched AS (SELECT a.id, min(a.received_at) AS received_at FROM accepted a, load_bound l WHERE a.received_at >= l.b GROUP BY a.id),
+fresh AS (SELECT * FROM matched WHERE id NOT IN (SELECT message_id FROM raw_emails))
+SELECT (SELECT count(DISTINCT message_id) FROM raw_emails) AS existing,
+       (SELECT count(*) FROM matched) AS matched,
+       (SELECT count(*) FROM fresh) AS new,
+       (SELECT count(*) FROM matched) - (SELECT count(*) FROM fresh) AS already_stored,
+       (SELECT min(received_at) FROM fresh) AS first_new,
+       (SELECT max(received_at) FROM fresh) AS last_new,
+       (SELECT count(*) FROM scan WHERE NOT date_ok OR bad_part) AS rejected"""
+
+NEWEST_INBOX_HITS_SQL = ACCEPTED_ROWS_SQL + """,
+hits AS (SELECT id, min(received_at) AS received_at FROM accepted WHERE list_contains(labelIds, 'INBOX') GROUP BY id)
+SELECT id AS message_id, received_at, CAST(row_number() OVER (ORDER BY received_at DESC, id) AS INTEGER) AS rank
+FROM hits QUALIFY rank <= 2000"""

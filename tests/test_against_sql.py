@@ -40,6 +40,11 @@ CASES = {
     "high_water_mark": (jobs.high_water_mark, messages.NEWEST_STORED_SQL),
     "received_time": (jobs.received_time, messages.RECEIVE_INSTANTS_SQL),
     "duplicate_deliveries": (jobs.duplicate_deliveries, messages.REDELIVERIES_SQL),
+    "load_order": (jobs.load_order, messages.APPEND_POSITIONS_SQL),
+    "late_arrivals": (jobs.late_arrivals, messages.BEFORE_BOUND_SQL),
+    "incremental_window": (jobs.incremental_window, messages.WINDOW_ROWS_SQL),
+    "ingest_stats": (jobs.ingest_stats, messages.LOAD_COUNTS_SQL),
+    "result_cap": (jobs.result_cap, messages.NEWEST_INBOX_HITS_SQL),
 }
 
 
