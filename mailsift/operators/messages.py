@@ -417,3 +417,14 @@ NEWEST_INBOX_HITS_SQL = ACCEPTED_ROWS_SQL + """,
 hits AS (SELECT id, min(received_at) AS received_at FROM accepted WHERE list_contains(labelIds, 'INBOX') GROUP BY id)
 SELECT id AS message_id, received_at, CAST(row_number() OVER (ORDER BY received_at DESC, id) AS INTEGER) AS rank
 FROM hits QUALIFY rank <= 2000"""
+
+SCAN_ROWS_SQL = ACCEPTED_ROWS_SQL + """
+SELECT id AS message_id, threadId AS thread_id, CAST(COALESCE(len(payload.parts), 0) AS INTEGER) AS n_parts,
+       CASE WHEN NOT date_ok THEN 'bad internalDate' WHEN bad_part THEN 'unreadable part' END AS reject_reason,
+       CASE WHEN date_ok AND NOT bad_part THEN t END AS received_at
+FROM scan"""
+
+LAST_HEADER_VALUES_SQL = """WITH one AS (SELECT id, any_value(payload.headers) AS headers FROM envelopes GROUP BY id),
+entries AS (SELECT id, unnest(headers) AS e, generate_subscripts(headers, 1) AS i FROM one)
+SELECT id AS message_id, e.name AS name, arg_max_null(e.value, i) AS value, CAST(count(*) AS INTEGER) AS occurrences
+FROM entries WHERE e.name IS NOT NULL GROUP BY id, e.name"""
