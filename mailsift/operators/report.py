@@ -67,13 +67,10 @@ def date_clean(pkg: DataFrame, stg: DataFrame) -> DataFrame:
     return parsed.select("message_id", "column_name", "value", F.col("d.ts").alias("ts"), F.col("d.text").alias("text"))
 
 
-def extra_keys(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
-    """Field keys outside the known aliases, ranked by first report row.
-
-    The first row holding a key is the minimum of the report sort key among
-    rows holding it (a partial aggregation, no global sort); keys first seen
-    in the same row are ordered by byte length, then bytes.
-    """
+def _extra_key_firsts(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
+    """(key, first, messages) per extra key: ``first`` is the minimum of the
+    report sort key among rows holding the key (a partial aggregation, no
+    global sort)."""
     rows = report_rows(pkg, stg).select(
         "message_id", "thread_id", "thread_start", "received_at_et", F.explode(F.map_keys("fields")).alias("key")
     )
@@ -85,8 +82,17 @@ def extra_keys(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
         F.col("received_at_et"),
         F.col("message_id"),
     )
-    per_key = extras.groupBy("key").agg(F.min(sort_key).alias("first"), F.count(F.lit(1)).alias("messages"))
-    ranked = with_global_position(per_key, [F.col("first").asc(), F.octet_length("key").asc(), F.col("key").asc()])
+    return extras.groupBy("key").agg(F.min(sort_key).alias("first"), F.count(F.lit(1)).alias("messages"))
+
+
+def _extra_key_order() -> list[Column]:
+    return [F.col("first").asc(), F.octet_length("key").asc(), F.col("key").asc()]
+
+
+def extra_keys(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
+    """Field keys outside the known aliases, ranked by first report row;
+    keys first seen in the same row are ordered by byte length, then bytes."""
+    ranked = with_global_position(_extra_key_firsts(pkg, stg, known), _extra_key_order())
     return ranked.select(
         "key",
         F.col("first.message_id").alias("first_message_id"),
@@ -97,8 +103,8 @@ def extra_keys(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
 
 def extra_key_names(pkg: DataFrame, stg: DataFrame, known=None) -> list[str]:
     """Extra keys in report order, brought to the driver (names only)."""
-    ranked = extra_keys(pkg, stg, known).select("key", "position")
-    names = [r["key"] for r in ranked.orderBy("position").limit(MAX_EXTRA_KEYS + 1).collect()]
+    firsts = _extra_key_firsts(pkg, stg, known)
+    names = [r["key"] for r in firsts.orderBy(*_extra_key_order()).limit(MAX_EXTRA_KEYS + 1).select("key").collect()]
     if len(names) > MAX_EXTRA_KEYS:
         raise ValueError(f"more than {MAX_EXTRA_KEYS} extra field keys; refusing to widen the report")
     return names
