@@ -487,7 +487,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def touched_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many distinct ids were loaded or parsed in the last day of stored activity."""
+    """Ids loaded or parsed in the last day of stored activity, with which of the two happened."""
     raw, _, pkg = _layers(spark, tables_dir)
     started, ended = last_activity_window(spark, tables_dir)
     return metrics.touched_ids(raw, pkg, started, ended)
