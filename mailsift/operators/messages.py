@@ -251,11 +251,17 @@ def new_messages(envelopes: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
-    """Ids delivered more than once: copies, whether identical, label sets."""
+    """Ids delivered more than once: copies, whether identical, label sets.
+
+    Repeated ids are found on the id column alone; only their rows are then
+    serialised and hashed, not every body of the export.
+    """
+    repeated = envelopes.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("id")
+    copies = envelopes.join(repeated, "id", "left_semi")
     whole = F.to_json(F.struct(*[F.col(c) for c in envelopes.columns]))
     labels = F.to_json(F.struct(F.col("labelIds")))
     return (
-        envelopes.groupBy(F.col("id").alias("message_id"))
+        copies.groupBy(F.col("id").alias("message_id"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(F.sha2(whole, 256)).alias("_versions"),
