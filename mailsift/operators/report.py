@@ -17,7 +17,7 @@ from mailsift import rules
 from mailsift.functions.dates import clean_date, display_date, display_received
 from mailsift.functions.text import let
 from mailsift.operators.ordering import with_global_position
-from mailsift.operators.view import FIXED_FIELD_COLUMNS, package_view, with_thread_start
+from mailsift.operators.view import FIXED_FIELD_COLUMNS, VIEW_SQL, package_view, with_thread_start
 
 # Above this many extra keys the report is refused rather than made unreadable.
 MAX_EXTRA_KEYS = 2000
@@ -213,3 +213,21 @@ def extra_key_usage(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
         F.date_format("received_at_et", "yyyy-MM").alias("month"), F.explode(F.map_keys("fields")).alias("key")
     )
     return keys.filter(_is_extra(F.col("key"), known)).groupBy("key", "month").agg(F.count(F.lit(1)).alias("messages"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the stored tables (registered as views under their names),
+# stating what the jobs above return. Tests compare with it.
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+KNOWN_KEYS_SQL = ", ".join(_sql_text(k) for k in rules.known_report_keys())
+
+EXTRA_KEY_MONTHS_SQL = f"""WITH v AS ({VIEW_SQL}),
+k AS (SELECT strftime(received_at_et, '%Y-%m') AS month, unnest(map_keys(fields)) AS key FROM v)
+SELECT key, month, count(*) AS messages FROM k
+WHERE key NOT IN ({KNOWN_KEYS_SQL})
+GROUP BY key, month"""

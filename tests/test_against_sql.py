@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift import jobs
-from mailsift.operators import messages, view
+from mailsift.operators import messages, report, view
 
 TABLES = ("envelopes", "raw_emails", "stg_emails", "stg_package_emails")
 
@@ -47,6 +47,7 @@ CASES = {
     "result_cap": (jobs.result_cap, messages.NEWEST_INBOX_HITS_SQL),
     "message_scan": (jobs.message_scan, messages.SCAN_ROWS_SQL),
     "header_map": (jobs.header_map, messages.LAST_HEADER_VALUES_SQL),
+    "extra_key_usage": (jobs.extra_key_usage, report.EXTRA_KEY_MONTHS_SQL),
 }
 
 

@@ -181,3 +181,60 @@ def test_fixed_report_is_the_widened_report_without_extras(spark, tables_root, n
     assert len(fixed.columns) == 44
     assert [tuple(r) for r in fixed.collect()] == [tuple(r) for r in wide.select(*fixed.columns).collect()]
     assert all(v is not None for r in fixed.collect() for v in r)
+
+
+def _micros(df, *columns):
+    return df.select(*[F.unix_micros(c).alias(c) if c in ("received_at", "loaded_at") else F.col(c) for c in columns])
+
+
+def test_staging_insert_copies_raw_rows_staging_lacks(spark, folder):
+    expected = _rows(
+        folder,
+        """SELECT message_id, thread_id, subject, epoch_us(received_at) AS received_at, html_body,
+                  epoch_us(loaded_at) AS loaded_at
+           FROM raw_emails WHERE message_id NOT IN (SELECT message_id FROM stg_emails)""",
+    )
+    columns = ["message_id", "thread_id", "subject", "received_at", "html_body", "loaded_at"]
+    got = _micros(jobs.staging_insert_new(spark, folder), *columns).collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r[c] for c in columns) for r in expected)
+    senders = {r.message_id: (r.sender_email, r.sender_name) for r in jobs.sender_split(spark, folder).collect()}
+    for r in jobs.staging_insert_new(spark, folder).collect():
+        assert r.recipients_to is not None and r.recipients_cc is not None
+        if r.message_id in senders:
+            assert (r.sender_email, r.sender_name) == senders[r.message_id]
+
+
+def test_raw_insert_adds_each_unstored_accepted_id_once(spark, folder):
+    got = jobs.raw_insert_new(spark, folder)
+    columns = ["message_id", "thread_id", "subject", "received_at", "html_body"]
+    rows = _micros(got, *columns).collect()
+    ids = [r.message_id for r in rows]
+    load = {r.message_id for r in jobs.load_order(spark, folder).select("message_id").collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == load
+    flat = {tuple(r) for r in _micros(jobs.raw_flatten(spark, folder), *columns).collect()}
+    assert {tuple(r) for r in rows} <= flat
+    assert got.filter(F.col("loaded_at").isNull()).count() == 0
+
+
+def test_stored_body_drift_brute_force(spark, folder):
+    stored = {r["message_id"]: r["html_body"] for r in _rows(folder, "SELECT message_id, html_body FROM raw_emails")}
+    exported = {r.message_id: r.body for r in jobs.body_select(spark, folder).collect()}
+    expected = sorted(
+        (m, len(stored[m]) if stored[m] is not None else None, len(body) if body is not None else None)
+        for m, body in exported.items()
+        if m in stored and body != stored[m]
+    )
+    got = sorted(tuple(r) for r in jobs.stored_body_drift(spark, folder).collect())
+    assert got == expected
+
+
+def test_parse_stats_counts_the_pending_outcomes(spark, folder):
+    pending = {r.message_id for r in jobs.pending_parse(spark, folder).select("message_id").collect()}
+    outcomes = {}
+    for r in jobs.package_extract(spark, folder).select("message_id", "parse_error").collect():
+        if r.message_id in pending:
+            key = r.parse_error or "ok"
+            outcomes[key] = outcomes.get(key, 0) + 1
+    got = {r.outcome: r.n for r in jobs.parse_stats(spark, folder).collect()}
+    assert got == outcomes
+    assert sum(got.values()) == len(pending)
