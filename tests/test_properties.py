@@ -120,3 +120,22 @@ def test_stream_dedup_keeps_each_valid_id_in_one_batch(spark, folder):
     env = read_envelopes(spark, table_path(folder, "envelopes"))
     expected = messages.accepted(messages.message_scan(env)).select("id").distinct().count()
     assert got.count() == got.select("message_id").distinct().count() == expected
+
+
+def test_hot_thread_starts_match_a_plain_window(spark, folder):
+    from pyspark.sql import Window
+
+    pkg, stg = jobs._pkg_stg(spark, folder)
+    # A third of the emails moved into one reply-all thread, some into no thread.
+    bucket = F.pmod(F.xxhash64("message_id"), F.lit(6))
+    skewed = stg.withColumn(
+        "thread_id",
+        F.when(bucket < 2, F.lit("hot-thread")).when(bucket == 2, F.lit(None).cast("string")).otherwise(F.col("thread_id")),
+    )
+    got = view.thread_start(pkg, skewed).select("message_id", F.col("thread_start").cast("string").alias("s"))
+    rows = view.thread_start(pkg, skewed).select("message_id", "thread_id", "received_at_et")
+    plain = rows.select(
+        "message_id", F.min("received_at_et").over(Window.partitionBy("thread_id")).cast("string").alias("s")
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in plain.collect())
+    assert rows.filter(F.col("thread_id") == "hot-thread").count() > rows.count() / 4
