@@ -473,10 +473,14 @@ def report_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the report as CSV under the shared folder and read it back."""
+    """Write the report as CSV under the shared folder and read it back.
+
+    The report has no NULL cells (missing values are ''), but CSV reads empty
+    cells back as NULL, so they are turned back into ''.
+    """
     path = new_run_dir(spark, "report")
     report.report_export(*_pkg_stg(spark, tables_dir), path=path)
-    return spark.read.option("header", True).csv(path)
+    return spark.read.option("header", True).csv(path).fillna("")
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

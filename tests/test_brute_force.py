@@ -238,3 +238,12 @@ def test_parse_stats_counts_the_pending_outcomes(spark, folder):
     got = {r.outcome: r.n for r in jobs.parse_stats(spark, folder).collect()}
     assert got == outcomes
     assert sum(got.values()) == len(pending)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_exported_report_reads_back_as_the_report(spark, tables_root, name):
+    folder = os.path.join(tables_root, name)
+    exported = jobs.report_export(spark, folder)
+    wide = jobs.report_widen(spark, folder)
+    assert exported.columns == wide.columns
+    assert sorted(tuple(r) for r in exported.collect()) == sorted(tuple(r) for r in wide.collect())
