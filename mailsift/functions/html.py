@@ -241,11 +241,20 @@ def _arrow_type():
     return to_arrow_type(HTML_DOC)
 
 
+# Start of a th or td tag (or a longer tag name beginning so), any case. A
+# body without one has no table cell, so no header cell either.
+CELL_TAG_START = r"(?i)<t[hd]"
+
+
 def html_structure(body: Column, hidden_style: str = rules.HIDDEN_SPAN_STYLE) -> Column:
     """``HTML_DOC`` of each body; NULL for a NULL body.
 
     A body the reader cannot handle yields an empty structure rather than a
-    failed task, so it surfaces later as a parse error reason.
+    failed task, so it surfaces later as a parse error reason. Bodies without
+    any th/td tag are answered with the empty structure on the JVM side: a
+    regular expression finds them and they are sent to Python as '', not
+    read. Every later stage starts from the header cell, so their results
+    are the same as if they had been read.
     """
     _ship_with_job()
     pattern = re.compile(hidden_style)
@@ -256,6 +265,9 @@ def html_structure(body: Column, hidden_style: str = rules.HIDDEN_SPAN_STYLE) ->
             if body is None:
                 out.append(None)
                 continue
+            if not body:
+                out.append(_EMPTY_DOC)
+                continue
             try:
                 out.append(read_html(body, pattern))
             except Exception:
@@ -263,4 +275,4 @@ def html_structure(body: Column, hidden_style: str = rules.HIDDEN_SPAN_STYLE) ->
         return pa.array(out, type=_arrow_type())
 
     reader = F.arrow_udf(read_batch, HTML_DOC).asNondeterministic()
-    return reader(body)
+    return reader(F.when(body.rlike(CELL_TAG_START), body).when(body.isNotNull(), F.lit("")))
