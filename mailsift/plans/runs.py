@@ -197,15 +197,13 @@ def reparse_all(store: LayerStore, parsed_at: dt.datetime | None = None) -> Pars
 
 def upsert_since(store: LayerStore, since: dt.datetime, parsed_at: dt.datetime) -> DataFrame:
     """Re-extract staged emails received since ``since`` and merge: their ids
-    take all new payload columns, other ids keep their stored row. The merged
-    table is written to a new location and swapped in; it is returned."""
-    stg = store.read("stg_emails").filter(F.col("received_at") >= F.lit(since)).select(
-        "message_id", "received_at", "html_body"
-    )
-    fresh = _extract(stg, parsed_at).drop("received_at")
-    kept = store.read("stg_package_emails").join(fresh.select("message_id"), "message_id", "left_anti")
-    location = store.replace("stg_package_emails", fresh.unionByName(kept))
-    return store.read_location("stg_package_emails", location)
+    take all new payload columns, other ids keep their stored row. Only the
+    parse files holding those ids are rewritten (see ``LayerStore.merge``);
+    the whole merged table is returned."""
+    stg = store.read("stg_emails").filter(F.col("received_at") >= F.lit(since))
+    fresh = _extract(stg.select("message_id", "received_at", "html_body"), parsed_at).drop("received_at")
+    store.merge("stg_package_emails", fresh, stg.select("message_id"))
+    return store.read("stg_package_emails")
 
 
 @dataclass

@@ -27,6 +27,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in the fully qualified form Spark reports for files it reads."""
+    fs, hpath = _fs(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Qualified paths of the data files a reader sees at ``path``: the file
+    itself, or every file below the folder outside hidden (``_``/``.``) names."""
+    fs, hpath = _fs(spark, path)
+    root = fs.makeQualified(hpath)
+    if fs.getFileStatus(root).isFile():
+        return [str(root.toString())]
+    prefix = str(root.toString()).rstrip("/") + "/"
+    found = []
+    listing = fs.listFiles(root, True)
+    while listing.hasNext():
+        name = str(listing.next().getPath().toString())
+        if not any(part.startswith(("_", ".")) for part in name[len(prefix):].split("/")):
+            found.append(name)
+    return sorted(found)
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` with ``text``; fails if it already exists."""
     fs, hpath = _fs(spark, path)

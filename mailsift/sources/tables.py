@@ -125,6 +125,54 @@ class LayerStore:
         self._publish(name, [location])
         return location
 
+    def merge(self, name: str, rows: DataFrame, keys: DataFrame, key: str = "message_id") -> None:
+        """Upsert ``rows`` by ``key``: stored rows whose key is in ``keys``
+        are replaced, every other stored row is kept as it is.
+
+        Copy-on-write per file. The stored files holding any of ``keys`` are
+        found on the key column alone; their other rows are written, together
+        with ``rows``, to one new location. The published manifest lists the
+        untouched locations and files as they are plus the new location, so
+        merging recent mail into a large table rewrites only the files that
+        hold those messages. ``keys`` holds every key of ``rows``; a key
+        without a row deletes its stored row.
+        """
+        locations = self.locations(name)
+        if not locations:
+            self.append(name, rows)
+            return
+        key_col = keys.select(key)
+        touched = {
+            r["f"]
+            for r in self.read(name)
+            .select(key, F.col("_metadata.file_path").alias("f"))
+            .join(key_col, key, "left_semi")
+            .select("f")
+            .distinct()
+            .collect()
+        }
+        by_root = {files.qualified(self.spark, loc): loc for loc in locations}
+        hit_roots = set()
+        for f in touched:
+            parts = f.split("/")
+            for i in range(len(parts), 0, -1):
+                prefix = "/".join(parts[:i])
+                if prefix in by_root:
+                    hit_roots.add(prefix)
+        keep, rewrite = [], []
+        for root, loc in by_root.items():
+            if root not in hit_roots:
+                keep.append(loc)
+                continue
+            for f in files.data_files(self.spark, loc):
+                (rewrite if f in touched else keep).append(f)
+        merged = rows
+        if rewrite:
+            others = self.spark.read.schema(STORE_SCHEMAS[name]).parquet(*rewrite).join(key_col, key, "left_anti")
+            merged = rows.unionByName(others)
+        location = self._write(name, merged, None)
+        self._publish(name, keep + [location])
+
     def read_location(self, name: str, location: str) -> DataFrame:
         return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(location)
 

@@ -168,3 +168,50 @@ def test_replayed_batch_writes_nothing_twice(spark):
     streaming._process_batch(store, env, 0)
     assert store.read("raw_emails").count() == 2
     assert store.read("stg_package_emails").count() == 2
+
+
+def test_upsert_rewrites_only_files_holding_fresh_ids(spark):
+    store = new_store(spark)
+    days = [dt.datetime(2026, 3, d, 9, tzinfo=UTC) for d in (10, 11, 12)]
+    for i, day in enumerate(days):
+        env = spark.createDataFrame([envelope(f"m{i}a", day), envelope(f"m{i}b", day, body="<p>x</p>")], schemas.ENVELOPE)
+        runs.ingest(store, env, day)
+        runs.parse_pending(store, parsed_at=day)
+    before = {r.message_id: r for r in store.read("stg_package_emails").collect()}
+    old_locations = store.locations("stg_package_emails")
+    assert len(old_locations) == 3
+
+    later = days[-1] + dt.timedelta(hours=5)
+    merged = runs.upsert_since(store, dt.datetime(2026, 3, 12, tzinfo=UTC), later)
+    got = {r.message_id: r for r in merged.collect()}
+    assert sorted(got) == sorted(before)
+    for mid, row in got.items():
+        if mid.startswith("m2"):
+            assert row.parsed_at.astimezone(UTC) == later
+            assert (row.package_type, row.parse_error) == (before[mid].package_type, before[mid].parse_error)
+        else:
+            assert row == before[mid]
+    locations = store.locations("stg_package_emails")
+    assert locations[:2] == old_locations[:2] and old_locations[2] not in locations
+
+
+def test_merge_keeps_untouched_files_of_a_touched_location(spark):
+    store = new_store(spark)
+    t = dt.datetime(2026, 3, 10, tzinfo=UTC)
+    stored = spark.createDataFrame(
+        [(f"id{i}", "CLOSE OUT", {"Site ID": str(i)}, None, None, None, t) for i in range(6)], schemas.STG_PACKAGE_EMAILS
+    )
+    location = store.append("stg_package_emails", stored.repartitionByRange(2, "message_id"))
+    fresh = spark.createDataFrame(
+        [("id1", None, None, None, None, "no package header found", t), ("new", "X", None, None, None, None, t)],
+        schemas.STG_PACKAGE_EMAILS,
+    )
+    keys = spark.createDataFrame([("id1",), ("new",), ("id2",)], "message_id string")
+    store.merge("stg_package_emails", fresh, keys)
+
+    expected = {r.message_id: r for r in stored.collect() if r.message_id not in {"id1", "id2"}}
+    expected.update({r.message_id: r for r in fresh.collect()})
+    assert {r.message_id: r for r in store.read("stg_package_emails").collect()} == expected
+    entries = store.locations("stg_package_emails")
+    assert location not in entries and len(entries) == 2
+    assert entries[0].startswith("file:") and "/part-" in entries[0]
