@@ -425,3 +425,23 @@ FROM v WHERE site_id IS NOT NULL GROUP BY site_id"""
 
 FA_CODE_WITH_PROJECT_ID_SQL = f"""WITH v AS ({VIEW_SQL})
 SELECT message_id, fa_code, project_id, package_kind FROM v WHERE fa_code IS NOT NULL AND project_id IS NOT NULL"""
+
+# One row per alias key of a column with several label variants; priority 0
+# is the key that wins when present.
+ALIAS_PRIORITIES_SQL = ",\n       ".join(
+    "('{}', {}, '{}')".format(column, priority, key.replace("'", "''"))
+    for column, keys in rules.FIELD_ALIASES
+    if len(keys) > 1
+    for priority, key in enumerate(keys)
+)
+
+ALIAS_DISAGREEMENTS_SQL = f"""WITH v AS (SELECT row_number() OVER () AS rid, * FROM ({VIEW_SQL})),
+a(column_name, priority, key) AS (VALUES {ALIAS_PRIORITIES_SQL}),
+e AS (SELECT k.rid, k.message_id, a.column_name, a.priority, k.key, k.fields[k.key] AS value
+      FROM (SELECT rid, message_id, fields, unnest(map_keys(fields)) AS key FROM v) k JOIN a USING (key)),
+w AS (SELECT rid, column_name, arg_min(key, priority) AS winning_key, arg_min(value, priority) AS winning_value,
+             min(priority) AS top
+      FROM e WHERE value IS NOT NULL GROUP BY rid, column_name)
+SELECT e.message_id, e.column_name, w.winning_key, w.winning_value, e.key AS other_key, e.value AS other_value
+FROM e JOIN w USING (rid, column_name)
+WHERE e.priority > w.top AND e.value IS NOT NULL AND e.value <> w.winning_value"""

@@ -48,6 +48,7 @@ CASES = {
     "message_scan": (jobs.message_scan, messages.SCAN_ROWS_SQL),
     "header_map": (jobs.header_map, messages.LAST_HEADER_VALUES_SQL),
     "extra_key_usage": (jobs.extra_key_usage, report.EXTRA_KEY_MONTHS_SQL),
+    "alias_conflicts": (jobs.alias_conflicts, view.ALIAS_DISAGREEMENTS_SQL),
 }
 
 
