@@ -109,3 +109,14 @@ def _as_utc(t: dt.datetime) -> dt.datetime:
 
 def accepted_ids(scanned: DataFrame) -> DataFrame:
     return accepted(scanned).select(F.col("id").alias("message_id"), "received_at").dropDuplicates(["message_id"])
+
+
+# Reference SQL (DuckDB) for the ids touched in the last day of stored
+# activity, the window the run report uses by default.
+LAST_DAY_TOUCHED_SQL = """WITH m AS (SELECT (SELECT max(loaded_at) FROM raw_emails) AS l, (SELECT max(parsed_at) FROM stg_package_emails) AS p),
+b AS (SELECT greatest(coalesce(l, p), coalesce(p, l)) AS t_end FROM m),
+w AS (SELECT t_end - INTERVAL 1 DAY AS t_start, t_end FROM b),
+l AS (SELECT DISTINCT message_id, true AS loaded FROM raw_emails, w WHERE loaded_at BETWEEN t_start AND t_end),
+q AS (SELECT DISTINCT message_id, true AS parsed FROM stg_package_emails, w WHERE parsed_at BETWEEN t_start AND t_end)
+SELECT coalesce(l.message_id, q.message_id) AS message_id, coalesce(loaded, false) AS loaded, coalesce(parsed, false) AS parsed
+FROM l FULL JOIN q ON l.message_id = q.message_id"""

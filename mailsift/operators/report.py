@@ -231,3 +231,15 @@ k AS (SELECT strftime(received_at_et, '%Y-%m') AS month, unnest(map_keys(fields)
 SELECT key, month, count(*) AS messages FROM k
 WHERE key NOT IN ({KNOWN_KEYS_SQL})
 GROUP BY key, month"""
+
+EXTRA_KEY_FIRSTS_SQL = f"""WITH v AS ({VIEW_SQL}),
+s AS (SELECT message_id, thread_id, received_at_et, fields, min(received_at_et) OVER (PARTITION BY thread_id) AS thread_start FROM v),
+p AS (SELECT message_id, fields,
+             row_number() OVER (ORDER BY thread_start, thread_id NULLS LAST, received_at_et, message_id) AS report_position FROM s),
+k AS (SELECT message_id, report_position, unnest(map_keys(fields)) AS key FROM p),
+f AS (SELECT key, arg_min(message_id, report_position) AS first_message_id, min(report_position) AS first_position,
+             count(*) AS messages
+      FROM k WHERE key NOT IN ({KNOWN_KEYS_SQL}) GROUP BY key)
+SELECT key, first_message_id, messages,
+       CAST(row_number() OVER (ORDER BY first_position, octet_length(encode(key)), key) AS INTEGER) AS position
+FROM f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift import jobs
-from mailsift.operators import messages, report, view
+from mailsift.operators import messages, metrics, report, view
 
 TABLES = ("envelopes", "raw_emails", "stg_emails", "stg_package_emails")
 
@@ -49,6 +49,8 @@ CASES = {
     "header_map": (jobs.header_map, messages.LAST_HEADER_VALUES_SQL),
     "extra_key_usage": (jobs.extra_key_usage, report.EXTRA_KEY_MONTHS_SQL),
     "alias_conflicts": (jobs.alias_conflicts, view.ALIAS_DISAGREEMENTS_SQL),
+    "extra_keys": (jobs.extra_keys, report.EXTRA_KEY_FIRSTS_SQL),
+    "touched_ids": (jobs.touched_ids, metrics.LAST_DAY_TOUCHED_SQL),
 }
 
 
