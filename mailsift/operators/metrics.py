@@ -111,12 +111,29 @@ def accepted_ids(scanned: DataFrame) -> DataFrame:
     return accepted(scanned).select(F.col("id").alias("message_id"), "received_at").dropDuplicates(["message_id"])
 
 
-# Reference SQL (DuckDB) for the ids touched in the last day of stored
-# activity, the window the run report uses by default.
-LAST_DAY_TOUCHED_SQL = """WITH m AS (SELECT (SELECT max(loaded_at) FROM raw_emails) AS l, (SELECT max(parsed_at) FROM stg_package_emails) AS p),
+# Reference SQL (DuckDB) for the last day of stored activity, the window the
+# run report uses by default: the ids touched in it and the one-row summary.
+_LAST_DAY_SQL = """m AS (SELECT (SELECT max(loaded_at) FROM raw_emails) AS l, (SELECT max(parsed_at) FROM stg_package_emails) AS p),
 b AS (SELECT greatest(coalesce(l, p), coalesce(p, l)) AS t_end FROM m),
 w AS (SELECT t_end - INTERVAL 1 DAY AS t_start, t_end FROM b),
 l AS (SELECT DISTINCT message_id, true AS loaded FROM raw_emails, w WHERE loaded_at BETWEEN t_start AND t_end),
-q AS (SELECT DISTINCT message_id, true AS parsed FROM stg_package_emails, w WHERE parsed_at BETWEEN t_start AND t_end)
-SELECT coalesce(l.message_id, q.message_id) AS message_id, coalesce(loaded, false) AS loaded, coalesce(parsed, false) AS parsed
-FROM l FULL JOIN q ON l.message_id = q.message_id"""
+q AS (SELECT DISTINCT message_id, true AS parsed FROM stg_package_emails, w WHERE parsed_at BETWEEN t_start AND t_end),
+t AS (SELECT coalesce(l.message_id, q.message_id) AS message_id, coalesce(loaded, false) AS loaded,
+             coalesce(parsed, false) AS parsed
+      FROM l FULL JOIN q ON l.message_id = q.message_id)"""
+
+LAST_DAY_TOUCHED_SQL = f"WITH {_LAST_DAY_SQL}\nSELECT message_id, loaded, parsed FROM t"
+
+LAST_DAY_SUMMARY_SQL = f"""WITH {_LAST_DAY_SQL},
+d AS (SELECT t_start, t_end, (epoch_us(t_end) - epoch_us(t_start)) // 1000000 AS duration_s FROM w),
+c AS (SELECT count_if(loaded) AS loaded, count_if(parsed) AS parsed, count(*) AS touched FROM t)
+SELECT timezone('America/New_York', t_start) AS started_et, timezone('America/New_York', t_end) AS ended_et,
+       duration_s,
+       CASE WHEN duration_s < 60 THEN duration_s || 's' ELSE (duration_s // 60) || 'm ' || (duration_s % 60) || 's' END
+         AS duration_text,
+       loaded, parsed, touched, CASE WHEN touched > 0 THEN '+' || touched ELSE '0' END AS touched_text,
+       (SELECT count(*) FROM stg_package_emails
+        WHERE parse_error IS NULL AND message_id IN (SELECT message_id FROM stg_emails)) AS view_rows,
+       (SELECT count(*) FROM stg_package_emails) AS parse_rows,
+       (SELECT count(*) FROM stg_emails) AS staging_rows
+FROM d, c"""

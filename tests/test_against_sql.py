@@ -51,6 +51,7 @@ CASES = {
     "alias_conflicts": (jobs.alias_conflicts, view.ALIAS_DISAGREEMENTS_SQL),
     "extra_keys": (jobs.extra_keys, report.EXTRA_KEY_FIRSTS_SQL),
     "touched_ids": (jobs.touched_ids, metrics.LAST_DAY_TOUCHED_SQL),
+    "run_summary": (jobs.run_summary, metrics.LAST_DAY_SUMMARY_SQL),
 }
 
 
