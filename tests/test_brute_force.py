@@ -1,13 +1,16 @@
 """Jobs without reference SQL, checked against plain-Python computations on
 the stored sf0.01 tables, against laws, or against held-out accuracy."""
 
+import datetime as dt
 import os
+import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from mailsift import jobs, rules
+from mailsift.functions.dates import clean_date
 from mailsift.operators import classify
 
 
@@ -247,3 +250,50 @@ def test_exported_report_reads_back_as_the_report(spark, tables_root, name):
     wide = jobs.report_widen(spark, folder)
     assert exported.columns == wide.columns
     assert sorted(tuple(r) for r in exported.collect()) == sorted(tuple(r) for r in wide.collect())
+
+
+# The date rules in plain Python: strip, blank placeholders and bare times,
+# squeeze spaces out of the date part, then try the six month-first formats.
+_DATE_FORMATS = ("%m-%d-%Y %I:%M %p", "%m/%d/%Y %I:%M %p", "%m/%d/%y %I:%M %p", "%m-%d-%Y", "%m/%d/%Y", "%m/%d/%y")
+
+
+def _python_date(value):
+    s = value.strip()
+    if s in rules.DATE_PLACEHOLDERS or re.match(r"^\d{1,2}:\d{2}(:\d{2})?\s*(AM|PM)?$", s, re.IGNORECASE):
+        return None, ""
+    m = re.match(r"^(.*?)(\d{1,2}:\d{2}(?::\d{2})?\s*(?:AM|PM))$", s, re.IGNORECASE)
+    s = f"{m.group(1).replace(' ', '')} {m.group(2).strip()}" if m else s.replace(" ", "")
+    for fmt in _DATE_FORMATS:
+        try:
+            return dt.datetime.strptime(s, fmt), None
+        except ValueError:
+            continue
+    return None, value
+
+
+def _date_variants(value):
+    """The stored value plus spaced, lower-cased and short-year forms of it,
+    some with non-breaking or thin spaces."""
+    yield value
+    yield f"  {value} "
+    yield value.replace("/", " / ", 1)
+    yield value.replace("M", "m")
+    yield value.replace(" ", "   ")
+    yield value.replace("/20", "/", 1)
+    yield value + ":07"
+    yield value[:-1]
+    yield value.replace(" ", "\u00a0")
+    yield value.replace(" P", "\u2009P").replace(" A", "\u2009A")
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_date_clean_brute_force(spark, tables_root, name):
+    got = jobs.date_clean(spark, os.path.join(tables_root, name)).collect()
+    assert got
+    for r in got:
+        assert (r.ts, r.text) == _python_date(r.value), (r.message_id, r.column_name, r.value)
+    variants = sorted({v for r in got for v in _date_variants(r.value)})
+    df = spark.createDataFrame([(v,) for v in variants], "v string")
+    out = df.select("v", clean_date(F.col("v")).alias("d")).collect()
+    for r in out:
+        assert (r.d.ts, r.d.text) == _python_date(r.v), r.v
