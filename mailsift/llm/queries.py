@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import mixing, quality
+from mailsift.llm import decontaminate, language, mixing, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,3 +23,18 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality figures, failure bits and verdict."""
     entries = quality.ledger(_table(spark, tables_dir, "documents"))
     return entries.select("*", (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a fifth of them, by a checksum of the id, teaches nothing."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language.detect(documents, language.learn(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    question, answer = decontaminate.question_and_answer(F.col("text"))
+    items = _table(spark, tables_dir, "benchmark").select("item_id", question.alias("question"), answer.alias("answer"))
+    return decontaminate.leaks(_table(spark, tables_dir, "documents"), items)
