@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontaminate, language, mixing, quality
+from mailsift.llm import decontaminate, language, mixing, ngram_join, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     question, answer = decontaminate.question_and_answer(F.col("text"))
     items = _table(spark, tables_dir, "benchmark").select("item_id", question.alias("question"), answer.alias("answer"))
     return decontaminate.leaks(_table(spark, tables_dir, "documents"), items)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are 85% alike."""
+    return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"), n=4, percent=85)

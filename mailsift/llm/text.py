@@ -30,3 +30,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Ids that every executor can be sent: 40 MB at most, as long as they are numbers.
+SENDABLE_IDS = 2_000_000
+
+
+def rows_with(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``keys`` on ``key``, without moving the rows where the keys are few."""
+    keys = stored(keys, "keys")
+    return rows.join(F.broadcast(keys) if keys.count() <= SENDABLE_IDS else keys, key)
