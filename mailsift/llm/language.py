@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.memo import Memo
@@ -95,8 +94,8 @@ def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words: int = S
     return {r["lang"]: f" {' '.join(sorted(r['words']))} " for r in top.groupBy("lang").agg(F.collect_list("word").alias("words")).collect()}
 
 
-def detect(documents: DataFrame, texts: dict[str, str]) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row of ``documents``.
+def detector(texts: dict[str, str]) -> Callable[[Column], Column]:
+    """Function that gives a text column's language as ``lang_pred`` and ``score``.
 
     ``texts`` comes from :func:`learn`. The score is the probability of the
     prediction when each language's bits are taken as its code length. A text
@@ -105,7 +104,7 @@ def detect(documents: DataFrame, texts: dict[str, str]) -> DataFrame:
     """
     names = sorted(texts)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automata = [suffix_automaton(texts[name]) for name in names]
         bits = [math.log2(len(texts[name])) for name in names]
 
@@ -115,9 +114,9 @@ def detect(documents: DataFrame, texts: dict[str, str]) -> DataFrame:
 
         memo = Memo(packed)
         low = (1 << _FIELD) - 1
-        for batch in batches:
+        for column in columns:
             languages, scores = [], []
-            for text in batch.column("text").to_pylist():
+            for text in column.to_pylist():
                 if not names or text is None or not _LETTER.search(text):
                     languages.append(UNDETERMINED)
                     scores.append(0.0)
@@ -127,10 +126,6 @@ def detect(documents: DataFrame, texts: dict[str, str]) -> DataFrame:
                 best = min(costs)
                 languages.append(names[costs.index(best)])
                 scores.append(1 / sum(2.0 ** max(best - cost, -1000) for cost in costs))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
+            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    return F.arrow_udf(predict, "lang_pred string, score double")

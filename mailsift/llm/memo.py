@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 
 
 class Memo(dict):
     """``memo[x]`` is ``function(x)``, computed when first asked for.
 
-    It forgets everything when it holds ``limit`` results, so its memory is
-    bounded whatever the vocabulary; forgetting only costs time.
+    It forgets everything when it holds ``limit`` results and never keeps those
+    of very long words, so its memory is bounded whatever the vocabulary;
+    forgetting only costs time.
     """
 
     def __init__(self, function: Callable, limit: int = 500_000):
         super().__init__()
         self._function, self._limit = function, limit
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: str):
+        if len(key) > 100:
+            return self._function(key)
         if len(self) >= self._limit:
             self.clear()
         value = self[key] = self._function(key)

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.text import stored, word_count
+from mailsift.llm.text import rows_with, stored, word_count
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
@@ -151,3 +151,20 @@ def mix(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS,
         F.when(F.col("size") == 0, F.lit(1)).otherwise(n_copies).alias("copies"),
         _finish(0).alias("first_finish"),
     )
+
+
+def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+    """The rows of ``documents`` that :func:`mix` takes, sorted as the queue sends them.
+
+    ``copies`` says how often each is taken and ``first_finish`` when it is
+    first out; columns of these names in ``documents`` are replaced. A row
+    without ``doc_id`` can't be told from others and is left out.
+    """
+    taken = (
+        mix(documents, **options)
+        .filter(F.col("copies") > 0)
+        .groupBy("doc_id")
+        .agg(F.max("copies").alias("copies"), F.min("first_finish").alias("first_finish"))
+    )
+    rows = documents.drop("copies", "first_finish")
+    return rows_with(rows, taken, "doc_id").orderBy("first_finish", "doc_id")

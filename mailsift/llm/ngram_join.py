@@ -256,7 +256,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         .filter(missing <= F.floor(F.col("n_shingles") * (100 - percent) / 100))
         .select("digest", "doc_id")
     )
-    sets = stored(rows_with(documents.select("doc_id", "text"), able, "doc_id").select("digest", "text"), "candidate-sets")
+    candidates = rows_with(documents.select("doc_id", "text"), able, "doc_id").select("digest", "text")
+    sets = stored(candidates.dropDuplicates(["digest"]), "candidate-sets")
     every = Window.partitionBy("shingle")
     first = stored(
         _first_shingles(sets, n, percent, frequent).withColumn("n", F.count("*").over(every)).filter(F.col("n") > 1), "first-shingles"

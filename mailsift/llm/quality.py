@@ -9,21 +9,22 @@ costs never reads a text again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.text import SPACE, word_count, words
 
-#: Rule names by bit, lowest first. A document fails where the condition holds.
-RULES: dict[str, Callable[[], Column]] = {
-    "few_words": lambda: F.col("n_words") < 50,
-    "repeated_windows": lambda: 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
-    "symbols": lambda: 10 * F.col("n_symbols") > F.col("n_words"),
-    "repeated_lines": lambda: (F.col("n_dup_lines") > 2) & (10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
-    "word_length": lambda: ~F.col("word_chars").between(3 * F.col("n_words"), 12 * F.col("n_words")),
-    "shouting": lambda: 2 * F.col("n_capitals") > F.col("word_chars"),
-    "exclamation": lambda: 5 * F.col("n_exclamations") > F.col("n_words"),
+#: Rule names by bit, lowest first. A document with figures ``m`` fails where the condition holds.
+RULES: dict[str, Callable[[Column], Column]] = {
+    "few_words": lambda m: m["n_words"] < 50,
+    "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: (m["n_dup_lines"] > 2) & (10 * m["n_dup_lines"] > 3 * m["n_lines"]),
+    "word_length": lambda m: ~m["word_chars"].between(3 * m["n_words"], 12 * m["n_words"]),
+    "shouting": lambda m: 2 * m["n_capitals"] > m["word_chars"],
+    "exclamation": lambda m: 5 * m["n_exclamations"] > m["n_words"],
 }
 
 #: Rules that each version of the policy applies.
@@ -66,38 +67,49 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
     ).cast("long")
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the figures that the rules need, one row per row of ``documents``.
-
-    A null text counts as empty, and an empty text has 0 in every figure.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
+def figures(text: Column) -> Column:
+    """The figures that the rules need, all 0 for a null or empty text."""
+    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
-    return documents.select(
-        "doc_id",
-        word_count(text).alias("n_words"),
-        (F.length(text) - count(SPACE)).cast("long").alias("word_chars"),
-        count("[#*$%&|<>]").alias("n_symbols"),
-        _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again"))).alias("lines"),
-        repeated_window_words(words(text)).alias("n_repeat_words"),
-        count(r"\p{Lu}").alias("n_capitals"),
-        count("!").alias("n_exclamations"),
-    ).select("*", F.col("lines.n").alias("n_lines"), F.col("lines.again").alias("n_dup_lines")).drop("lines")
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern)).cast("long")
+
+    def with_lines(x: Column) -> Column:
+        return F.struct(
+            word_count(text).alias("n_words"),
+            (F.length(text) - count(SPACE)).cast("long").alias("word_chars"),
+            count("[#*$%&|<>]").alias("n_symbols"),
+            F.size(x).cast("long").alias("n_lines"),
+            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            repeated_window_words(words(text)).alias("n_repeat_words"),
+            count(r"\p{Lu}").alias("n_capitals"),
+            count("!").alias("n_exclamations"),
+        )
+
+    return _let(lines, with_lines)
+
+
+def failures(m: Column) -> Column:
+    """Bits of the rules that a document with figures ``m`` fails."""
+    bits = [F.when(fails(m), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long") for bit, fails in enumerate(RULES.values())]
+    return reduce(Column.bitwiseOR, bits)
 
 
 def ledger(documents: DataFrame) -> DataFrame:
-    """The figures of :func:`measure` with ``failures``, one bit per rule."""
-    bits = [F.when(fails(), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long") for bit, fails in enumerate(RULES.values())]
-    failures = bits[0]
-    for bit in bits[1:]:
-        failures = failures.bitwiseOR(bit)
-    return measure(documents).withColumn("failures", failures)
+    """``doc_id``, the :func:`figures` of ``text`` and ``failures``, one row per row of ``documents``."""
+    entry = _let(figures(F.col("text")), lambda m: F.struct(m.alias("m"), failures(m).alias("failures")))
+    return documents.select("doc_id", entry.alias("entry")).select("doc_id", "entry.m.*", "entry.failures")
+
+
+def passes(policy: str, failed: Column | None = None) -> Column:
+    """Whether failure bits, by default those of a row of the ledger, satisfy ``policy``."""
+    return (F.col("failures") if failed is None else failed).bitwiseAND(F.lit(mask(policy))) == 0
 
 
-def passes(policy: str) -> Column:
-    """Whether a row of the ledger satisfies ``policy``."""
-    return F.col("failures").bitwiseAND(F.lit(mask(policy))) == 0
+def satisfactory(documents: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` satisfies ``policy``, unchanged."""
+    return documents.filter(passes(policy, _let(figures(F.col("text")), failures)))
 
 
 def ablation(entries: DataFrame, policy: str) -> DataFrame:

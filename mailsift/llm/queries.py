@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontaminate, language, mixing, ngram_join, quality
+from mailsift.llm import decontaminate, language, mixing, ngram_join, quality, token_counts
+from mailsift.llm.vocabulary import load_vocabulary
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,8 +30,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a fifth of them, by a checksum of the id, teaches nothing."""
     documents = _table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    found = language.detect(documents, language.learn(documents.filter(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    detect = language.detector(language.learn(documents.filter(~held_out)))
+    return documents.select("doc_id", held_out.alias("held_out"), detect("text").alias("found")).select(
+        "doc_id", "held_out", "found.lang_pred", "found.score"
+    )
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +46,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are 85% alike."""
     return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), load_vocabulary())

@@ -40,3 +40,9 @@ def rows_with(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` joined with ``keys`` on ``key``, without moving the rows where the keys are few."""
     keys = stored(keys, "keys")
     return rows.join(F.broadcast(keys) if keys.count() <= SENDABLE_IDS else keys, key)
+
+
+def rows_without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not among ``keys``; a null key stays."""
+    keys = stored(keys.select(key).distinct(), "keys")
+    return rows.join(F.broadcast(keys) if keys.count() <= SENDABLE_IDS else keys, key, "left_anti")
