@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontaminate, language, mixing, ngram_join, quality, token_counts
+from mailsift.llm import decontaminate, language, lattice, mixing, ngram_join, quality, token_counts
 from mailsift.llm.vocabulary import load_vocabulary
 
 
@@ -51,3 +51,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of every document."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), load_vocabulary())
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of them, by a checksum of the id, teaches nothing."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = lattice.score_documents(documents, ~held_out, load_vocabulary())
+    return scores.withColumn("held_out", held_out)
