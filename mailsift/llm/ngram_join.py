@@ -30,7 +30,7 @@ from mailsift.llm.text import rows_with, stored
 from mailsift.operators.components import connected_components
 
 CELL_SETS = 256
-FREQUENT = 64
+FREQUENT = 8
 FREQUENT_KEPT = 200_000
 
 
@@ -87,7 +87,7 @@ def _counted_shingles(documents: DataFrame, n: int, percent: int) -> DataFrame:
     return documents.select("text").mapInArrow(emit, "shingle long, digest long")
 
 
-def _first_shingles(sets: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _first_shingles(sets: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``digest``, ``shingle`` and its ``place`` for the first n-grams of each set in the global order."""
     shared = sets.sparkSession.sparkContext.broadcast(frequent)
 
@@ -102,10 +102,17 @@ def _first_shingles(sets: DataFrame, n: int, percent: int, frequent: np.ndarray)
     return sets.select("digest", "text").mapInArrow(emit, "digest long, shingle long, place long")
 
 
-def in_order(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """A sorted set in the global order: by hash, with the ``frequent`` n-grams last."""
-    late = np.isin(grams, frequent)
-    return np.concatenate([grams[~late], grams[late]])
+def in_order(grams: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A sorted set in the global order: by hash, then the frequent n-grams by their rank.
+
+    ``frequent`` has their hashes, sorted, and the rank of each.
+    """
+    known, rank = frequent
+    if not len(known):
+        return grams
+    at = np.searchsorted(known, grams) % len(known)
+    late = known[at] == grams
+    return np.concatenate([grams[~late], grams[late][np.argsort(rank[at[late]])]])
 
 
 class Trie:
@@ -165,7 +172,7 @@ class Trie:
         return 100 * common >= self.percent * (len(a) + len(b) - common)
 
 
-def _links(cells: DataFrame, sets: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _links(cells: DataFrame, sets: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Links ``src``, ``dst`` between the sets that share a ``cell``."""
     shared = sets.sparkSession.sparkContext.broadcast(frequent)
 
@@ -245,7 +252,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         "shared-shingles",
     )
     often = shared.filter(F.col("n") > FREQUENT).groupBy("shingle").agg(F.max("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_KEPT)
-    frequent = np.sort(np.array([r["shingle"] for r in often.collect()], np.int64).view(np.uint64))
+    known = np.array([r["shingle"] for r in often.collect()], np.int64).view(np.uint64)
+    frequent = np.sort(known), -np.argsort(known)  # the most frequent come last
     have = shared.distinct().groupBy("digest").agg(F.count("*").alias("have"))
     missing = F.col("counted") - F.coalesce("have", F.lit(0))
     able = (
@@ -262,10 +270,18 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     first = stored(
         _first_shingles(sets, n, percent, frequent).withColumn("n", F.count("*").over(every)).filter(F.col("n") > 1), "first-shingles"
     )
-    # Each set first meets those of one n-gram only, which settles most groups of copies.
-    meeting = first.groupBy("digest").agg(F.min_by(F.struct("shingle", "n"), "place").alias("at")).select("digest", "at.shingle", "at.n")
-    early = stored(_links(meeting.select("digest", F.struct("shingle", _block("n").alias("block")).alias("cell")), sets, n, percent, frequent), "links")
-    late = _links(_open_cells(first, connected_components(early)), sets, n, percent, frequent)
+    # Sets linked by any common n-gram are a family. A small family meets in one cell, which settles it.
+    # The sets of a large one first meet those of one n-gram each, which settles most groups of copies.
+    families = connected_components(first.select(F.col("digest").alias("src"), F.min("digest").over(every).alias("dst")))
+    sizes = families.groupBy("component").agg(F.count("*").alias("family"))
+    small = F.col("family") <= CELL_SETS
+    first = stored(first.join(families.join(sizes, "component"), F.col("digest") == F.col("node")).drop("node"), "families")
+    meeting = first.groupBy("digest", "component", "family").agg(F.min_by(F.struct("shingle", "n"), "place").alias("at"))
+    cell = F.when(small, F.struct(F.col("component").alias("of"), F.lit(-1).alias("block"))).otherwise(
+        F.struct(F.col("at.shingle").alias("of"), _block("at.n").alias("block"))
+    )
+    early = stored(_links(meeting.select("digest", cell.alias("cell")), sets, n, percent, frequent), "links")
+    late = _links(_open_cells(first.filter(~small).select("shingle", "digest"), connected_components(early)), sets, n, percent, frequent)
     groups = connected_components(early.unionByName(late))
     labelled = described.join(groups, F.col("digest") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "digest").alias("label")
