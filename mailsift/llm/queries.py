@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontaminate, language, lattice, mixing, ngram_join, quality, token_counts
+from mailsift.llm import decontaminate, language, lattice, mixing, ngram_join, quality, token_counts, toxicity
 from mailsift.llm.vocabulary import load_vocabulary
 
 
@@ -59,3 +59,13 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     scores = lattice.score_documents(documents, ~held_out, load_vocabulary())
     return scores.withColumn("held_out", held_out)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of them, by a checksum of the id, teaches nothing."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.learn(documents, _table(spark, tables_dir, "labels").filter(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), toxicity.scorer(model)("text").alias("found")).select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.word"
+    )
