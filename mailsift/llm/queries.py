@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontaminate, language, lattice, mixing, ngram_join, quality, token_counts, toxicity
+from mailsift.llm import decontaminate, language, lattice, licenses, mixing, ngram_join, quality, token_counts, toxicity
 from mailsift.llm.vocabulary import load_vocabulary
 
 
@@ -69,3 +69,18 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", held_out.alias("held_out"), toxicity.scorer(model)("text").alias("found")).select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.word"
     )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return licenses.scan(_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "notices")).alias("labels"),
+        "score",
+    )
