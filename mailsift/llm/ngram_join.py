@@ -6,8 +6,9 @@
    all documents, and documents with too many unshared ones drop out. This
    bound loses no pair.
 3. The sets that remain are put in one global order, frequent n-grams last.
-   Similar sets then share an n-gram among their first few, so sets that do are
-   brought together in cells of bounded size.
+   Similar sets then share an n-gram among their first few and are of about
+   the same size, so sets for which both hold are brought together in cells of
+   bounded size.
 4. Each cell stores its sets in a trie. A set is looked up along all branches
    at once, sharing the overlap counted so far, and leaves a branch as soon as
    the n-grams missed exceed what its length allows.
@@ -18,6 +19,7 @@ compared again. That keeps a very large group of near copies linear.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.hashing import chunks, ngram_hashes, word_hashes
+from mailsift.llm.hashing import chunks, mixed, ngram_hashes, word_hashes
 from mailsift.llm.text import rows_with, stored
 from mailsift.operators.components import connected_components
 
 CELL_SETS = 256
+FAMILY_SETS = 16_384
 FREQUENT = 8
 FREQUENT_KEPT = 200_000
 
@@ -48,6 +51,11 @@ def _may_miss(size: np.ndarray | int, percent: int):
     return size * (100 - percent) // 100
 
 
+def _size_class(size: int, percent: int) -> np.uint64:
+    """Number of the class that holds ``size``; similar sizes are in the same or in neighbouring classes."""
+    return np.uint64(math.log(max(size, 1)) / -math.log(percent / 100) + 1e-9)
+
+
 def _digest(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(grams * np.uint64(0x9E3779B97F4A7C15) + (grams >> np.uint64(29)), initial=np.uint64(len(grams))).astype(np.int64))
 
@@ -88,7 +96,11 @@ def _counted_shingles(documents: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _first_shingles(sets: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``digest``, ``shingle`` and its ``place`` for the first n-grams of each set in the global order."""
+    """``digest``, ``shingle`` and its ``place`` for the first n-grams of each set in the global order.
+
+    Each n-gram is combined with the set's size class and with the next one.
+    Similar sets are at most one class apart, so they have a combination in common.
+    """
     shared = sets.sparkSession.sparkContext.broadcast(frequent)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +108,9 @@ def _first_shingles(sets: DataFrame, n: int, percent: int, frequent: tuple[np.nd
             out = [(np.zeros(0, np.int64),) * 3]
             for digest, grams in zip(batch.column("digest").to_pylist(), shingle_sets(batch.column("text"), n)):
                 first = in_order(grams, shared.value)[: _may_miss(len(grams), percent) + 1]
-                out.append((np.full(len(first), digest), first.view(np.int64), np.arange(len(first))))
+                place = np.tile(np.arange(len(first)), 2)
+                size = np.repeat(_size_class(len(grams), percent) + np.arange(2, dtype=np.uint64), len(first))
+                out.append((np.full(len(place), digest), mixed(first[place] + size).view(np.int64), place))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["digest", "shingle", "place"])
 
     return sets.select("digest", "text").mapInArrow(emit, "digest long, shingle long, place long")
@@ -121,9 +135,10 @@ class Trie:
     A branch that only one set uses holds that set's number in place of nodes.
     """
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, sets: list[np.ndarray], percent: int, groups: list[int] | None = None):
         self.sets, self.percent, self.root = sets, percent, {}
-        self.group = list(range(len(sets)))
+        first: dict[int, int] = {}  # sets that are known to be in one group begin as one
+        self.group = [first.setdefault(g, i) for i, g in enumerate(groups or range(len(sets)))]
 
     def _top(self, i: int) -> int:
         while self.group[i] != i:
@@ -173,20 +188,20 @@ class Trie:
 
 
 def _links(cells: DataFrame, sets: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Links ``src``, ``dst`` between the sets that share a ``cell``."""
+    """Links ``src``, ``dst`` between the sets that share a ``cell``, but not between those of one ``part``."""
     shared = sets.sparkSession.sparkContext.broadcast(frequent)
 
     def join(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         digests = table.column("digest").to_pylist()
-        trie = Trie([in_order(g, shared.value) for c in table.column("text").chunks for g in shingle_sets(c, n)], percent)
+        trie = Trie([in_order(g, shared.value) for c in table.column("text").chunks for g in shingle_sets(c, n)], percent, table.column("part").to_pylist())
         found = []
         for i in range(len(digests)):
             found += [(digests[i], digests[j]) for j in trie.links(i)]
             trie.add(i)
         return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
 
-    return cells.join(sets, "digest").select("cell", "digest", "text").groupBy("cell").applyInArrow(join, "src long, dst long")
+    return cells.join(sets, "digest").select("cell", "digest", "part", "text").groupBy("cell").applyInArrow(join, "src long, dst long")
 
 
 def _blocks(n: str) -> F.Column:
@@ -225,8 +240,8 @@ def _open_cells(first: DataFrame, known: DataFrame) -> DataFrame:
         F.when(_blocks("n_rest") > 1, F.transform(others, lambda o: pair(o, _block("n_rest"), "rest"))).otherwise(F.array().cast("array<struct<a:int,b:int,kind:string>>")),
     )
     return rows.join(mixed, "shingle").select(
-        "digest", "shingle", F.explode(F.when(F.col("part") == F.col("main"), of_main).otherwise(of_rest)).alias("pair")
-    ).select("digest", F.struct("shingle", "pair").alias("cell"))
+        "digest", "part", "shingle", F.explode(F.when(F.col("part") == F.col("main"), of_main).otherwise(of_rest)).alias("pair")
+    ).select("digest", "part", F.struct("shingle", "pair").alias("cell"))
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -280,8 +295,11 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     cell = F.when(small, F.struct(F.col("component").alias("of"), F.lit(-1).alias("block"))).otherwise(
         F.struct(F.col("at.shingle").alias("of"), _block("at.n").alias("block"))
     )
-    early = stored(_links(meeting.select("digest", cell.alias("cell")), sets, n, percent, frequent), "links")
-    late = _links(_open_cells(first.filter(~small).select("shingle", "digest"), connected_components(early)), sets, n, percent, frequent)
+    early = stored(_links(meeting.select("digest", F.col("digest").alias("part"), cell.alias("cell")), sets, n, percent, frequent), "links")
+    # What is left open is compared within the whole family, or n-gram by n-gram where that is less.
+    within = F.when(F.col("family") <= FAMILY_SETS, F.col("component")).otherwise(F.col("shingle"))
+    left = first.filter(~small).select(within.alias("shingle"), "digest").distinct()
+    late = _links(_open_cells(left, connected_components(early)), sets, n, percent, frequent)
     groups = connected_components(early.unionByName(late))
     labelled = described.join(groups, F.col("digest") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "digest").alias("label")
