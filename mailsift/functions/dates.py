@@ -1,10 +1,10 @@
 """Free-text date values of package fields, parsed natively.
 
-A value is blanked when it is a placeholder or a bare time; otherwise stray
-spaces are removed (keeping one space before a trailing AM/PM time) and the
-month-first formats ``M-d-yyyy``, ``M/d/yyyy`` and ``M/d/yy``, each with an
-optional `` h:mm AM/PM``, are tried. Two-digit years 00-68 are 20xx and 69-99
-are 19xx. Anything else keeps its original text.
+A value is blanked when it is a placeholder or a time of day alone. Otherwise
+a time at its end (`` h:mm AM``) is taken off, spaces are dropped from the rest,
+and that must be month, day and year with ``/`` between them, or with ``-`` and
+a four-digit year. Two-digit years 00-68 are 20xx and 69-99 are 19xx. Anything
+else keeps its original text.
 """
 
 from __future__ import annotations
@@ -15,16 +15,9 @@ from pyspark.sql import functions as F
 from mailsift import rules
 from mailsift.functions.text import let
 
-# Whitespace means any Unicode space, as Python's str.strip sees it; digits
-# stay ASCII.
-_WS = r"[\s\x1c-\x1f]"
-_BARE_TIME = rf"(?iU)^[0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?{_WS}*(AM|PM)?$"
-_TRAILING_TIME = rf"(?iU)^(.*?)([0-9]{{1,2}}:[0-9]{{2}}(?::[0-9]{{2}})?{_WS}*(?:AM|PM))$"
-# month, separator, day, year, then an optional 12-hour time.
-_DATE = (
-    r"(?iU)^(1[0-2]|0[1-9]|[1-9])([-/])(3[01]|[12][0-9]|0[1-9]|[1-9])\2([0-9]{4}|[0-9]{2})"
-    rf"(?:{_WS}+(1[0-2]|0[1-9]|[1-9]):([0-5][0-9]){_WS}+(AM|PM))?$"
-)
+_TIME_ALONE = r"(?iU)^[0-9]{1,2}(:[0-9]{2}){1,2}(\s*[ap]m)?$"
+_CLOCK = r"(?iU)\s+(0?[1-9]|1[0-2]):([0-5][0-9])\s+([ap])m$"
+_DAY = r"^([0-9]{1,2})(?:/([0-9]{1,2})/([0-9]{2}|[0-9]{4})|-([0-9]{1,2})-([0-9]{4}))$"
 
 DATE_VALUE = "struct<ts:timestamp_ntz,text:string>"
 
@@ -33,44 +26,34 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
-def _parse_cleaned(cleaned: Column) -> Column:
-    """Timestamp of a space-cleaned value in one of the accepted formats."""
+def _timestamp(s: Column) -> Column:
+    """Timestamp that a stripped value states; NULL if it is no valid date."""
+    day = F.replace(F.regexp_replace(s, _CLOCK, ""), F.lit(" "), F.lit(""))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(cleaned, _DATE, i)
+    def number(text: Column, pattern: str, *groups: int) -> Column:
+        return F.concat(*[F.regexp_extract(text, pattern, g) for g in groups]).try_cast("int")
 
-    month, sep, day, year_text = part(1), part(2), part(3), part(4)
-    hour_text, minute_text, ampm = part(5), part(6), F.upper(part(7))
-    short_year = F.length(year_text) == 2
-    year = F.when(short_year & (year_text.cast("int") <= 68), year_text.cast("int") + 2000).when(
-        short_year, year_text.cast("int") + 1900
-    ).otherwise(year_text.cast("int"))
-    hour12 = F.when(hour_text == "", F.lit(0)).otherwise(hour_text.cast("int") % 12)
-    hour = hour12 + F.when(ampm == "PM", F.lit(12)).otherwise(F.lit(0))
-    minute = F.when(minute_text == "", F.lit(0)).otherwise(minute_text.cast("int"))
-    allowed = cleaned.rlike(_DATE) & ~(short_year & (sep == "-"))
-    return F.when(
-        allowed,
-        F.try_make_timestamp_ntz(
-            F.when(year >= 1, year), month.cast("int"), day.cast("int"), hour, minute, F.lit(0)
-        ),
-    )
+    def with_year(year: Column) -> Column:
+        century = F.when(F.length(year) == 4, 0).when(year.try_cast("int") <= 68, 2000).otherwise(1900)
+        afternoon = F.when(F.lower(F.regexp_extract(s, _CLOCK, 3)) == "p", 12).otherwise(0)
+        full = year.try_cast("int") + century
+        return F.try_make_timestamp_ntz(
+            F.when(full > 0, full),
+            number(day, _DAY, 1),
+            number(day, _DAY, 2, 4),
+            F.coalesce(number(s, _CLOCK, 1) % 12, F.lit(0)) + afternoon,
+            F.coalesce(number(s, _CLOCK, 2), F.lit(0)),
+            F.lit(0),
+        )
 
-
-def _space_cleaned(s: Column) -> Column:
-    """Spaces removed, except one kept before a trailing AM/PM time."""
-    date_part = F.regexp_replace(F.regexp_extract(s, _TRAILING_TIME, 1), " ", "")
-    time_part = _strip(F.regexp_extract(s, _TRAILING_TIME, 2))
-    return F.when(s.rlike(_TRAILING_TIME), F.concat(date_part, F.lit(" "), time_part)).otherwise(
-        F.regexp_replace(s, " ", "")
-    )
+    return let(F.concat(F.regexp_extract(day, _DAY, 3), F.regexp_extract(day, _DAY, 5)), with_year)
 
 
 def clean_date(value: Column, placeholders=rules.DATE_PLACEHOLDERS) -> Column:
     """struct<ts, text>: ``ts`` for a parsed date, ``text`` '' for a blank and
     the original value for anything unparseable. NULL stays NULL.
 
-    Every intermediate (stripped text, space-cleaned text, timestamp) is bound
+    Every intermediate (stripped text, timestamp) is bound
     once as a lambda variable, so the expression stays small per column.
     """
     blank_value = F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit("").alias("text"))
@@ -82,8 +65,8 @@ def clean_date(value: Column, placeholders=rules.DATE_PLACEHOLDERS) -> Column:
                     F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), v.alias("text"))
                 )
 
-            blank = s.isin(list(placeholders)) | s.rlike(_BARE_TIME)
-            parsed = let(let(_space_cleaned(s), _parse_cleaned), from_ts)
+            blank = s.isin(list(placeholders)) | s.rlike(_TIME_ALONE)
+            parsed = let(_timestamp(s), from_ts)
             return F.when(blank, blank_value).otherwise(parsed)
 
         return let(_strip(v), from_stripped)

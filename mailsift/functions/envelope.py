@@ -1,30 +1,36 @@
 """Expressions over exported message envelopes: time, headers, MIME tree,
-body decoding and address parsing. All run inside the JVM.
+body decoding and address parsing. All but the walk through a MIME tree run
+inside the JVM.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailsift import rules, schemas
 from mailsift.functions.text import ASCII_SPACE, let
 
-# Deepest MIME nesting expanded by ``mime_nodes``; deeper parts are flagged.
-MAX_MIME_DEPTH = 12
-
-# Largest |epoch milliseconds| accepted (years 0001 to 9999).
-_MAX_EPOCH_MS = 253_402_300_799_999
+# Largest |epoch milliseconds| that a timestamp can hold.
+_MAX_EPOCH_MS = 9_223_372_036_854_775
 
 _INTEGER_TEXT = "^" + ASCII_SPACE + "*[+-]?[0-9]+" + ASCII_SPACE + "*$"
 
 
-def received_valid(internal_date: Column) -> Column:
+def received_integer(internal_date: Column) -> Column:
     """True when the epoch-ms text is NULL or an optionally signed integer
-    (surrounding ASCII whitespace allowed) within the representable years."""
+    (surrounding ASCII whitespace allowed)."""
+    return internal_date.isNull() | internal_date.rlike(_INTEGER_TEXT)
+
+
+def received_valid(internal_date: Column) -> Column:
+    """True when the epoch-ms text is NULL or an integer that a timestamp can hold."""
     value = F.regexp_replace(internal_date, ASCII_SPACE, "").try_cast("long")
-    in_range = F.abs(value) <= F.lit(_MAX_EPOCH_MS)
-    return internal_date.isNull() | (internal_date.rlike(_INTEGER_TEXT) & F.coalesce(in_range, F.lit(False)))
+    in_range = value.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)
+    return internal_date.isNull() | (received_integer(internal_date) & F.coalesce(in_range, F.lit(False)))
 
 
 def received_at(internal_date: Column) -> Column:
@@ -75,47 +81,46 @@ def decode_base64url(data: Column) -> Column:
     return F.when(base64url_valid(data), F.make_valid_utf8(raw.cast("string")))
 
 
-def _node(part: Column, path: Column) -> Column:
-    return F.struct(
-        path.alias("path"),
-        part["mimeType"].alias("mime_type"),
-        part["body"]["data"].alias("data"),
-        F.lit(False).alias("truncated"),
-    )
-
-
-def _subtree(part: Column, path: Column, depth: int) -> Column:
-    """Pre-order nodes of ``part`` (a parsed PART struct) down to ``depth``."""
-    here = F.array(_node(part, path))
-    if depth == 0:
-        deeper = F.coalesce(F.size(part["parts"]), F.lit(0)) > 0
-        return F.array(_node(part, path).withField("truncated", deeper))
-    # Children are JSON text at the top level and nested objects below; as a
-    # string field Spark keeps a nested object's JSON text, so one schema
-    # serves every level.
-    # Each child is parsed once and bound, with its path, to a lambda
-    # variable, so the expression grows linearly with the depth.
-    bound = F.transform(
-        F.coalesce(part["parts"], F.array().cast("array<string>")),
-        lambda child, i: F.struct(
-            F.from_json(child, schemas.PART).alias("part"),
-            F.when(path == "", i.cast("string")).otherwise(F.concat(path, F.lit("."), i.cast("string"))).alias("path"),
-        ),
-    )
-    children = F.transform(bound, lambda c: _subtree(c["part"], c["path"], depth - 1))
-    return F.concat(here, F.flatten(children))
-
-
-def mime_nodes(payload: Column, max_depth: int = MAX_MIME_DEPTH) -> Column:
+def _walk(payload: dict | None) -> list[dict]:
+    """All parts of a payload in pre-order, whatever the depth."""
+    nodes, waiting = [], [("", payload)]
+    while waiting:
+        path, part = waiting.pop()
+        if isinstance(part, str):  # a child part arrives as JSON text
+            try:
+                part = json.loads(part)
+            except ValueError:
+                part = None
+        part = part if isinstance(part, dict) else {}
+        body = part.get("body")
+        data = body.get("data") if isinstance(body, dict) else None
+        nodes.append({"path": path, "mime_type": part.get("mimeType"), "data": data})
+        children = part.get("parts")
+        prefix = f"{path}." if path else ""
+        waiting += reversed([(f"{prefix}{i}", child) for i, child in enumerate(children if isinstance(children, list) else [])])
+    return nodes
+
+
+def _walk_all(payloads: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    text = pa.string()
+    kind = pa.list_(pa.struct({"path": text, "mime_type": text, "data": text}))
+    for batch in payloads:
+        trees = [_walk(payload) for payload in batch.to_pylist()]
+        for node in (node for tree in trees for node in tree):
+            node.update({k: json.dumps(v) for k, v in node.items() if v is not None and not isinstance(v, str)})
+        yield pa.array(trees, kind)
+
+
+def mime_nodes(payload: Column) -> Column:
     """All MIME parts of a payload in pre-order as
-    array<struct<path, mime_type, data, truncated>>.
+    array<struct<path, mime_type, data>>.
 
     ``path`` is '' for the payload and the 0-based child indexes joined by
-    '.' below it. Child parts arrive as JSON text and are parsed one level at
-    a time; a part at ``max_depth`` that still has children is marked
-    ``truncated``.
+    '.' below it. Trees have any depth, which expressions can't follow, so an
+    Arrow UDF walks them.
     """
-    return _subtree(payload, F.lit(""), max_depth)
+    needed = F.struct(payload["mimeType"].alias("mimeType"), payload["body"].alias("body"), payload["parts"].alias("parts"))
+    return F.arrow_udf(_walk_all, "array<struct<path:string,mime_type:string,data:string>>")(needed)
 
 
 def select_body(nodes: Column) -> Column:
@@ -142,6 +147,11 @@ def select_body(nodes: Column) -> Column:
     return let(nodes, choose)
 
 
+def unfolded(header: Column) -> Column:
+    """A header value without the line breaks that fold it; '' for NULL."""
+    return F.regexp_replace(F.coalesce(header, F.lit("")), r"\r?\n(?=[ \t])", "")
+
+
 def split_sender(from_header: Column) -> Column:
     """struct<sender_name, sender_email> of a From header.
 
@@ -149,11 +159,11 @@ def split_sender(from_header: Column) -> Column:
     of the name undone; a bare or bracketed address gives a NULL name. An
     empty address falls back to the whole trimmed header.
     """
-    header = F.coalesce(from_header, F.lit(""))
-    pattern = r"^(.*)<([^<>]*)>" + ASCII_SPACE + "*$"
+    header = unfolded(from_header)
+    pattern = r"(?s)^(.*)<([^<>]*)>" + ASCII_SPACE + "*$"
     matched = header.rlike(pattern)
     name = F.trim(F.regexp_extract(header, pattern, 1))
-    unquoted = F.when(name.rlike(r'^"(.*)"$'), F.regexp_extract(name, r'^"(.*)"$', 1)).otherwise(name)
+    unquoted = F.when(name.rlike(r'(?s)^"(.*)"$'), F.regexp_extract(name, r'(?s)^"(.*)"$', 1)).otherwise(name)
     unescaped = F.trim(F.regexp_replace(unquoted, r"\\(.)", "$1"))
     addr = F.when(matched, F.trim(F.regexp_extract(header, pattern, 2))).otherwise(F.trim(header))
     return F.struct(
@@ -162,20 +172,23 @@ def split_sender(from_header: Column) -> Column:
     )
 
 
-# A comma outside double quotes and outside angle brackets.
-_LIST_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)(?![^<]*>)'
+# An element of an address list: quoted text, bracketed text and all else up to a comma.
+_LIST_ELEMENT = r'(?s)((?:"(?:[^"\\]++|\\.)*+"|<[^<>]*+>|[^,"<]|["<])++)'
+_QUOTED = r'(?s)"(?:[^"\\]++|\\.)*+"'
 
 
 def address_list(header: Column) -> Column:
     """Addresses of a To/Cc header, in order, duplicates and case kept.
 
     Elements are split at commas outside quotes and brackets; an element's
-    address is the text inside its angle brackets, else the element trimmed.
-    Empty elements and empty addresses are dropped; ';' does not split.
+    address is the text inside its angle brackets (those in quoted text don't
+    count), else the element trimmed. Empty elements and empty addresses are
+    dropped; ';' does not split.
     """
-    parts = F.split(F.coalesce(header, F.lit("")), _LIST_SEPARATOR)
-    addrs = F.transform(
-        parts,
-        lambda e: F.when(e.rlike("<[^<>]*>"), F.trim(F.regexp_extract(e, "<([^<>]*)>", 1))).otherwise(F.trim(e)),
-    )
-    return F.filter(addrs, lambda a: a != "")
+
+    def address(element: Column) -> Column:
+        plain = F.regexp_replace(element, _QUOTED, "")
+        return F.when(plain.rlike("<[^<>]*>"), F.trim(F.regexp_extract(plain, "<([^<>]*)>", 1))).otherwise(F.trim(element))
+
+    elements = F.regexp_extract_all(unfolded(header), F.lit(_LIST_ELEMENT), F.lit(1))
+    return F.filter(F.transform(elements, address), lambda a: a != "")

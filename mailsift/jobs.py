@@ -192,10 +192,9 @@ def raw_insert_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every accepted, unstored export message to the raw layer."""
     store = _store(spark, tables_dir, "raw-insert")
     known = store.read("raw_emails").select(F.col("message_id").alias("id"))
-    fresh = messages.accepted(_scanned(spark, tables_dir)).join(known, "id", "left_anti").dropDuplicates(["id"])
-    rows = messages.raw_flatten(fresh).withColumn("loaded_at", F.lit(runs.utc_now()).cast("timestamp"))
-    location = store.append("raw_emails", rows)
-    return store.read_location("raw_emails", location)
+    fresh = messages.accepted(_scanned(spark, tables_dir)).join(known, "id", "left_anti")
+    rows = messages.raw_flatten(fresh).dropDuplicates(["message_id"])
+    return store.append("raw_emails", rows.withColumn("loaded_at", F.lit(runs.utc_now()).cast("timestamp")))
 
 
 def staging_insert_new(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,14 +472,10 @@ def report_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the report as CSV under the shared folder and read it back.
-
-    The report has no NULL cells (missing values are ''), but CSV reads empty
-    cells back as NULL, so they are turned back into ''.
-    """
+    """Write the report as CSV under the shared folder and read it back."""
     path = new_run_dir(spark, "report")
     report.report_export(*_pkg_stg(spark, tables_dir), path=path)
-    return spark.read.option("header", True).csv(path).fillna("")
+    return report.read_report(spark, path)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

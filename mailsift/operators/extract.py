@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from mailsift import rules
 from mailsift.functions.html import html_structure
 from mailsift.functions.text import inline_items, normalize_ws
-from mailsift.sources.files import spread_work
 
 _PAIR_TYPE = "array<struct<label:string,value:string,row_no:int,cell_no:int>>"
 
@@ -61,7 +60,7 @@ def with_package_parse(
     dropbox_url, swift_url, parse_error.
     """
     body = F.col(body_col)
-    staged = spread_work(df).withColumn("_doc", html_structure(body, hidden_style))
+    staged = df.withColumn("_doc", html_structure(body, hidden_style))
     doc = F.col("_doc")
 
     cells = F.transform(

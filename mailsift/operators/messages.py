@@ -15,23 +15,26 @@ from mailsift import rules
 from mailsift.functions import envelope as E
 from mailsift.functions.text import inline_items, utc_day_start, utc_midnight
 from mailsift.operators.ordering import with_global_position
-from mailsift.sources.files import spread_work
 
 REJECT_BAD_DATE = "bad internalDate"
+REJECT_DATE_RANGE = "internalDate out of range"
 REJECT_BAD_PART = "unreadable part"
 
 
 def message_scan(envelopes: DataFrame) -> DataFrame:
     """Every envelope row with its receive instant and a reject reason.
 
-    A row is rejected when ``internalDate`` is text but not an integer, or
-    when a top-level child part is not a JSON object. Rejects keep their
+    A row is rejected when ``internalDate`` is text but not an integer, or one
+    beyond what a timestamp can hold, or when a top-level child part is not a JSON object. Rejects keep their
     other columns so they can be quarantined as they are.
     """
     parts = F.coalesce(F.col("payload.parts"), F.array().cast("array<string>"))
     bad_part = F.exists(parts, lambda p: F.json_object_keys(p).isNull())
-    reason = F.when(~E.received_valid(F.col("internalDate")), F.lit(REJECT_BAD_DATE)).when(
-        bad_part, F.lit(REJECT_BAD_PART)
+    date = F.col("internalDate")
+    reason = (
+        F.when(~E.received_integer(date), F.lit(REJECT_BAD_DATE))
+        .when(~E.received_valid(date), F.lit(REJECT_DATE_RANGE))
+        .when(bad_part, F.lit(REJECT_BAD_PART))
     )
     return envelopes.withColumn("reject_reason", reason).withColumn(
         "received_at", F.when(F.col("reject_reason").isNull(), E.received_at(F.col("internalDate")))
@@ -78,15 +81,11 @@ def header_map(envelopes: DataFrame) -> DataFrame:
     return entries.select("message_id", "name", "value", F.col("occurrences").cast("int").alias("occurrences"))
 
 
-def _with_nodes(envelopes: DataFrame) -> DataFrame:
-    return spread_work(envelopes).withColumn("_nodes", E.mime_nodes(F.col("payload")))
-
-
 def body_decode(envelopes: DataFrame) -> DataFrame:
     """Every MIME part with data, decoded to text (NULL when malformed)."""
-    once = one_per_id(envelopes.select("id", "payload"))
-    nodes = inline_items(_with_nodes(once).withColumnRenamed("id", "message_id"), ["message_id"], F.col("_nodes"))
-    return nodes.filter(F.col("data").isNotNull()).select(
+    parts = envelopes.select(F.col("id").alias("message_id"), E.mime_nodes(F.col("payload")).alias("_nodes"))
+    nodes = inline_items(parts, ["message_id"], F.col("_nodes")).filter(F.col("data").isNotNull())
+    return nodes.dropDuplicates(["message_id", "path"]).select(
         "message_id",
         "path",
         "mime_type",
@@ -97,26 +96,23 @@ def body_decode(envelopes: DataFrame) -> DataFrame:
 
 def body_select(envelopes: DataFrame) -> DataFrame:
     """Chosen body of each distinct envelope and which kind of part gave it."""
-    once = one_per_id(envelopes.select("id", "payload"))
-    chosen = _with_nodes(once).select(F.col("id").alias("message_id"), E.select_body(F.col("_nodes")).alias("b"))
-    return chosen.select("message_id", "b.body", "b.source")
+    chosen = envelopes.select(F.col("id").alias("message_id"), E.select_body(E.mime_nodes(F.col("payload"))).alias("b"))
+    return chosen.select("message_id", "b.body", "b.source").dropDuplicates(["message_id"])
 
 
 def sender_split(envelopes: DataFrame) -> DataFrame:
     """Display name and address from each distinct envelope's From header."""
-    once = one_per_id(envelopes.select("id", "payload.headers"))
-    split = E.split_sender(E.last_header(F.col("headers"), "From"))
-    return once.select(F.col("id").alias("message_id"), split["sender_name"].alias("sender_name"), split["sender_email"].alias("sender_email"))
+    split = E.split_sender(E.last_header(F.col("payload.headers"), "From"))
+    return envelopes.select(F.col("id").alias("message_id"), split.alias("s")).select("message_id", "s.*").dropDuplicates(["message_id"])
 
 
 def recipient_lists(envelopes: DataFrame) -> DataFrame:
     """To and Cc address arrays of each distinct envelope."""
-    once = one_per_id(envelopes.select("id", "payload.headers"))
-    return once.select(
+    return envelopes.select(
         F.col("id").alias("message_id"),
-        E.address_list(E.last_header(F.col("headers"), "To")).alias("recipients_to"),
-        E.address_list(E.last_header(F.col("headers"), "Cc")).alias("recipients_cc"),
-    )
+        E.address_list(E.last_header(F.col("payload.headers"), "To")).alias("recipients_to"),
+        E.address_list(E.last_header(F.col("payload.headers"), "Cc")).alias("recipients_cc"),
+    ).dropDuplicates(["message_id"])
 
 
 def _header_or(headers: Column, name: str, default: str) -> Column:
@@ -126,7 +122,7 @@ def _header_or(headers: Column, name: str, default: str) -> Column:
 def raw_flatten(scanned: DataFrame) -> DataFrame:
     """Raw-layer rows of accepted envelopes (``loaded_at`` still NULL)."""
     h = F.col("payload.headers")
-    rows = spread_work(accepted(scanned)).withColumn("_nodes", E.mime_nodes(F.col("payload")))
+    rows = accepted(scanned).withColumn("_nodes", E.mime_nodes(F.col("payload")))
     return rows.select(
         F.col("id").alias("message_id"),
         F.col("threadId").alias("thread_id"),

@@ -107,10 +107,6 @@ def _as_utc(t: dt.datetime) -> dt.datetime:
     return t if t.tzinfo is not None else t.replace(tzinfo=dt.timezone.utc)
 
 
-def accepted_ids(scanned: DataFrame) -> DataFrame:
-    return accepted(scanned).select(F.col("id").alias("message_id"), "received_at").dropDuplicates(["message_id"])
-
-
 # Reference SQL (DuckDB) for the last day of stored activity, the window the
 # run report uses by default: the ids touched in it and the one-row summary.
 _LAST_DAY_SQL = """m AS (SELECT (SELECT max(loaded_at) FROM raw_emails) AS l, (SELECT max(parsed_at) FROM stg_package_emails) AS p),

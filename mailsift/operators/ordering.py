@@ -1,20 +1,16 @@
-"""Distributed ordering and hot-key helpers.
+"""Distributed ordering.
 
 A global rank with ``Window.orderBy`` (no partition) funnels every row through
-one task; these helpers keep ranking and per-group joins spread out even when
-one thread or site holds a large share of the rows.
+one task; this numbering keeps the rows spread out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.sources.files import shared_work_dir
 
-# Buckets a hot group is spread over in ``join_group_values``.
-DEFAULT_SALTS = 32
-
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position by ``order`` (which must be a total order).
@@ -22,7 +18,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     Rows are range-partitioned and sorted, materialised once through a
     reliable checkpoint (so both passes see the same partitions), counted per
     partition, and numbered as the partition's offset plus the row's index in
-    it. Only one count per partition reaches the driver.
+    it. Partition sizes are added up in a table of one row per partition.
     """
     spark = df.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -34,32 +30,12 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     )
     shared_work_dir(spark)
     fixed = sorted_rows.checkpoint(eager=True)
-    counts = sorted(
-        (r["_pid"], r["n"], r["first"]) for r in fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        fixed.groupBy("_pid")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("_first"))
+        .select("_pid", "_first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
     )
-    offsets, running = [], 0
-    for pid, n, first in counts:
-        offsets.extend([F.lit(pid), F.struct(F.lit(running).alias("offset"), F.lit(first).alias("first"))])
-        running += n
-    if not offsets:
-        return fixed.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("long"))
-    base = F.create_map(*offsets)[F.col("_pid")]
-    position = base["offset"] + (F.col("_mid") - base["first"]) + 1
-    return fixed.withColumn(name, position.cast("long")).drop("_pid", "_mid")
-
-
-def join_group_values(
-    rows: DataFrame, groups: DataFrame, key: str, salt_by: str, salts: int = DEFAULT_SALTS
-) -> DataFrame:
-    """Join per-group values (one row per ``key``) back onto ``rows``.
-
-    Both sides are split into ``salts`` buckets: rows by a hash of
-    ``salt_by``, groups by replication. A group holding a third of all rows
-    then spreads over ``salts`` tasks instead of one. NULL keys match NULL.
-    """
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)).cast("int"))
-    salted_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = salted_rows[key].eqNullSafe(salted_groups[key]) & (salted_rows["_salt"] == salted_groups["_salt"])
-    joined = salted_rows.join(salted_groups, cond, "inner")
-    keep = [salted_rows[c] for c in rows.columns] + [salted_groups[c] for c in groups.columns if c != key]
-    return joined.select(*keep)
+    position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    numbered = fixed.join(offsets, "_pid").withColumn(name, position.cast("long"))
+    return numbered.select(*df.columns, name)

@@ -10,7 +10,7 @@ extra columns show parsed dates the same way but keep placeholders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift import rules
@@ -19,8 +19,6 @@ from mailsift.functions.text import let
 from mailsift.operators.ordering import with_global_position
 from mailsift.operators.view import FIXED_FIELD_COLUMNS, VIEW_SQL, package_view, with_thread_start
 
-# Above this many extra keys the report is refused rather than made unreadable.
-MAX_EXTRA_KEYS = 2000
 
 EMAIL_HEADERS = [
     ("received_at_et", "Received (ET)"),
@@ -104,9 +102,7 @@ def extra_keys(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
 def extra_key_names(pkg: DataFrame, stg: DataFrame, known=None) -> list[str]:
     """Extra keys in report order, brought to the driver (names only)."""
     firsts = _extra_key_firsts(pkg, stg, known)
-    names = [r["key"] for r in firsts.orderBy(*_extra_key_order()).limit(MAX_EXTRA_KEYS + 1).select("key").collect()]
-    if len(names) > MAX_EXTRA_KEYS:
-        raise ValueError(f"more than {MAX_EXTRA_KEYS} extra field keys; refusing to widen the report")
+    names = [r["key"] for r in firsts.orderBy(*_extra_key_order()).select("key").collect()]
     return names
 
 
@@ -181,31 +177,52 @@ def report_fixed(pkg: DataFrame, stg: DataFrame) -> DataFrame:
     return rows.orderBy(*report_order_columns()).select(*cells)
 
 
-def report_widen(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
+def report_widen(pkg: DataFrame, stg: DataFrame, known=None, typed_dates: bool = False) -> DataFrame:
     """The report as a DataFrame: fixed columns, then one column per extra key,
-    in report order. Missing values are ''."""
+    in report order. Missing values are ''. With ``typed_dates``, the dates
+    follow once more as timestamps."""
     names = extra_key_names(pkg, stg, known)
     extra_values = F.array(*[F.try_element_at(F.col("fields"), F.lit(k)) for k in names])
     rows = _with_rendered_dates(report_rows(pkg, stg)).withColumn(
         "_extras", F.transform(extra_values, _display_extra_cell)
     )
     extra = [F.get(F.col("_extras"), j) for j in range(len(names))]
-    headers = _unique_headers([h for _, h in FIXED_HEADERS] + names)
+    dates = rules.DATE_COLUMNS if typed_dates else ()
+    headers = _unique_headers([h for _, h in FIXED_HEADERS] + names + [f"{c} (date)" for c in dates])
+    extra += [clean_date(F.col(c))["ts"] for c in dates]
     cells = [c.alias(h) for c, h in zip(_fixed_cells() + extra, headers)]
     return rows.orderBy(*report_order_columns()).select(*cells)
 
 
+#: How reports are written as text, so that line breaks, quotes and outer spaces survive.
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def report_export(pkg: DataFrame, stg: DataFrame, path: str, fmt: str = "csv") -> str:
-    """Write the wide report to ``path`` in report order; returns ``path``."""
-    report = report_widen(pkg, stg)
-    writer = report.write.mode("overwrite")
+    """Write the wide report to ``path`` in report order; returns ``path``.
+
+    ``fmt`` is ``csv`` or ``parquet``, which has a further column of type
+    timestamp for every date column, NULL where the cell is no date.
+    """
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        report_widen(pkg, stg).write.mode("overwrite").options(**CSV_FORMAT, quoteAll=True).csv(path)
     else:
-        writer.parquet(path)
+        report_widen(pkg, stg, typed_dates=True).write.mode("overwrite").parquet(path)
     return path
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A report written as CSV, with '' for its empty cells."""
+    return spark.read.options(**CSV_FORMAT, multiLine=True).csv(path).fillna("")
+
+
 def extra_key_usage(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
     """How many view rows hold each extra key per New York receive month."""
     view = package_view(pkg, stg, with_fields=True)

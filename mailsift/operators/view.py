@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mailsift import rules
 from mailsift.functions.text import clean_subject, inline_items, local_wall_clock, normalize_ws
 from mailsift.functions.types import package_kind, type_full
-from mailsift.operators.ordering import join_group_values, with_global_position
+from mailsift.operators.ordering import with_global_position
 
 CANONICAL_COLUMNS = [column for column, _ in rules.FIELD_ALIASES]
 FIXED_FIELD_COLUMNS = [c for c in CANONICAL_COLUMNS if c != "fa_code"]
@@ -241,12 +241,11 @@ def alias_conflicts(pkg: DataFrame, stg: DataFrame) -> DataFrame:
 def with_thread_start(rows: DataFrame) -> DataFrame:
     """Add ``thread_start``: the earliest ``received_at_et`` of the row's thread.
 
-    The per-thread minimum is pre-aggregated (partial aggregation keeps a hot
-    thread cheap) and joined back with salting, so a reply-all thread holding
-    a large share of rows is not processed by a single task.
+    The per-thread minimum is aggregated before the shuffle and joined back; a
+    thread that holds a large share of the rows is split by adaptive execution.
     """
-    starts = rows.groupBy("thread_id").agg(F.min("received_at_et").alias("thread_start"))
-    return join_group_values(rows, starts, "thread_id", "message_id")
+    starts = rows.groupBy(F.col("thread_id").alias("_thread")).agg(F.min("received_at_et").alias("thread_start"))
+    return rows.join(starts, F.col("thread_id").eqNullSafe(F.col("_thread"))).drop("_thread")
 
 
 def thread_start(pkg: DataFrame, stg: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ a rerun on unchanged input adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift import rules
+from mailsift import rules, schemas
 from mailsift.operators.extract import with_package_parse
 from mailsift.operators.messages import (
     accepted,
@@ -28,10 +29,12 @@ from mailsift.operators.messages import (
     result_cap,
 )
 from mailsift.operators.metrics import outcome_counts, run_summary
-from mailsift.sources.files import shared_work_dir
 from mailsift.sources.tables import LayerStore
 
 
+log = logging.getLogger(__name__)
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -45,26 +48,38 @@ class IngestResult:
 
 @dataclass
 class ParseResult:
+    """Rows that a parse run stored, with their receive time, and how many of them succeeded."""
+
     parsed: DataFrame
     outcomes: DataFrame
     parsed_at: dt.datetime
+    succeeded: int
+    failed: int
 
 
-def _published_or_dropped(store: LayerStore, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
-    """Append ``rows`` to a layer and return exactly the written rows."""
-    location = store.append(name, rows, tag=tag)
-    return store.read_location(name, location)
+def _reported(stored: DataFrame, staged: DataFrame, parsed_at: dt.datetime) -> ParseResult:
+    """Result of a parse run, with its counts logged."""
+    counts = stored.agg(F.count_if(F.col("parse_error").isNull()).alias("ok"), F.count_if(F.col("parse_error").isNotNull()).alias("bad")).first()
+    log.info("parsed %d messages, %d of them without a package", counts["ok"] + counts["bad"], counts["bad"])
+    parsed = stored.join(staged.select("message_id", "received_at"), "message_id")
+    return ParseResult(parsed, outcome_counts(stored), parsed_at, counts["ok"], counts["bad"])
 
 
 def quarantine(store: LayerStore, scanned: DataFrame, when: dt.datetime, tag: str | None = None) -> None:
-    """Keep rejected envelope rows, with their reason, apart from the layers."""
+    """Keep rejected envelope rows whole, with their reason, apart from the layers.
+
+    A reject that is in quarantine already is not stored again.
+    """
     rejects = scanned.filter(F.col("reject_reason").isNotNull()).select(
         F.col("id").alias("message_id"),
         "reject_reason",
         "internalDate",
+        F.to_json(F.struct(*schemas.ENVELOPE.fieldNames())).alias("envelope"),
         F.lit(when).cast("timestamp").alias("quarantined_at"),
     )
-    store.append("quarantine", rejects, tag=tag)
+    key = ["message_id", "envelope"]
+    new = rejects.dropDuplicates(key).join(store.read("quarantine").select(*key), key, "left_anti")
+    store.append("quarantine", new, tag=tag)
 
 
 def rows_for_keys(layer: DataFrame, keys: DataFrame) -> DataFrame:
@@ -94,20 +109,21 @@ def repair_staging(store: LayerStore, tag: str | None = None) -> DataFrame:
     stg_ids = store.read("stg_emails").select("message_id")
     gap_keys = raw.select("message_id", "received_at").join(stg_ids, "message_id", "left_anti")
     gaps = rows_for_keys(raw, gap_keys)
-    return _published_or_dropped(store, "stg_emails", normalize_raw(gaps), tag=tag)
+    return store.append("stg_emails", normalize_raw(gaps), tag=tag)
 
 
 def load_new(store: LayerStore, candidates: DataFrame, loaded_at: dt.datetime, tag: str | None = None) -> DataFrame:
     """Append accepted envelope rows whose id the raw layer lacks (one row
     per id), then repair staging. Returns the raw rows written."""
     known = store.read("raw_emails").select(F.col("message_id").alias("id"))
-    fresh = accepted(candidates).join(known, "id", "left_anti").dropDuplicates(["id"])
+    fresh = accepted(candidates).join(known, "id", "left_anti")
     rows = (
         raw_flatten(fresh)
+        .dropDuplicates(["message_id"])
         .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
         .sortWithinPartitions("received_at", "message_id")
     )
-    written = _published_or_dropped(store, "raw_emails", rows, tag=None if tag is None else f"{tag}-raw")
+    written = store.append("raw_emails", rows, tag=None if tag is None else f"{tag}-raw")
     repair_staging(store, tag=None if tag is None else f"{tag}-stg")
     return written
 
@@ -149,7 +165,6 @@ def _extract(staged: DataFrame, parsed_at: dt.datetime) -> DataFrame:
     parsed = with_package_parse(staged)
     return parsed.select(
         "message_id",
-        "received_at",
         F.col("pkg.package_type").alias("package_type"),
         F.col("pkg.fields").alias("fields"),
         F.col("pkg.dropbox_url").alias("dropbox_url"),
@@ -159,13 +174,6 @@ def _extract(staged: DataFrame, parsed_at: dt.datetime) -> DataFrame:
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage through the shared checkpoint folder, so the extraction
-    runs once even though its rows are both stored and reported."""
-    shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def parse_pending(store: LayerStore, parsed_at: dt.datetime | None = None, tag: str | None = None) -> ParseResult:
     """Extract staged emails that have no parse row and append the results.
 
@@ -175,10 +183,8 @@ def parse_pending(store: LayerStore, parsed_at: dt.datetime | None = None, tag:
     stg = store.read("stg_emails")
     parsed_ids = store.read("stg_package_emails").select("message_id")
     pending_keys = stg.select("message_id", "received_at").join(parsed_ids, "message_id", "left_anti")
-    pending = rows_for_keys(stg, pending_keys).select("message_id", "received_at", "html_body")
-    results = _materialize(_extract(pending, parsed_at))
-    store.append("stg_package_emails", results, tag=tag)
-    return ParseResult(parsed=results, outcomes=outcome_counts(results), parsed_at=parsed_at)
+    pending = rows_for_keys(stg, pending_keys).select("message_id", "html_body")
+    return _reported(store.append("stg_package_emails", _extract(pending, parsed_at), tag=tag), stg, parsed_at)
 
 
 def reparse_all(store: LayerStore, parsed_at: dt.datetime | None = None) -> ParseResult:
@@ -189,10 +195,10 @@ def reparse_all(store: LayerStore, parsed_at: dt.datetime | None = None) -> Pars
     """
     parsed_at = parsed_at or utc_now()
     stg = store.read("stg_emails").select("message_id", "received_at", "html_body")
-    results = _materialize(_extract(stg, parsed_at))
     orphans = store.read("stg_package_emails").join(stg.select("message_id"), "message_id", "left_anti")
-    store.replace("stg_package_emails", results.drop("received_at").unionByName(orphans))
-    return ParseResult(parsed=results, outcomes=outcome_counts(results), parsed_at=parsed_at)
+    location = store.replace("stg_package_emails", _extract(stg, parsed_at).unionByName(orphans))
+    stored = store.read_location("stg_package_emails", location).join(stg.select("message_id"), "message_id", "left_semi")
+    return _reported(stored, stg, parsed_at)
 
 
 def upsert_since(store: LayerStore, since: dt.datetime, parsed_at: dt.datetime) -> DataFrame:
@@ -201,7 +207,7 @@ def upsert_since(store: LayerStore, since: dt.datetime, parsed_at: dt.datetime)
     parse files holding those ids are rewritten (see ``LayerStore.merge``);
     the whole merged table is returned."""
     stg = store.read("stg_emails").filter(F.col("received_at") >= F.lit(since))
-    fresh = _extract(stg.select("message_id", "received_at", "html_body"), parsed_at).drop("received_at")
+    fresh = _extract(stg.select("message_id", "html_body"), parsed_at)
     store.merge("stg_package_emails", fresh, stg.select("message_id"))
     return store.read("stg_package_emails")
 
@@ -221,9 +227,15 @@ def nightly_run(
     reparse: bool = False,
     parse_only: bool = False,
     days_back: int = rules.DEFAULT_DAYS_BACK,
+    **search,
 ) -> RunResult:
     """The scheduled job: ingest, parse, then a one-row run summary.
 
+    ``search`` takes the conditions of :func:`ingest` (``keyword``,
+    ``from_addr``, ``label``, ``max_results``) to load only matching messages.
+
+    The summary is kept in the layer ``run_summaries``.
+
     Modes: ``reprocess`` loads the whole look-back window (stored ids still
     skipped) and re-parses everything; ``reparse`` re-parses everything;
     ``parse_only`` skips the ingest. Any error propagates, leaving each layer
@@ -232,7 +244,7 @@ def nightly_run(
     started = utc_now()
     ingested = None
     if not parse_only:
-        ingested = ingest(store, envelopes, as_of or started, days_back=days_back, reprocess=reprocess)
+        ingested = ingest(store, envelopes, as_of or started, days_back=days_back, reprocess=reprocess, **search)
     if reparse or reprocess:
         parsed = reparse_all(store)
     else:
@@ -241,4 +253,4 @@ def nightly_run(
     summary = run_summary(
         store.read("raw_emails"), store.read("stg_emails"), store.read("stg_package_emails"), started, ended
     )
-    return RunResult(summary=summary, ingest=ingested, parse=parsed)
+    return RunResult(summary=store.append("run_summaries", summary), ingest=ingested, parse=parsed)

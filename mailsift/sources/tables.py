@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,19 @@ QUARANTINE = T.StructType(
         T.StructField("message_id", T.StringType()),
         T.StructField("reject_reason", T.StringType()),
         T.StructField("internalDate", T.StringType()),
+        T.StructField("envelope", T.StringType()),  # the whole row as JSON, to load it again
         T.StructField("quarantined_at", T.TimestampType()),
     ]
 )
 
-STORE_SCHEMAS = dict(schemas.LAYERS, quarantine=QUARANTINE)
+_TIME, _COUNT, _TEXT = T.TimestampNTZType(), T.LongType(), T.StringType()
+RUN_SUMMARIES = T.StructType(
+    [T.StructField(name, _TIME) for name in ("started_et", "ended_et")]
+    + [T.StructField(name, _TEXT) for name in ("duration_text", "touched_text")]
+    + [T.StructField(name, _COUNT) for name in ("duration_s", "loaded", "parsed", "touched", "view_rows", "parse_rows", "staging_rows")]
+)
+
+STORE_SCHEMAS = dict(schemas.LAYERS, quarantine=QUARANTINE, run_summaries=RUN_SUMMARIES)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -105,19 +114,31 @@ class LayerStore:
         df.select(*columns).write.mode("overwrite").parquet(location)
         return location
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
-        """Write ``df`` as new files of layer ``name`` and publish them.
+    def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Write ``df`` as new files of layer ``name``, publish them and return their rows.
 
         With a ``tag`` (such as a stream batch id) the write is idempotent: a
-        tag already published is not written again.
+        tag already published is not written again, and its stored rows are
+        returned. Nothing is published when there are no rows.
         """
         if tag is not None:
             existing = [loc for loc in self.locations(name) if loc.endswith("/" + tag)]
             if existing:
-                return existing[0]
+                return self.read_location(name, existing[0])
         location = self._write(name, df, tag)
-        self._publish(name, self.locations(name) + [location])
-        return location
+        written = self.read_location(name, location)
+        if not written.isEmpty():
+            self._publish(name, self.locations(name) + [location])
+        return written
+
+    def compact(self, name: str) -> None:
+        """Write the whole layer anew to one location, in place of all its appends.
+
+        Tags of earlier appends are forgotten, so no stream that may still
+        repeat a batch should be running.
+        """
+        if len(self.locations(name)) > 1:
+            self.replace(name, self.read(name))
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a new location, then swap it in as the whole layer."""
@@ -143,7 +164,7 @@ class LayerStore:
             return
         key_col = keys.select(key)
         touched = {
-            r["f"]
+            unquote(r["f"])  # reported with escapes, listed without
             for r in self.read(name)
             .select(key, F.col("_metadata.file_path").alias("f"))
             .join(key_col, key, "left_semi")
@@ -175,8 +196,3 @@ class LayerStore:
 
     def read_location(self, name: str, location: str) -> DataFrame:
         return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(location)
-
-
-def now_utc(spark: SparkSession):
-    """Current instant as a one-value column (evaluated once per query)."""
-    return F.current_timestamp()

@@ -3,8 +3,8 @@
 Envelope files landing in a folder are read as a stream with the declared
 schema. Each micro-batch quarantines rejects, appends new ids to the raw and
 staging layers, parses newly staged emails and records how many view rows it
-added per package type. Every write of a batch is tagged with the batch id,
-and a tag already published is never written again, so a batch replayed after
+added per package type. Every write of a batch is tagged with the stream and
+the batch id, and a tag already published is never written again, so a batch replayed after
 a crash (Spark re-runs the last uncommitted batch from its checkpoint) changes
 nothing twice.
 """
@@ -12,6 +12,7 @@ nothing twice.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from mailsift import schemas
 from mailsift.operators.messages import accepted, message_scan
 from mailsift.operators.view import counts_by_type
 from mailsift.plans.runs import load_new, parse_pending, quarantine
+from mailsift.sources import files
 from mailsift.sources.tables import STORE_SCHEMAS, LayerStore
 
 TYPE_COUNTS = T.StructType(
@@ -52,8 +54,13 @@ def envelope_stream(
     return reader.json(folder) if fmt == "json" else reader.parquet(folder)
 
 
-def _process_batch(store: LayerStore, batch: DataFrame, batch_id: int) -> None:
-    tag = f"batch-{batch_id:012d}"
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """Identity of the stream that keeps its progress in ``checkpoint``; a fresh checkpoint has a new one."""
+    return json.loads(files.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
+def _process_batch(store: LayerStore, batch: DataFrame, batch_id: int, checkpoint: str) -> None:
+    tag = f"batch-{_stream_id(store.spark, checkpoint)}-{batch_id:012d}"
     now = dt.datetime.now(dt.timezone.utc)
     scanned = message_scan(batch)
     quarantine(store, scanned, now, tag=f"{tag}-rejects")
@@ -81,7 +88,7 @@ def start_ingest_stream(
     ``available_now`` processes everything present and stops (a scheduled
     catch-up run); otherwise the stream polls every ``interval``.
     """
-    writer = envelopes.writeStream.foreachBatch(lambda df, bid: _process_batch(store, df, bid)).option(
+    writer = envelopes.writeStream.foreachBatch(lambda df, bid: _process_batch(store, df, bid, checkpoint)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -252,48 +252,24 @@ def test_exported_report_reads_back_as_the_report(spark, tables_root, name):
     assert sorted(tuple(r) for r in exported.collect()) == sorted(tuple(r) for r in wide.collect())
 
 
-# The date rules in plain Python: strip, blank placeholders and bare times,
-# squeeze spaces out of the date part, then try the six month-first formats.
-_DATE_FORMATS = ("%m-%d-%Y %I:%M %p", "%m/%d/%Y %I:%M %p", "%m/%d/%y %I:%M %p", "%m-%d-%Y", "%m/%d/%Y", "%m/%d/%y")
-
-
-def _python_date(value):
-    s = value.strip()
-    if s in rules.DATE_PLACEHOLDERS or re.match(r"^\d{1,2}:\d{2}(:\d{2})?\s*(AM|PM)?$", s, re.IGNORECASE):
-        return None, ""
-    m = re.match(r"^(.*?)(\d{1,2}:\d{2}(?::\d{2})?\s*(?:AM|PM))$", s, re.IGNORECASE)
-    s = f"{m.group(1).replace(' ', '')} {m.group(2).strip()}" if m else s.replace(" ", "")
-    for fmt in _DATE_FORMATS:
-        try:
-            return dt.datetime.strptime(s, fmt), None
-        except ValueError:
-            continue
-    return None, value
-
-
-def _date_variants(value):
-    """The stored value plus spaced, lower-cased and short-year forms of it,
-    some with non-breaking or thin spaces."""
-    yield value
-    yield f"  {value} "
-    yield value.replace("/", " / ", 1)
-    yield value.replace("M", "m")
-    yield value.replace(" ", "   ")
-    yield value.replace("/20", "/", 1)
-    yield value + ":07"
-    yield value[:-1]
-    yield value.replace(" ", "\u00a0")
-    yield value.replace(" P", "\u2009P").replace(" A", "\u2009A")
-
-
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_date_clean_brute_force(spark, tables_root, name):
-    got = jobs.date_clean(spark, os.path.join(tables_root, name)).collect()
-    assert got
-    for r in got:
-        assert (r.ts, r.text) == _python_date(r.value), (r.message_id, r.column_name, r.value)
-    variants = sorted({v for r in got for v in _date_variants(r.value)})
-    df = spark.createDataFrame([(v,) for v in variants], "v string")
-    out = df.select("v", clean_date(F.col("v")).alias("d")).collect()
-    for r in out:
-        assert (r.d.ts, r.d.text) == _python_date(r.v), r.v
+def _written(t: dt.datetime) -> list[str]:
+    """Accepted ways to write a date, and a date with a time."""
+    year, hour, half = str(t.year), t.hour % 12 or 12, "PM" if t.hour >= 12 else "AM"
+    days = [f"{t.month}/{t.day}/{year}", f"{t.month:02}-{t.day:02}-{year}", f" {t.month} / {t.day}/{year[:2]} {year[2:]}", f"{t.month}/{t.day:02}/{year[2:]}"]
+    if (t.hour, t.minute) == (0, 0):
+        return days
+    return [f"{day}{gap}{hour}:{t.minute:02} {h}" for day in days for gap in (" ", "   ") for h in (half, half.lower())]
+
+
+def test_known_dates_are_read_in_every_form(spark):
+    known = [dt.datetime(2024, 2, 29), dt.datetime(2026, 12, 31, 23, 59), dt.datetime(2001, 1, 2, 0, 5), dt.datetime(2068, 10, 11, 12, 30), dt.datetime(1969, 7, 20)]
+    rows = [(text, t) for t in known for text in _written(t)]
+    got = spark.createDataFrame(rows, "v string, t timestamp_ntz").select("v", "t", clean_date(F.col("v")).alias("d")).collect()
+    assert [(r.v, r.d.ts, r.d.text) for r in got] == [(r.v, r.t, None) for r in got]
+
+
+def test_other_values_are_blanked_or_kept(spark):
+    blank = ["N/A", " -- ", "", "3:05", "12:30:10 pm", "9:15AM"]
+    kept = ["2/30/2024", "2024-01-02", "13/1/2024", "1-2-24", "1/2/2024 13:05 PM", "1/2/2024 3:05:07 PM", "next week", "1/2-2024", "1/2/202"]
+    got = spark.createDataFrame([(v,) for v in blank + kept], "v string").select("v", clean_date(F.col("v")).alias("d")).collect()
+    assert [(r.v, r.d.ts, r.d.text) for r in got] == [(v, None, "") for v in blank] + [(v, None, v) for v in kept]

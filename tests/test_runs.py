@@ -201,7 +201,8 @@ def test_merge_keeps_untouched_files_of_a_touched_location(spark):
     stored = spark.createDataFrame(
         [(f"id{i}", "CLOSE OUT", {"Site ID": str(i)}, None, None, None, t) for i in range(6)], schemas.STG_PACKAGE_EMAILS
     )
-    location = store.append("stg_package_emails", stored.repartitionByRange(2, "message_id"))
+    store.append("stg_package_emails", stored.repartitionByRange(2, "message_id"))
+    location = store.locations("stg_package_emails")[0]
     fresh = spark.createDataFrame(
         [("id1", None, None, None, None, "no package header found", t), ("new", "X", None, None, None, None, t)],
         schemas.STG_PACKAGE_EMAILS,
