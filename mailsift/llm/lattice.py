@@ -31,7 +31,7 @@ KINDS = 8  # kinds of text with frequencies of their own; all others share one m
 REMEMBERED_WORDS = 100_000
 FLUSH_WORDS = 300_000
 LEARNED_LENGTH = 64
-ROUNDS = 2
+ROUNDS = 1
 STOP = ""
 
 _TINY, _SHIFT = 1e-100, 100
@@ -41,7 +41,7 @@ _TINY, _SHIFT = 1e-100, 100
 class Spelling:
     """Probabilities of the pieces that a word begins with and of those that go on or stop it."""
 
-    pieces: dict[str, float]
+    pieces: dict[str, float]  # also holds what pieces begin with, at 0, so a search knows when to end
     longest: int
 
     @classmethod
@@ -50,7 +50,8 @@ class Spelling:
         begins = sum(w for piece, w in weights.items() if piece.startswith(MARK))
         goes_on = sum(weights.values()) - begins
         scaled = {piece: w / (begins if piece.startswith(MARK) else goes_on) for piece, w in weights.items()}
-        return cls(scaled, max(map(len, scaled)))
+        begun = {piece[:k]: 0.0 for piece in scaled if not piece.startswith("<0x") for k in range(1, len(piece))}
+        return cls(begun | scaled, max(map(len, scaled)))
 
     @classmethod
     def from_vocabulary(cls, vocabulary: Vocabulary) -> Spelling:
@@ -65,16 +66,9 @@ class Spelling:
         weights |= {_byte(b): 1 / (len(plain) + 10) for b in range(256)}
         return cls.of(weights | {MARK: 0.01, STOP: sum(weights.values()) / 4})
 
-    def arcs(self, word: str, start: int) -> Iterator[tuple[int, float, str]]:
-        """End, probability and piece of every arc of the lattice from ``start``."""
-        known = self.pieces
-        for end in range(start + 1, min(start + self.longest, len(word)) + 1):
-            piece = word[start:end]
-            if piece in known:
-                yield end, known[piece], piece
-        if start and word[start] not in known:
-            probability = math.prod(known[_byte(b)] for b in word[start].encode("utf-8", "surrogatepass"))
-            yield start + 1, probability, word[start]
+    def unwritten(self, char: str) -> float:
+        """Probability of a character written as its bytes."""
+        return math.prod(self.pieces[_byte(b)] for b in char.encode("utf-8", "surrogatepass"))
 
     def forward(self, word: str) -> tuple[list[float], float]:
         """Sums over all spellings up to each position, and the power of ten they lack.
@@ -82,16 +76,21 @@ class Spelling:
         Values are moved up whenever they get small, so words of any length
         keep their precision as in a sum of logarithms.
         """
-        sums, moved = [1.0] + [0.0] * len(word), 0
-        for start in range(len(word)):
+        known, size, moved = self.pieces.get, len(word), 0
+        sums = [1.0] + [0.0] * size
+        for start in range(size):
             here = sums[start]
             if here < _TINY:
                 moved += _SHIFT
-                for k in range(start, min(start + self.longest, len(word)) + 1):
+                for k in range(start, min(start + self.longest, size) + 1):
                     sums[k] *= 10.0**_SHIFT
                 here = sums[start]
-            for end, probability, _ in self.arcs(word, start):
+            for end in range(start + 1, size + 1):
+                if (probability := known(word[start:end])) is None:
+                    break
                 sums[end] += here * probability
+            if start and not known(word[start]):
+                sums[start + 1] += here * self.unwritten(word[start])
         return sums, -moved
 
     def log10(self, word: str) -> float:
@@ -102,16 +101,21 @@ class Spelling:
     def expected(self, word: str) -> Iterator[tuple[str, float]]:
         """Pieces of ``word`` with how often they are expected, given all its spellings."""
         word = MARK + word
+        known, size = self.pieces.get, len(word)
         sums, _ = self.forward(word)
-        rest = [0.0] * len(word) + [1.0]
-        for start in range(len(word) - 1, -1, -1):
-            for end, probability, piece in self.arcs(word, start):
-                rest[start] += probability * rest[end]
-                if share := sums[start] * probability * rest[end] / sums[-1]:
-                    if piece in self.pieces:
-                        yield piece, share
-                    else:
-                        yield from ((_byte(b), share) for b in piece.encode("utf-8", "surrogatepass"))
+        rest = [0.0] * size + [1.0]
+        for start in range(size - 1, -1, -1):
+            share = sums[start] / sums[-1]
+            for end in range(start + 1, size + 1):
+                if (probability := known(word[start:end])) is None:
+                    break
+                if path := probability * rest[end]:
+                    rest[start] += path
+                    if share:
+                        yield word[start:end], share * path
+            if start and not known(word[start]):
+                rest[start] += (path := self.unwritten(word[start]) * rest[start + 1])
+                yield from ((_byte(b), share * path) for b in word[start].encode("utf-8", "surrogatepass"))
         yield STOP, 1.0
 
 
@@ -186,7 +190,7 @@ def learn_spelling(counts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUN
         if not used:
             break
         seen = {r["piece"]: r["n"] for r in used}
-        model = Spelling.of({piece: seen.get(piece, 0.0) + 0.1 * weight for piece, weight in first.pieces.items()})
+        model = Spelling.of({piece: seen.get(piece, 0.0) + 0.1 * weight for piece, weight in first.pieces.items() if weight})
     return model
 
 
