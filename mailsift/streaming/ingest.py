@@ -59,8 +59,8 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(files.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
 
 
-def _process_batch(store: LayerStore, batch: DataFrame, batch_id: int, checkpoint: str) -> None:
-    tag = f"batch-{_stream_id(store.spark, checkpoint)}-{batch_id:012d}"
+def _process_batch(store: LayerStore, batch: DataFrame, batch_id: int, stream: str) -> None:
+    tag = f"batch-{stream}-{batch_id:012d}"
     now = dt.datetime.now(dt.timezone.utc)
     scanned = message_scan(batch)
     quarantine(store, scanned, now, tag=f"{tag}-rejects")
@@ -88,7 +88,7 @@ def start_ingest_stream(
     ``available_now`` processes everything present and stops (a scheduled
     catch-up run); otherwise the stream polls every ``interval``.
     """
-    writer = envelopes.writeStream.foreachBatch(lambda df, bid: _process_batch(store, df, bid, checkpoint)).option(
+    writer = envelopes.writeStream.foreachBatch(lambda df, bid: _process_batch(store, df, bid, _stream_id(store.spark, checkpoint))).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

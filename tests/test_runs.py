@@ -6,6 +6,7 @@ import base64
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailsift import schemas
@@ -164,12 +165,38 @@ def test_replayed_batch_writes_nothing_twice(spark):
     t = dt.datetime(2026, 3, 10, tzinfo=UTC)
     env = spark.createDataFrame([envelope("a", t), envelope("b", t)], schemas.ENVELOPE)
     store = new_store(spark)
-    streaming._process_batch(store, env, 0)
-    streaming._process_batch(store, env, 0)
+    streaming._process_batch(store, env, 0, "s")
+    streaming._process_batch(store, env, 0, "s")
     assert store.read("raw_emails").count() == 2
     assert store.read("stg_package_emails").count() == 2
 
 
+@pytest.mark.parametrize("layer", ["raw_emails", "stg_emails", "stg_package_emails", "type_counts"])
+def test_a_batch_that_failed_before_a_write_is_completed(spark, monkeypatch, layer):
+    env = spark.createDataFrame([envelope("a", dt.datetime(2026, 3, 10, tzinfo=UTC))], schemas.ENVELOPE)
+    store = new_store(spark)
+    append = store.append
+
+    def failing(name, *args, **options):
+        if name == layer:
+            raise OSError("lost")
+        return append(name, *args, **options)
+
+    monkeypatch.setattr(store, "append", failing)
+    with pytest.raises(OSError):
+        streaming._process_batch(store, env, 0, "s")
+    monkeypatch.setattr(store, "append", append)
+    streaming._process_batch(store, env, 0, "s")
+    assert [r.cnt for r in streaming.current_type_counts(store).collect()] == [1]
+
+
+def test_batches_of_a_new_stream_are_not_taken_for_old_ones(spark):
+    t, store = dt.datetime(2026, 3, 10, tzinfo=UTC), new_store(spark)
+    for stream in ("first", "second"):
+        streaming._process_batch(store, spark.createDataFrame([envelope(stream, t)], schemas.ENVELOPE), 0, stream)
+    assert ids(store.read("raw_emails")) == ["first", "second"]
+
+
 def test_upsert_rewrites_only_files_holding_fresh_ids(spark):
     store = new_store(spark)
     days = [dt.datetime(2026, 3, d, 9, tzinfo=UTC) for d in (10, 11, 12)]
