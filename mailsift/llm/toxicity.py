@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from mailsift.llm.memo import Memo
 from mailsift.llm.text import rows_with, stored
 
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 10_000
 LANDMARKS = 400
 ROUNDS = 2
 WITNESSES = 4
@@ -39,19 +39,26 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 
 
-def runs(word: str) -> dict[str, float]:
-    """Letter runs of a word with their weights, scaled to length one; its ends count as letters."""
+def _each_run(word: str) -> tuple[list[str], list[str]]:
+    """Plain letter runs of a word, and those that skip a letter; its ends count as letters."""
     s = f"^{word}$"
+    plain = [s[i : i + RUN] for i in range(len(s) - RUN + 1)]
+    gapped = [s[i : i + k] + s[i + k + 1 : i + RUN + 1] for i in range(len(s) - RUN) for k in range(1, RUN)]
+    return plain, gapped
+
+
+def _length(plain: list[str], gapped: list[str]) -> float:
+    return math.sqrt(len(plain) + SKIPPED * SKIPPED * len(gapped)) or 1.0
+
+
+def runs(word: str) -> dict[str, float]:
+    """Letter runs of a word with their weights, scaled so that words of any length compare."""
+    plain, gapped = _each_run(word)
     found: dict[str, float] = {}
-    for i in range(len(s) - RUN + 1):
-        plain = s[i : i + RUN]
-        found[plain] = found.get(plain, 0.0) + 1.0
-        if i + RUN < len(s):
-            for k in range(1, RUN):
-                gapped = s[i : i + k] + s[i + k + 1 : i + RUN + 1]
-                found[gapped] = found.get(gapped, 0.0) + SKIPPED
-    norm = math.sqrt(sum(w * w for w in found.values()))
-    return {run: w / norm for run, w in found.items()}
+    for some, weight in ((plain, 1.0), (gapped, SKIPPED)):
+        for run in some:
+            found[run] = found.get(run, 0.0) + weight / _length(plain, gapped)
+    return found
 
 
 def letters(token: str) -> str:
@@ -72,8 +79,9 @@ class Model:
     shift: float = 0.0
 
     def margin(self, word: str) -> float:
-        own = self.weights
-        return sum(w * own[run] for run, w in runs(word).items() if run in own) + self.bias
+        plain, gapped = _each_run(word)
+        total = sum([self.weights.get(run, 0.0) for run in plain]) + SKIPPED * sum([self.weights.get(run, 0.0) for run in gapped])
+        return total / _length(plain, gapped) + self.bias
 
 
 def _strongest(score: Callable[[str], float], n: int = 1) -> Callable[[Column], Column]:
@@ -84,7 +92,8 @@ def _strongest(score: Callable[[str], float], n: int = 1) -> Callable[[Column],
         for column in columns:
             words, scores = [], []
             for text in column.to_pylist():
-                best = nlargest(n, set(tokens(text or "")) or {""}, key=lambda token: (memo[token], token))
+                found = tokens(text or "") or [""]
+                best = [max(found, key=memo.__getitem__)] if n == 1 else nlargest(n, dict.fromkeys(found), key=memo.__getitem__)
                 words.append([letters(token) for token in best])
                 scores.append([memo[token] for token in best])
             yield pa.StructArray.from_arrays([pa.array(words, pa.list_(pa.string())), pa.array(scores, pa.list_(pa.float64()))], ["words", "scores"])
