@@ -31,7 +31,7 @@ KINDS = 8  # kinds of text with frequencies of their own; all others share one m
 REMEMBERED_WORDS = 100_000
 FLUSH_WORDS = 300_000
 LEARNED_LENGTH = 64
-ROUNDS = 1
+ROUNDS = 2
 STOP = ""
 
 _TINY, _SHIFT = 1e-100, 100

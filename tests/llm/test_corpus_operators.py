@@ -129,6 +129,13 @@ def test_spellings_add_up_over_all_segmentations():
     assert math.isclose(model.log10("ab" * 3000) - model.log10("ab" * 2999), model.log10("ab" * 50) - model.log10("ab" * 49), abs_tol=1e-6)
 
 
+def test_spelling_is_learned_in_two_rounds(spark):
+    words = sorted({w for t in made_texts(60, seed=10) for w in t.split()})
+    counts = spark.createDataFrame([(w.encode(), [1]) for w in words], "word binary, n array<long>")
+    once, usual = (lattice.learn_spelling(counts, load_vocabulary(), **rounds) for rounds in ({"rounds": 1}, {}))
+    assert sum(map(usual.log10, words)) > sum(map(once.log10, words)) + 1
+
+
 def test_likelihoods_beat_half_counts_on_a_mixture_of_languages(spark, monkeypatch):
     monkeypatch.setattr(lattice, "REMEMBERED_WORDS", 50)
     texts = [t for pair in zip(made_texts(300, seed=5), made_texts(300, seed=6)) for t in pair] + ODD_TEXTS
