@@ -30,7 +30,6 @@ from mailsift.llm.vocabulary import MARK, Vocabulary
 KINDS = 8  # kinds of text with frequencies of their own; all others share one more
 REMEMBERED_WORDS = 100_000
 FLUSH_WORDS = 300_000
-LEARNED_LENGTH = 64
 ROUNDS = 2
 STOP = ""
 
@@ -70,18 +69,18 @@ class Spelling:
         """Probability of a character written as its bytes."""
         return math.prod(self.pieces[_byte(b)] for b in char.encode("utf-8", "surrogatepass"))
 
-    def forward(self, word: str) -> tuple[list[float], float]:
-        """Sums over all spellings up to each position, and the power of ten they lack.
+    def forward(self, word: str) -> tuple[list[float], list[int]]:
+        """Sums over all spellings up to each position, and the positions from which on they are moved up.
 
-        Values are moved up whenever they get small, so words of any length
-        keep their precision as in a sum of logarithms.
+        Values are moved up by ``_SHIFT`` powers of ten whenever they get small,
+        so words of any length keep their precision as in a sum of logarithms.
         """
-        known, size, moved = self.pieces.get, len(word), 0
+        known, size, moved = self.pieces.get, len(word), []
         sums = [1.0] + [0.0] * size
         for start in range(size):
             here = sums[start]
             if here < _TINY:
-                moved += _SHIFT
+                moved.append(start)
                 for k in range(start, min(start + self.longest, size) + 1):
                     sums[k] *= 10.0**_SHIFT
                 here = sums[start]
@@ -91,21 +90,25 @@ class Spelling:
                 sums[end] += here * probability
             if start and not known(word[start]):
                 sums[start + 1] += here * self.unwritten(word[start])
-        return sums, -moved
+        return sums, moved
 
     def log10(self, word: str) -> float:
         """Log-probability of ``word`` over all its spellings."""
         sums, moved = self.forward(MARK + word)
-        return math.log10(sums[-1]) + moved + math.log10(self.pieces[STOP])
+        return math.log10(sums[-1]) - _SHIFT * len(moved) + math.log10(self.pieces[STOP])
 
     def expected(self, word: str) -> Iterator[tuple[str, float]]:
         """Pieces of ``word`` with how often they are expected, given all its spellings."""
         word = MARK + word
         known, size = self.pieces.get, len(word)
-        sums, _ = self.forward(word)
-        rest = [0.0] * size + [1.0]
+        sums, moved = self.forward(word)
+        rest = [0.0] * size + [1.0 / sums[-1]]
         for start in range(size - 1, -1, -1):
-            share = sums[start] / sums[-1]
+            if moved and moved[-1] > start:
+                moved.pop()
+                for k in range(start + 1, min(start + self.longest, size) + 1):
+                    rest[k] *= 10.0**_SHIFT
+            share = sums[start]
             for end in range(start + 1, size + 1):
                 if (probability := known(word[start:end])) is None:
                     break
@@ -168,8 +171,8 @@ def learn_spelling(counts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUN
 
     These stand for the words still to come. The vocabulary's own order gives
     the first weights; each round replaces them by the expected use of each
-    piece. Runs of over ``LEARNED_LENGTH`` bytes are seldom words and teach
-    nothing. What reaches the driver is one number per piece.
+    piece. Words of any length teach, as a whole clause is one word where a
+    script has no spaces. What reaches the driver is one number per piece.
     """
     spark = counts.sparkSession
     first = Spelling.from_vocabulary(vocabulary)
@@ -185,7 +188,7 @@ def learn_spelling(counts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUN
                         total[piece] += share
             yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(total.values(), pa.float64())], ["piece", "n"])
 
-        once = counts.filter((_sum("n") == 1) & (F.length("word") <= LEARNED_LENGTH)).select("word")
+        once = counts.filter(_sum("n") == 1).select("word")
         used = once.mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
         if not used:
             break

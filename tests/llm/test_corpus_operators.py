@@ -136,6 +136,18 @@ def test_spelling_is_learned_in_two_rounds(spark):
     assert sum(map(usual.log10, words)) > sum(map(once.log10, words)) + 1
 
 
+def test_words_of_any_length_teach_the_spelling(spark):
+    model = lattice.Spelling.from_vocabulary(load_vocabulary())
+    for word in ("ab", "日本語" * 10, "abcde" * 2000, "͸" * 300):
+        used = collections.Counter()
+        for piece, share in model.expected(word):
+            used[piece] += share
+        size = sum(n * (1 / len("͸".encode()) if piece.startswith("<0x") else len(piece)) for piece, n in used.items())
+        assert math.isclose(size, len(word) + 1, rel_tol=1e-6)
+    counts = spark.createDataFrame([(("語" * 40).encode(), [1])], "word binary, n array<long>")
+    assert lattice.learn_spelling(counts, load_vocabulary()).log10("語" * 9) > model.log10("語" * 9) + 1
+
+
 def test_likelihoods_beat_half_counts_on_a_mixture_of_languages(spark, monkeypatch):
     monkeypatch.setattr(lattice, "REMEMBERED_WORDS", 50)
     texts = [t for pair in zip(made_texts(300, seed=5), made_texts(300, seed=6)) for t in pair] + ODD_TEXTS
