@@ -21,8 +21,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in none of the languages that the labelled documents teach."""
-    detect = language.detector(language.learn(docs))
+    """Drops documents in none of the languages that the labelled documents teach.
+
+    Without labelled documents there is nothing to go by, and all stay.
+    """
+    labelled = stored(language.sample(docs), "labelled")
+    texts = language.learn(labelled)
+    if not texts:
+        return docs
+    detect = language.detector(texts, language.limits(labelled))
     return docs.filter(detect("text")["lang_pred"] != language.UNDETERMINED)
 
 

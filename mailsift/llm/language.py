@@ -3,7 +3,9 @@
 A suffix automaton per language holds all substrings of the words in labelled
 text. A new word is cut greedily into the longest pieces that an automaton
 knows; a language that fits needs few pieces. The language whose pieces cost
-least over the whole text, in bits, is predicted.
+least over the whole text, in bits, is predicted. A text that takes far more
+pieces for its letters than labelled texts of that language do is in none of
+the languages.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from mailsift.llm.memo import Memo
 
 SAMPLE_DOCUMENTS = 200
 SAMPLE_WORDS = 4000
+FAR_ABOVE = 2.0  # times the pieces per letter that are usual in a language
+SPARE_PIECES = 10  # a text of a few letters proves little
+ENOUGH_TEXTS = 20
 UNDETERMINED = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -71,6 +76,17 @@ def phrases(word: str, moves: list[dict[str, int]]) -> int:
     return count + (state != 0)
 
 
+def sample(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``doc_id``, ``text`` and ``lang`` of at most ``documents`` texts per language, picked by a hash of ``doc_id``.
+
+    Rows without ``lang`` or without a letter are left out.
+    """
+    pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(pick)).filter(F.col("n") <= documents)
+    return rows.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+
+
 def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words: int = SAMPLE_WORDS) -> dict[str, str]:
     """Text of each language: its most frequent words in a sample of ``labelled``.
 
@@ -79,12 +95,8 @@ def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words: int = S
     has a fixed size however large the table is. Rows without ``lang`` or
     without a letter teach nothing.
     """
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(pick)).filter(F.col("n") <= documents)
     counts = (
-        rows.select("doc_id", "text")
-        .join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+        sample(labelled, documents)
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
         .groupBy("lang", "word")
         .count()
@@ -94,13 +106,31 @@ def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words: int = S
     return {r["lang"]: f" {' '.join(sorted(r['words']))} " for r in top.groupBy("lang").agg(F.collect_list("word").alias("words")).collect()}
 
 
-def detector(texts: dict[str, str]) -> Callable[[Column], Column]:
-    """Function that gives a text column's language as ``lang_pred`` and ``score``.
+def limits(labelled: DataFrame) -> dict[str, float]:
+    """Most pieces per letter that a text of each language may take.
+
+    Half of ``labelled`` teaches, and the usual number is the median of the
+    other half, so a few wrong labels don't matter. A language with few texts
+    takes the highest number of those with enough, where there are any.
+    """
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    detect = detector(learn(labelled.filter(half == 0)))
+    found = labelled.filter(half == 1).select("lang", detect("text").alias("found")).filter(F.col("found.lang_pred") == F.col("lang"))
+    usual = found.groupBy("lang").agg(F.count("*").alias("n"), F.median("found.pieces_per_letter").alias("pieces")).collect()
+    sure = {r["lang"]: r["pieces"] for r in usual if r["n"] >= ENOUGH_TEXTS} or {r["lang"]: r["pieces"] for r in usual}
+    names = [r["lang"] for r in labelled.select("lang").distinct().collect()]
+    return {name: FAR_ABOVE * sure.get(name, max(sure.values(), default=math.inf)) for name in names}
+
+
+def detector(texts: dict[str, str], most: dict[str, float] | None = None) -> Callable[[Column], Column]:
+    """Function that gives a text column's language as ``lang_pred``, ``score`` and ``pieces_per_letter``.
 
     ``texts`` comes from :func:`learn`. The score is the probability of the
     prediction when each language's bits are taken as its code length. A text
     that is null or has no letter is ``und`` with score 0, and so is every text
-    when nothing was learned. Equal costs go to the first language by name.
+    when nothing was learned. So is a text that takes more pieces per letter
+    than ``most``, from :func:`limits`, has for its language. Equal costs go to
+    the first language by name.
     """
     names = sorted(texts)
 
@@ -110,22 +140,29 @@ def detector(texts: dict[str, str]) -> Callable[[Column], Column]:
 
         def packed(token: str) -> int:
             found = [f" {w} " for w in _WORD.findall(token)]
-            return sum(sum(phrases(w, moves) for w in found) << (_FIELD * k) for k, moves in enumerate(automata))
+            letters = sum(map(len, found)) - 2 * len(found)
+            return sum((sum(phrases(w, moves) for w in found) << (_FIELD * k) for k, moves in enumerate(automata)), letters << (_FIELD * len(names)))
 
         memo = Memo(packed)
         low = (1 << _FIELD) - 1
         for column in columns:
-            languages, scores = [], []
+            languages, scores, rates = [], [], []
             for text in column.to_pylist():
                 if not names or text is None or not _LETTER.search(text):
                     languages.append(UNDETERMINED)
                     scores.append(0.0)
+                    rates.append(None)
                     continue
                 total = sum(map(memo.__getitem__, text.lower().split()))
                 costs = [(total >> (_FIELD * k) & low) * bits[k] for k in range(len(names))]
                 best = min(costs)
-                languages.append(names[costs.index(best)])
-                scores.append(1 / sum(2.0 ** max(best - cost, -1000) for cost in costs))
-            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
-
-    return F.arrow_udf(predict, "lang_pred string, score double")
+                k = costs.index(best)
+                pieces, letters = total >> (_FIELD * k) & low, total >> (_FIELD * len(names))
+                fits = most is None or pieces <= most.get(names[k], math.inf) * letters + SPARE_PIECES
+                languages.append(names[k] if fits else UNDETERMINED)
+                scores.append(1 / sum(2.0 ** max(best - cost, -1000) for cost in costs) if fits else 0.0)
+                rates.append(pieces / letters)
+            columns = [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "pieces_per_letter"])
+
+    return F.arrow_udf(predict, "lang_pred string, score double, pieces_per_letter double")

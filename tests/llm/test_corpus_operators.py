@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mailsift.llm import decontaminate, language, lattice, licenses, mixing, ngram_join, quality, queries, token_counts, tool_calls, toxicity
 from mailsift.llm.vocabulary import MARK, Vocabulary, load_vocabulary
 
@@ -185,6 +186,24 @@ def test_languages_of_held_out_documents(spark, small_tables):
     assert [r.d.lang_pred == "und" for r in odd] == [True] * 4 + [False] * 5 + [True]
 
 
+def test_language_stage_drops_what_fits_no_learned_language(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text", "lang")
+    r = random.Random(11)
+    strange = [
+        "Это предложение написано по-русски, и здесь нет других языков",
+        "日本語で書かれた文章です。 他の言語はここにありません。",
+        "Tämä on suomenkielinen lause, jossa kerrotaan kuinka järvet ja metsät kattavat suurimman osan maasta, ja kuinka talvella lumi peittää kaiken alleen moneksi kuukaudeksi",
+        # Letters drawn at random for this test.
+        " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(2, 9))) for _ in range(80)),
+    ]
+    more = spark.createDataFrame([(-1 - k, text, None) for k, text in enumerate(strange)], docs.schema)
+    kept = {row.doc_id for row in corpus_pipeline.known_language(spark, docs.unionByName(more), "").collect()}
+    clean = {row.doc_id for row in docs.filter(r"text rlike '\\p{L}'").collect()}
+    assert min(kept) >= 0 and len(clean - kept) <= 0.01 * len(clean)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == docs.count()
+
+
 def test_toxic_words_are_found_also_when_changed(spark):
     clean, insults = made_texts(400, seed=7), ["scoundrel", "nitwit", "blockhead"]
     texts = [t + f" {insults[i % 3]} {insults[(i + 1) % 3]}" if i % 5 == 0 else t for i, t in enumerate(clean)]
