@@ -6,7 +6,9 @@ a share of the item's score for itself, so one threshold suits short and long
 items. Items lie in blocks that hold each term's largest weight; where the
 terms of a passage can't reach the threshold even with these, no item of the
 block is scored. What is retrieved is then verified: enough of the item's
-question and of its answer must stand in the passage word for word.
+question and of its answer must stand in the passage word for word. One changed
+word breaks most trigrams of a short answer, so that is looked up by its words
+in order, right after the question.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ PASSAGE_WORDS = 128
 THRESHOLD = 0.5
 OVERLAP = 0.6
 GRAM = 3
+SHORT_WORDS = 9  # a changed word leaves under OVERLAP of the trigrams of an answer up to this long
+DRIFT = 3  # words by which a changed question may move its answer
 BLOCK_ITEMS = 16
 INDEX_ITEMS = 20_000
 
@@ -52,6 +56,7 @@ class Index:
     weights: np.ndarray  # postings: share of the item's own score
     ceilings: np.ndarray  # per term and block, the largest weight
     grams: list[tuple[np.ndarray, np.ndarray]]  # per item, n-grams of question and answer
+    words: list[tuple[np.ndarray, np.ndarray]]  # per item, words of question and answer
     passage: int  # words of a passage; every item stands whole in one of two that overlap by half
 
 
@@ -75,7 +80,32 @@ def build_index(questions: list[str | None], answers: list[str | None]) -> Index
     np.maximum.at(ceilings, (at, number // BLOCK_ITEMS), weight)
     grams = [tuple(np.unique(ngram_hashes(of(k, i), GRAM)) for k in (0, 1)) for i in range(len(words))]
     passage = max(PASSAGE_WORDS, 2 * int(lengths.max(initial=0)))
-    return Index(terms, np.append(0, np.cumsum(df)), number[order], weight[order], ceilings, grams, passage)
+    both = [(of(0, i), of(1, i)) for i in range(len(words))]
+    return Index(terms, np.append(0, np.cumsum(df)), number[order], weight[order], ceilings, grams, both, passage)
+
+
+def _in_order(answer: list[int], words: list[int]) -> float:
+    """Share of ``answer`` that stands in ``words`` in the same order."""
+    longest = [0] * (len(answer) + 1)
+    for word in words:
+        before = 0
+        for k, wanted in enumerate(answer, 1):
+            before, longest[k] = longest[k], before + 1 if word == wanted else max(longest[k], longest[k - 1])
+    return longest[-1] / len(answer)
+
+
+def _after_question(question: np.ndarray, answer: np.ndarray, passage: np.ndarray, present: np.ndarray) -> float:
+    """Share of the answer's words that follow the question in the passage, in order.
+
+    Each trigram of the question that stands in the passage tells where the
+    answer should begin; places named by half as many as the best are tried.
+    """
+    grams = ngram_hashes(question, GRAM)
+    at, place = np.nonzero(present[:, None] == grams[None, :])
+    begins, votes = np.unique(at - place + len(question), return_counts=True)
+    likely = begins[2 * votes >= votes.max(initial=0)].tolist()
+    spans = [passage[max(begin - DRIFT, 0) : max(begin + len(answer) + DRIFT, 0)].tolist() for begin in likely]
+    return max((_in_order(answer.tolist(), span) for span in spans), default=0.0)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -131,7 +161,9 @@ def leaks(
     ``items`` has ``item_id``, ``question`` and ``answer``. Every passage of
     every document is a query. The overlaps are the shares of the item's word
     trigrams found in the passage, in any case; both must reach ``overlap``, and a part of
-    fewer than three words counts as found. Null and empty texts match nothing. The items are
+    fewer than three words counts as found. For an answer of up to ``SHORT_WORDS``
+    words, the share of its words that follow the question in order counts where
+    it is higher. Null and empty texts match nothing. The items are
     read in parts of ``index_items``, so an index always fits a task, and the
     documents are searched once for each part.
     """
@@ -153,6 +185,9 @@ def leaks(
                     for row, start, end, item, score in _search(index, words, first, threshold):
                         present = ngram_hashes(words[start:end], GRAM)
                         shares = [float(np.isin(grams, present).mean()) if len(grams) else 1.0 for grams in index.grams[item]]
+                        question, answer = index.words[item]
+                        if shares[0] >= overlap > shares[1] and len(answer) <= SHORT_WORDS:
+                            shares[1] = max(shares[1], _after_question(question, answer, words[start:end], present))
                         if min(shares) >= overlap:
                             key = (begin + row, item)
                             out[key] = max(out.get(key, (0.0,)), (float(score), *shares))

@@ -232,6 +232,17 @@ def test_benchmark_items_are_found_whole_and_only_then(spark):
     assert decontaminate.leaks(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_a_changed_short_answer_are_found(spark):
+    question = "which of the old harbour towns along the northern coast had a lighthouse before the war?"
+    answers = ["only grey haven did", "it was built of red stone by seven brothers"]
+    items = spark.createDataFrame([(i, question, a) for i, a in enumerate(answers)], "item_id long, question string, answer string")
+    plain = made_texts(1, seed=12, size=300)[0]
+    ends = ["only green haven did", "only haven did", "nobody can say now", "it was built of white stone by seven brothers", "did haven grey only"]
+    texts = [f"{plain} {question} {end} {plain}" for end in ends] + [f"{plain} only green haven did {plain}"]
+    got = decontaminate.leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 0), (1, 0), (3, 1)}
+
+
 def test_licence_notices_with_changed_words(spark):
     mit = licenses.TEMPLATES[6][1]
     texts = ODD_TEXTS + ["All rights reserved. ALL RIGHTS, reserved", f"before it {mit.replace('hereby ', '')} and after", "licensed under nothing", "work under CC-BY"]
