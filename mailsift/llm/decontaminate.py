@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.hashing import LETTER_OR_DIGIT, chunks, ngram_hashes, word_hashes
+from mailsift.llm.hashing import LETTER_OR_DIGIT, chunks, in_order, ngram_hashes, word_hashes
 
 PASSAGE_WORDS = 128
 THRESHOLD = 0.5
@@ -84,16 +84,6 @@ def build_index(questions: list[str | None], answers: list[str | None]) -> Index
     return Index(terms, np.append(0, np.cumsum(df)), number[order], weight[order], ceilings, grams, both, passage)
 
 
-def _in_order(answer: list[int], words: list[int]) -> float:
-    """Share of ``answer`` that stands in ``words`` in the same order."""
-    longest = [0] * (len(answer) + 1)
-    for word in words:
-        before = 0
-        for k, wanted in enumerate(answer, 1):
-            before, longest[k] = longest[k], before + 1 if word == wanted else max(longest[k], longest[k - 1])
-    return longest[-1] / len(answer)
-
-
 def _after_question(question: np.ndarray, answer: np.ndarray, passage: np.ndarray, present: np.ndarray) -> float:
     """Share of the answer's words that follow the question in the passage, in order.
 
@@ -105,7 +95,7 @@ def _after_question(question: np.ndarray, answer: np.ndarray, passage: np.ndarra
     begins, votes = np.unique(at - place + len(question), return_counts=True)
     likely = begins[2 * votes >= votes.max(initial=0)].tolist()
     spans = [passage[max(begin - DRIFT, 0) : max(begin + len(answer) + DRIFT, 0)].tolist() for begin in likely]
-    return max((_in_order(answer.tolist(), span) for span in spans), default=0.0)
+    return max((in_order(answer.tolist(), span) / len(answer) for span in spans), default=0.0)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -103,3 +103,13 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total = total * np.uint64(_BASE) + words[k : k + count]
     return mixed(total)
+
+
+def in_order(wanted: list[int], words: list[int]) -> int:
+    """How many of the ``wanted`` words stand in ``words`` in the same order."""
+    longest = [0] * (len(wanted) + 1)
+    for word in words:
+        before = 0
+        for k, own in enumerate(wanted, 1):
+            before, longest[k] = longest[k], before + 1 if word == own else max(longest[k], longest[k - 1])
+    return longest[-1]

@@ -5,6 +5,10 @@ notice templates. A run that stands at word p of a text and at word q of a
 template votes for the diagonal p - q. A notice gives many votes on one
 diagonal, or on neighbouring ones where a word is missing or added, which are
 merged. A span counts if it holds enough of the template within its length.
+
+One missing word breaks most runs of a notice of a few words. Such a notice
+always names its licence, so the name gives the diagonal there, and the words
+around it are compared in order.
 """
 
 from __future__ import annotations
@@ -16,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.hashing import LETTER_OR_DIGIT, chunks, ngram_hashes, word_hashes
+from mailsift.llm.hashing import LETTER_OR_DIGIT, chunks, in_order, ngram_hashes, word_hashes
 
 RUN = 3
 DRIFT = 3
 COVERAGE = 0.6
+SHORT_COVERAGE = 0.7
 
 #: Phrases that name a licence wherever they stand, and the label of each.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -39,6 +44,26 @@ TEMPLATES = [
     ("public-domain", "This is free and unencumbered software released into the public domain"),
 ]
 
+#: Notices of a few words: label, words that must not be missing, and text. The last of these words gives the place.
+SHORT_TEMPLATES = [
+    ("apache-2.0", "apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "licensed apache 2", "Licensed under Apache 2.0"),
+    ("bsd", "bsd", "Released under the BSD License"),
+    ("cc-by-nc", "cc by nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", "commons noncommercial", "Licensed under the Creative Commons Attribution-NonCommercial License"),
+    ("cc-by-sa", "cc by sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "commons sharealike", "Licensed under the Creative Commons Attribution-ShareAlike License"),
+    ("gpl", "gpl", "Released under the GPL License"),
+    ("gpl", "licensed gpl", "Licensed under the GPL"),
+    ("mit", "mit license", "Released under the MIT License"),
+    ("mit", "mit license", "Available under the terms of the MIT License"),
+    ("mit", "licensed mit", "Licensed under MIT"),
+    ("mpl-2.0", "mozilla", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("mpl-2.0", "licensed mpl", "Licensed under the MPL 2.0"),
+    ("public-domain", "released domain", "Released into the public domain"),
+    ("public-domain", "dedicated domain", "Dedicated to the public domain"),
+]
+
 
 def _hashed(texts: list[str]) -> list[np.ndarray]:
     words, first = word_hashes(pa.array(texts, pa.string()), LETTER_OR_DIGIT)
@@ -90,6 +115,46 @@ def _runs(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(emit, f"doc_id {kind}, word long, run long")
 
 
+def short_notices(documents: DataFrame, templates: list[tuple[str, str, str]] = SHORT_TEMPLATES) -> DataFrame:
+    """Notices of a few words, with the columns of :func:`notices`.
+
+    ``coverage`` is the share of the template's words that the span holds in order.
+    """
+    known = [
+        (label, name.tolist(), words.tolist(), words.tolist().index(int(name[-1])))
+        for (label, _, _), name, words in zip(templates, _hashed([name for _, name, _ in templates]), _hashed([text for _, _, text in templates]))
+    ]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for start, stop in chunks(batch.column("text")):
+                words, first = word_hashes(batch.column("text")[start:stop], LETTER_OR_DIGIT)
+                places = {key: np.flatnonzero(words == np.uint64(key)) for key in {name[-1] for _, name, _, _ in known}}
+                for label, name, template, at in known:
+                    spare = len(template) // 2
+                    for place in places[name[-1]].tolist():
+                        row = int(np.searchsorted(first, place, side="right")) - 1
+                        low, high = max(place - at - spare, int(first[row])), min(place - at + len(template) + spare, int(first[row + 1]))
+                        span = words[low:high].tolist()
+                        held = in_order(template, span)
+                        if held < SHORT_COVERAGE * len(template):
+                            continue
+                        while in_order(template, span[1:]) == held:
+                            span, low = span[1:], low + 1
+                        while in_order(template, span[:-1]) == held:
+                            span = span[:-1]
+                        if in_order(name, span) == len(name) and len(span) <= 1.5 * len(template):
+                            rows.append(start + row)
+                            begin = low - int(first[row])
+                            found.append({"label": label, "first_word": begin, "last_word": begin + len(span) - 1, "coverage": held / len(template)})
+            kind = pa.struct({"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "coverage": pa.float64()})
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), *pa.array(found, kind).flatten()], ["doc_id", *(f.name for f in kind)])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, label string, first_word long, last_word long, coverage double")
+
+
 def notices(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Licence notices in texts: ``doc_id``, ``label``, ``first_word``, ``last_word``, ``coverage``.
 
@@ -127,7 +192,7 @@ def scan(documents: DataFrame) -> DataFrame:
     without one. Null and empty texts have no words and no licence. Rows that
     repeat a ``doc_id`` share what is found for it.
     """
-    found = notices(documents).groupBy("doc_id").agg(F.collect_set("label").alias("notices"), F.max("coverage").alias("coverage"))
+    found = notices(documents).unionByName(short_notices(documents)).groupBy("doc_id").agg(F.collect_set("label").alias("notices"), F.max("coverage").alias("coverage"))
     return phrase_places(documents).join(found, "doc_id", "left").select(
         "doc_id",
         "n_words",

@@ -251,6 +251,27 @@ def test_licence_notices_with_changed_words(spark):
     assert [r.notices for r in got] == [[], ["mit"], [], []] and got[2].score == 0
 
 
+def test_short_licence_notices_with_other_wordings(spark):
+    cases = {
+        "Licensed under the Apache License 2.0": ["apache-2.0"],
+        "It is licensed under Apache License, Version 2.0, as before": ["apache-2.0"],
+        "Released under MIT License": ["mit"],
+        "Available under the terms of the MIT License": ["mit"],
+        "Distributed under the BSD 3-Clause License": ["bsd"],
+        "Licensed under CC BY-SA": ["cc-by-sa"],
+        "Licensed under the GPL": ["gpl"],
+        "Released under the Example License": [],
+        "She studied under the MIT professor": [],
+        "The plans came into the public domain": [],
+        "Released under": [],
+        "MIT License": [],
+    }
+    got = licenses.scan(documents(spark, list(cases))).orderBy("doc_id").collect()
+    assert {text: r.notices for text, r in zip(cases, got)} == cases
+    place = licenses.short_notices(documents(spark, [None, "", "This is released under MIT License now"])).first()
+    assert (place.doc_id, place.first_word, place.last_word, place.coverage) == (2, 2, 5, 0.8)
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
     tools = spark.createDataFrame([("find", [("q", "string", True), ("n", "integer", False)])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
     rows = [
