@@ -217,6 +217,18 @@ def test_toxic_words_are_found_also_when_changed(spark):
     assert toxicity.learn(documents(spark, texts), labels.filter("toxic = 0")) is None
 
 
+def test_rare_insults_are_learned_from_many_labels(spark):
+    order = [r.id for r in spark.range(13_000).orderBy(F.xxhash64("id"), "id").collect()]
+    texts = made_texts(13_000, seed=13, size=8)
+    for k, i in enumerate(order):
+        if k % 10 == 0:
+            texts[i] += " scoundrel" if k < 10_500 else " nitwit"
+    labels = spark.createDataFrame([(i, int(k % 10 == 0)) for k, i in enumerate(order)], "doc_id long, toxic int")
+    model = toxicity.learn(documents(spark, texts), labels)
+    scores = [r.s.score for r in documents(spark, ["bad feb nitwit", "bad feb"]).select(toxicity.scorer(model)("text").alias("s")).collect()]
+    assert scores[0] >= 0.3 > scores[1]
+
+
 def test_benchmark_items_are_found_whole_and_only_then(spark):
     items = made_texts(40, seed=8, size=90)
     items = [f"{t} what is asked? {t[::-1]}" for t in items]
