@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.hashing import chunks, mixed, ngram_hashes, word_hashes
@@ -244,6 +244,16 @@ def _open_cells(first: DataFrame, known: DataFrame) -> DataFrame:
     ).select("digest", "part", F.struct("shingle", "pair").alias("cell"))
 
 
+def _in_several(rows: DataFrame) -> DataFrame:
+    """``rows`` whose ``shingle`` stands in several, with ``n``, their number, and ``low`` and ``high``, their outermost digests.
+
+    The figures are aggregated before they are moved and then joined, so the rows
+    of a very common shingle need not meet in one task.
+    """
+    figures = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    return rows.join(figures.filter(F.col("n") > 1), "shingle")
+
+
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of ``n`` consecutive words are ``percent`` alike.
 
@@ -256,16 +266,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     known by 64-bit hashes.
     """
     described = stored(_describe(documents, n, percent), "sets")
-    by_shingle = Window.partitionBy("shingle")
-    shared = stored(
-        _counted_shingles(documents, n, percent)
-        .withColumn("low", F.min("digest").over(by_shingle))
-        .withColumn("high", F.max("digest").over(by_shingle))
-        .withColumn("n", F.count("*").over(by_shingle))
-        .filter(F.col("low") != F.col("high"))
-        .select("shingle", "digest", "n"),
-        "shared-shingles",
-    )
+    counted = stored(_counted_shingles(documents, n, percent), "counted-shingles")
+    shared = stored(_in_several(counted).filter(F.col("low") != F.col("high")).select("shingle", "digest", "n"), "shared-shingles")
     often = shared.filter(F.col("n") > FREQUENT).groupBy("shingle").agg(F.max("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_KEPT)
     known = np.array([r["shingle"] for r in often.collect()], np.int64).view(np.uint64)
     frequent = np.sort(known), -np.argsort(known)  # the most frequent come last
@@ -281,13 +283,10 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
     candidates = rows_with(documents.select("doc_id", "text"), able, "doc_id").select("digest", "text")
     sets = stored(candidates.dropDuplicates(["digest"]), "candidate-sets")
-    every = Window.partitionBy("shingle")
-    first = stored(
-        _first_shingles(sets, n, percent, frequent).withColumn("n", F.count("*").over(every)).filter(F.col("n") > 1), "first-shingles"
-    )
+    first = stored(_in_several(stored(_first_shingles(sets, n, percent, frequent), "first-shingles")), "common-first-shingles")
     # Sets linked by any common n-gram are a family. A small family meets in one cell, which settles it.
     # The sets of a large one first meet those of one n-gram each, which settles most groups of copies.
-    families = connected_components(first.select(F.col("digest").alias("src"), F.min("digest").over(every).alias("dst")))
+    families = connected_components(first.select(F.col("digest").alias("src"), F.col("low").alias("dst")))
     sizes = families.groupBy("component").agg(F.count("*").alias("family"))
     small = F.col("family") <= CELL_SETS
     first = stored(first.join(families.join(sizes, "component"), F.col("digest") == F.col("node")).drop("node"), "families")

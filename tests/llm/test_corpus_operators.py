@@ -60,6 +60,13 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, n, percent):
     assert [(r.n_shingles, r.component_id) for r in got] == components(texts, n, percent)
 
 
+def test_common_shingles_are_counted_before_rows_move(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 7), (1, 7), (2, 5)], "shingle long, digest long")
+    several = ngram_join._in_several(rows)
+    assert sorted(map(tuple, several.collect())) == [(1, 5, 3, 5, 7), (1, 7, 3, 5, 7), (1, 7, 3, 5, 7)]
+    assert "Window" not in several._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     texts = made_texts(900, seed=4)
     source = [["a", "b", "c", None][min(i % 7, 3)] for i in range(len(texts))]
