@@ -226,15 +226,6 @@ def read_html(body: str, hidden_style: re.Pattern) -> dict:
 _EMPTY_DOC = {"texts": [], "cells": [], "hrefs": [], "rows": [], "tables": []}
 
 
-def _ship_with_job() -> None:
-    """Pickle this module's reader by value so executors need no install."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _arrow_type():
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -256,7 +247,6 @@ def html_structure(body: Column, hidden_style: str = rules.HIDDEN_SPAN_STYLE) ->
     read. Every later stage starts from the header cell, so their results
     are the same as if they had been read.
     """
-    _ship_with_job()
     pattern = re.compile(hidden_style)
 
     def read_batch(bodies: pa.Array) -> pa.Array:
