@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontaminate, language, lattice, licenses, mixing, ngram_join, quality, token_counts, toxicity
+from mailsift.llm import decontaminate, language, lattice, licenses, mixing, ngram_join, quality, token_counts, toxicity, vector_codes
+from mailsift.llm.text import stored
 from mailsift.llm.vocabulary import load_vocabulary
 
 
@@ -84,3 +85,15 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         joined(F.concat("places.label", "notices")).alias("labels"),
         "score",
     )
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of every embedding with its error, and the error summed over its label."""
+    codes, codebooks = vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    totals = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return (
+        codes.alias("c")
+        .join(totals.alias("t"), F.col("c.label").eqNullSafe(F.col("t.label")))
+        .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
+    )
