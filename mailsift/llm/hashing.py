@@ -54,13 +54,18 @@ class _Powers:
 _UP, _DOWN = _Powers(_BASE), _Powers(_BASE_INVERSE)
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about a megabyte of text each; a longer text is a range of its own."""
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at ``starts``, one after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text each; a longer text is a range of its own."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + _CHUNK_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield start, stop
         start = stop
 

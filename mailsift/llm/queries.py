@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontaminate, language, lattice, licenses, mixing, ngram_join, quality, token_counts, toxicity, vector_codes
+from mailsift.llm import decontaminate, language, lattice, licenses, mixing, ngram_join, quality, token_counts, token_files, toxicity, vector_codes
 from mailsift.llm.text import stored
 from mailsift.llm.vocabulary import load_vocabulary
+from mailsift.sources.files import new_run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -97,3 +100,10 @@ def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFram
         .join(totals.alias("t"), F.col("c.label").eqNullSafe(F.col("t.label")))
         .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
     )
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens stand in the token files of the corpus, and their checksum, read back from the files."""
+    folder = new_run_dir(spark, "tokens")
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), folder)
+    return token_files.read_tokens(spark, folder, lambda tokens: zlib.crc32(tokens.astype("<u4"))).withColumnRenamed("summary", "ids_crc32")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.hashing import ranges
 from mailsift.llm.text import stored
 
 #: Components are whole numbers up to this size, so sums of squares fit 64 bits.
@@ -35,11 +36,6 @@ class CoverTree(NamedTuple):
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # first point, end and radius of the subtrees
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges that begin at ``starts``, one after another."""
-    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-
-
 def cover_tree(rows: np.ndarray) -> CoverTree:
     """Cover tree of the distinct ``rows``.
 
@@ -56,7 +52,7 @@ def cover_tree(rows: np.ndarray) -> CoverTree:
     while (radii > 0).any():
         wide = radii > 0
         starts, sizes, limits = starts[wide], (ends - starts)[wide], radii[wide] ** 2 / 4
-        where = _ranges(starts, sizes)
+        where = ranges(starts, sizes)
         members, group = order[where], np.repeat(np.arange(len(starts)), sizes)
         child, distance = np.empty(len(members), np.int64), np.empty(len(members))
         left, owners, found = np.arange(len(members)), [], 0
@@ -112,7 +108,7 @@ def nearest(tree: CoverTree, entries: np.ndarray) -> tuple[np.ndarray, list[tupl
         sure = (radii == 0) | (np.sqrt(squares.min(axis=1)) > (np.sqrt(closest) + 2 * radii) * (1 + 1e-9))
         starts, ends, best = starts[sure], ends[sure], numbers[best[sure]]
         sizes = ends - starts
-        chosen[_ranges(starts, sizes)] = np.repeat(best, sizes)
+        chosen[ranges(starts, sizes)] = np.repeat(best, sizes)
         whole.append((starts, ends, best))
     return chosen, whole
 
@@ -132,7 +128,7 @@ def _whole_numbers(vectors: pa.Array, width: int, scale: int) -> np.ndarray:
     sizes = np.diff(vectors.offsets.to_numpy())
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     rows = np.zeros((len(vectors), width), np.int64)
-    rows[np.repeat(np.arange(len(rows)), sizes), _ranges(np.zeros(len(sizes), np.int64), sizes)] = np.clip(np.floor(values * scale), -LARGEST, LARGEST)
+    rows[np.repeat(np.arange(len(rows)), sizes), ranges(np.zeros(len(sizes), np.int64), sizes)] = np.clip(np.floor(values * scale), -LARGEST, LARGEST)
     return rows
 
 
