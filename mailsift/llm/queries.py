@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontaminate, language, lattice, licenses, mixing, ngram_join, quality, token_counts, token_files, toxicity, vector_codes
+from mailsift.llm import alignment, decontaminate, language, lattice, licenses, mixing, ngram_join, quality, token_counts, token_files, toxicity, vector_codes
 from mailsift.llm.text import stored
 from mailsift.llm.vocabulary import load_vocabulary
 from mailsift.sources.files import new_run_dir
@@ -107,3 +107,10 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "tokens")
     token_files.write_tokens(_table(spark, tables_dir, "documents"), folder)
     return token_files.read_tokens(spark, folder, lambda tokens: zlib.crc32(tokens.astype("<u4"))).withColumnRenamed("summary", "ids_crc32")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, with a checksum of the groups that they form."""
+    aligned = alignment.align(_table(spark, tables_dir, "documents"))
+    checksum = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return aligned.select(*alignment.NAMES, checksum.alias("groups_sha256"))

@@ -127,7 +127,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
             for a, b in chunks(batch["text"], _CHUNK_BYTES):
                 if not outputs:
                     encode = word_encoder(path)
-                    outputs = [_create(f"{file}.{kind}") for kind in ("tokens", "offsets", "documents")]
+                    outputs = [created(f"{file}.{kind}") for kind in ("tokens", "offsets", "documents")]
                 tokens, lengths = encode_texts(batch["text"][a:b], encode, end)
                 offsets = n_tokens + np.cumsum(lengths) - lengths
                 ids = batch["doc_id"][a:b].cast(pa.int64()).fill_null(NO_ID).to_numpy()
@@ -150,13 +150,13 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
     return listed
 
 
-def _create(path: str) -> pa.NativeFile:
+def created(path: str) -> pa.NativeFile:
     system, place = pa.fs.FileSystem.from_uri(path)
     system.create_dir(os.path.dirname(place), recursive=True)
     return system.open_output_stream(place)
 
 
-def _opened(path: str) -> pa.NativeFile:
+def opened(path: str) -> pa.NativeFile:
     """The file, memory-mapped where the file system is mounted, else read piece by piece."""
     system, place = pa.fs.FileSystem.from_uri(path)
     return pa.memory_map(place) if isinstance(system, pa.fs.LocalFileSystem) else system.open_input_file(place)
@@ -164,7 +164,7 @@ def _opened(path: str) -> pa.NativeFile:
 
 def documents_in(file: str, n_documents: int, n_tokens: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """Id, offset and tokens of every document in a token file."""
-    with _opened(f"{file}.tokens") as tokens, _opened(f"{file}.offsets") as offsets, _opened(f"{file}.documents") as ids:
+    with opened(f"{file}.tokens") as tokens, opened(f"{file}.offsets") as offsets, opened(f"{file}.documents") as ids:
         width = np.dtype(f"<u{tokens.size() // n_tokens}")
         offsets, ids = (np.frombuffer(f.read_buffer(), "<i8") for f in (offsets, ids))
         for k in range(n_documents):
