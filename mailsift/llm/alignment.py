@@ -1,8 +1,8 @@
 """Which tokens of two tokenizers cover the same text, and how common each pair is.
 
-Two tokens are linked where their bytes overlap. Both tokenizers cut text at the
-white space before a word, so a word with the space before it is tokenised and
-aligned once, whatever stands around it.
+Two tokens are linked where their bytes overlap. No token of either
+crosses the white space before a word, so a word with that space, called a unit
+here, is tokenised and aligned once, whatever stands around it.
 
 A first pass over the corpus finds all linked pairs of token ids. They get a
 minimal perfect hash, which numbers them without gaps, so counts fit into dense
@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.hashing import chunks, mixed, ranges
-from mailsift.llm.memo import Memo
 from mailsift.llm.text import stored
 from mailsift.llm.token_files import created, opened
 from mailsift.sources.files import new_run_dir
@@ -37,21 +36,16 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: How byte-level tokenizers cut text before they merge; for ASCII text.
 _PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 
+#: White space or a mark within a token, after what it never follows where text is cut.
+_CROSSING = re.compile("[^▁]▁|[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?)]")
+_LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_MARKS = np.isin(np.arange(256), list(b".,;:!?)"))
+
 _CHUNK_BYTES = 8 << 20
 _SHARDS = 64  # parts of the index, each built by one task
 _FAN_IN = 32  # vectors that one task adds up
 
 
-class Unit(NamedTuple):
-    """A word with the white space before it, aligned; without tokens if it doesn't survive tokenising."""
-
-    a: int
-    b: int
-    groups: int
-    pairs: list[int]  # both ids of a link in one number, for every link
-    text: bytes  # all groups
-
-
 def byte_texts() -> dict[str, int]:
     """The byte that each character of byte-level tokens stands for."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -59,67 +53,68 @@ def byte_texts() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-def unit_aligner(byte_level: str, pieces: str) -> Callable[[bytes], Unit]:
-    """Function that aligns the tokens of a unit under the tokenizers in two files."""
-    from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-
-    first, second = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
-    first.encode_special_tokens = True
-    of_character = byte_texts()
-    special = {i: token.content.encode() for i, token in first.get_added_tokens_decoder().items()}
-    bytes_a = {i: special.get(i) or bytes(map(of_character.__getitem__, token)) for token, i in first.get_vocab().items()}
-    names = [(second.id_to_piece(i), second.is_byte(i)) for i in range(second.get_piece_size())]
-    bytes_b = [bytes([int(name[1:-1], 16)]) if is_byte else name.replace("▁", " ").encode() for name, is_byte in names]
-    size_a, size_b = {i: len(token) for i, token in bytes_a.items()}, list(map(len, bytes_b))
-    before = len(second.encode("x"))
-    merged = Memo(lambda piece: [t.id for t in first.model.tokenize(piece.replace(" ", "Ġ").replace("\n", "Ċ"))])
-
-    def align(raw: bytes) -> Unit:
-        text = raw.decode()
+class Tokenizers:
+    """Two tokenizers and what each of their tokens spells."""
+
+    def __init__(self, byte_level: str, pieces: str):
+        from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
+
+        self.first, self.second = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
+        self.first.encode_special_tokens = True
+        names = [(self.second.id_to_piece(i), self.second.is_byte(i)) for i in range(self.second.get_piece_size())]
+        if any(_CROSSING.search(name) for name, _ in names):
+            raise ValueError(f"{pieces} has tokens that cross the ends of words")
+        byte_of = byte_texts()
+        self.characters = {b: character for character, b in byte_of.items()}
+        special = {i: token.content.encode() for i, token in self.first.get_added_tokens_decoder().items()}
+        tokens = sorted((i, token) for token, i in self.first.get_vocab().items())
+        self.bytes_a = [special.get(i) or bytes(map(byte_of.__getitem__, token)) for i, token in tokens]
+        self.bytes_b = [bytes([int(name[1:-1], 16)]) if is_byte else name.replace("▁", " ").encode() for name, is_byte in names]
+        self.size_a, self.size_b = (np.array(list(map(len, spelled))) for spelled in (self.bytes_a, self.bytes_b))
+        self._before = len(self.second.encode("x"))
+        self._known: dict[bytes, tuple[list[int], list[int]]] = {}
+
+    def _first_ids(self, unit: bytes) -> list[int]:
+        text = unit.decode()
+        if text.removeprefix(" ").isalpha():  # letters are merged together, without a pattern
+            return [t.id for t in self.first.model.tokenize("".join(map(self.characters.__getitem__, unit)))]
         if text.isascii() and text.replace("\n", "").isprintable():
-            a = [i for piece in _PIECES.findall(text) for i in merged[piece]]
-        else:
-            a = first.encode(text, add_special_tokens=False).ids
-        b = second.encode("x" + text)[before:]  # a space before the text would be added to a space
-        if b"".join([bytes_a[i] for i in a]) != raw or b"".join([bytes_b[i] for i in b]) != raw:
-            return Unit(0, 0, 0, [], b"")
-        pairs, groups = [], []
-        i = j = group_a = group_b = 0
-        end_a, end_b = size_a[a[0]], size_b[b[0]]
-        while True:
-            pairs.append(a[i] << 32 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[group_a:i]))}|{','.join(map(str, b[group_b:j]))}")
-                group_a, group_b = i, j
-                if i == len(a):
-                    return Unit(i, j, len(groups), pairs, ";".join(groups).encode())
-            if step_a:
-                end_a += size_a[a[i]]
-            if step_b:
-                end_b += size_b[b[j]]
-
-    return align
+            pieces = _PIECES.findall(text)
+            return [t.id for piece in pieces for t in self.first.model.tokenize(piece.replace(" ", "Ġ").replace("\n", "Ċ"))]
+        return self.first.encode(text, add_special_tokens=False).ids
+
+    def encode(self, units: list[bytes]) -> list[tuple[list[int], list[int]]]:
+        """Tokens of both kinds for every unit; none if either kind doesn't spell it."""
+        if len(self._known) > 300_000:
+            self._known.clear()
+        new = [unit for unit in units if unit not in self._known]
+        # A space is put before a text; after a letter a unit's own white space stays as it is.
+        seconds = self.second.encode(["x" + unit.decode() for unit in new], num_threads=1)
+        for unit, b in zip(new, seconds):
+            a, b = self._first_ids(unit), b[self._before :]
+            spelled = b"".join([self.bytes_a[i] for i in a]) == unit == b"".join([self.bytes_b[i] for i in b])
+            self._known[unit] = (a, b) if spelled else ([], [])
+        return [self._known[unit] for unit in units]
 
 
 def units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Every text, after a space, cut into units; and where each text's units begin.
 
     A cut is made before a space or line end that follows a character which is
-    no white space of any kind. Where bytes leave that open there is no cut.
+    no white space of any kind, and before a mark that follows a letter. Where
+    bytes leave open what a character is there is no cut.
     """
     texts = pc.binary_join_element_wise(" ", texts.fill_null(""), "").cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2], np.uint8)[: bounds[-1]]
-    before = lambda k: np.concatenate([np.full(min(k, len(raw)), 32, np.uint8), raw[:-k]])
-    last, second, third = before(1), before(2), before(3)
+    last, second, third = (np.concatenate([np.full(k, 32, np.uint8), raw])[: len(raw)] for k in (1, 2, 3))
     continued = (second >= 0x80) & (second < 0xC0)
     visible = (last > 32) & (last < 127)
     # Beyond ASCII, white space has the first bytes C2, E1, E2 and E3 only.
     visible |= (last >= 0x80) & ((second > 0xC2) | continued & ((third < 0xC0) | (third == 0xE0) | (third > 0xE3)))
-    cut = ((raw == 32) | (raw == 10)) & visible
+    letter = _LETTERS[last] | (second == 0xC3) & (last != 0x97) & (last != 0xB7)
+    cut = ((raw == 32) | (raw == 10)) & visible | _MARKS[raw] & letter
     cut[bounds[:-1]] = True
     starts = np.flatnonzero(cut)
     offsets = np.append(starts, len(raw)).astype(np.int64)
@@ -128,38 +123,68 @@ def units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class Aligned(NamedTuple):
-    """Texts of a chunk as numbers of their distinct units, one after another."""
+    """Texts as numbers of their distinct units, which are aligned."""
 
-    distinct: list[Unit]
-    index: np.ndarray
+    tokens: list[tuple[list[int], list[int]]]  # of every distinct unit
+    index: np.ndarray  # units of all texts
     starts: np.ndarray  # where each text's units begin
     whole: np.ndarray  # whether a text has tokens: it is not empty, and all of its units have some
-    pairs: np.ndarray  # of all distinct units
-    sizes: np.ndarray  # number of pairs of each
-
-
-def aligned_chunks(column: pa.Array, align: Callable[[bytes], Unit]) -> Iterator[Aligned]:
-    for a, b in chunks(column, _CHUNK_BYTES):
-        texts = column[a:b]
-        cut_up, starts = units(texts)
-        words = cut_up.dictionary_encode()
-        index = words.indices.to_numpy().astype(np.int64)
-        distinct = [align(word) for word in words.dictionary.to_pylist()]
-        sizes = np.array([len(unit.pairs) for unit in distinct])
-        pairs = np.fromiter(chain.from_iterable(unit.pairs for unit in distinct), np.int64, sizes.sum())
-        filled = pc.binary_length(texts).fill_null(0).to_numpy() > 0
-        yield Aligned(distinct, index, starts[:-1], filled & np.logical_and.reduceat(sizes[index] > 0, starts[:-1]), pairs, sizes)
+    pairs: np.ndarray  # links of all distinct units, both ids in one number
+    links: np.ndarray  # number of links of every distinct unit
+    groups: np.ndarray  # number of its groups
+
+
+def aligned(texts: pa.Array, tokenizers: Tokenizers) -> Aligned:
+    """Alignment of ``texts``: wherever a token of either kind ends, a link ends; where both end, a group."""
+    cut_up, starts = units(texts)
+    words = cut_up.dictionary_encode()
+    index = words.indices.to_numpy().astype(np.int64)
+    tokens = tokenizers.encode(words.dictionary.to_pylist())
+    a, b = (np.fromiter(chain.from_iterable(kind), np.int64) for kind in zip(*tokens))
+    ends_a, ends_b = np.cumsum(tokenizers.size_a[a]), np.cumsum(tokenizers.size_b[b])
+    link_ends = _distinct(np.concatenate([ends_a, ends_b]))
+    pairs = a[np.searchsorted(ends_a, link_ends)] << 32 | b[np.searchsorted(ends_b, link_ends)]
+    both = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]
+    filled = np.array([bool(unit[0]) for unit in tokens])
+    unit_ends = np.cumsum(np.where(filled, pc.binary_length(words.dictionary).to_numpy(), 0))
+    links, groups = (np.diff(np.searchsorted(ends, unit_ends, side="right"), prepend=0) for ends in (link_ends, both))
+    whole = (pc.binary_length(texts).fill_null(0).to_numpy() > 0) & np.logical_and.reduceat(filled[index], starts[:-1])
+    return Aligned(tokens, index, starts[:-1], whole, pairs, links, groups)
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Sorted ``numbers`` without repeats."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=numbers[:1] - 1) > 0]
+
+
+def spelled_groups(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> bytes:
+    """The groups of one unit as text."""
+    if len(a) == 1 or len(b) == 1:
+        return f"{','.join(map(str, a))}|{','.join(map(str, b))}".encode()
+    groups, i, j, end_a, end_b = [([], [])], 0, 0, 0, 0
+    while i < len(a) or j < len(b):
+        if end_a == end_b and groups[-1][0]:
+            groups.append(([], []))
+        if end_a <= end_b:
+            groups[-1][0].append(str(a[i]))
+            end_a, i = end_a + size_a[a[i]], i + 1
+        else:
+            groups[-1][1].append(str(b[j]))
+            end_b, j = end_b + size_b[b[j]], j + 1
+    return ";".join(f"{','.join(x)}|{','.join(y)}" for x, y in groups).encode()
 
 
 def _document_counts(chunk: Aligned) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of a chunk, and how many of its texts hold each."""
-    pairs, number = np.unique(chunk.pairs, return_inverse=True)
+    pairs = _distinct(chunk.pairs)
+    number = np.searchsorted(pairs, chunk.pairs)
     text_of_unit = np.repeat(np.arange(len(chunk.starts)), np.diff(np.append(chunk.starts, len(chunk.index))))
-    used = np.unique((text_of_unit * len(chunk.distinct) + chunk.index)[chunk.whole[text_of_unit]])
-    text, unit = np.divmod(used, len(chunk.distinct))
-    sizes, first = chunk.sizes, np.cumsum(chunk.sizes) - chunk.sizes
-    linked = np.repeat(text, sizes[unit]) * len(pairs) + number[ranges(first[unit], sizes[unit])]
-    counts = np.bincount(np.unique(linked) % max(len(pairs), 1), minlength=len(pairs))
+    used = _distinct((text_of_unit * len(chunk.tokens) + chunk.index)[chunk.whole[text_of_unit]])
+    text, unit = np.divmod(used, len(chunk.tokens))
+    links, first = chunk.links, np.cumsum(chunk.links) - chunk.links
+    linked = np.repeat(text, links[unit]) * len(pairs) + number[ranges(first[unit], links[unit])]
+    counts = np.bincount(_distinct(linked) % max(len(pairs), 1), minlength=len(pairs))
     return pairs[counts > 0], counts[counts > 0]
 
 
@@ -177,9 +202,9 @@ class Tally:
 
     def total(self) -> tuple[np.ndarray, np.ndarray]:
         pairs, counts = (np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*self.parts)) if self.parts else np.zeros((2, 0), np.int64)
-        distinct, number = np.unique(pairs, return_inverse=True)
+        distinct = _distinct(pairs)
         totals = np.zeros(len(distinct), np.int64)
-        np.add.at(totals, number, counts)
+        np.add.at(totals, np.searchsorted(distinct, pairs), counts)
         return distinct, totals
 
 
@@ -345,10 +370,10 @@ def align(documents: DataFrame, byte_level: str | None = None, pieces: str | Non
     folder = new_run_dir(documents.sparkSession, "pairs")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, found = Memo(unit_aligner(*paths), 200_000), Tally()
+        tokenizers, found = Tokenizers(*paths), Tally()
         for batch in batches:
-            for chunk in aligned_chunks(batch["text"], aligner.__getitem__):
-                found.add(*_document_counts(chunk))
+            for a, b in chunks(batch["text"], _CHUNK_BYTES):
+                found.add(*_document_counts(aligned(batch["text"][a:b], tokenizers)))
         pairs, counts = found.total()
         if len(pairs):
             yield pa.RecordBatch.from_pydict({"pairs": [pairs], "counts": [counts]})
@@ -358,27 +383,25 @@ def align(documents: DataFrame, byte_level: str | None = None, pieces: str | Non
     count_files, highest = _write_counts(_summed(tallies, index), index, folder)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number = Memo(unit_aligner(*paths), 200_000), PairIndex(index)
+        tokenizers, number = Tokenizers(*paths), PairIndex(index)
         counts_of = {k: np.frombuffer(opened(file).read_buffer(), np.int64) for k, file in count_files.items()}
-        all_counts = np.concatenate([np.zeros(0, np.int64), *(counts_of[k] for k in number.bases)])
+        all_counts = np.concatenate([*(counts_of[k] for k in number.bases), np.zeros(1, np.int64)])  # the last is for unknown pairs
         for batch in batches:
-            done = 0
-            for chunk in aligned_chunks(batch["text"], aligner.__getitem__):
-                pairs, which = np.unique(chunk.pairs, return_inverse=True)
-                numbers = number(pairs)
-                counts = np.where(numbers < 0, 0, all_counts[numbers]) if len(all_counts) else np.zeros(len(pairs), np.int64)
-                best = (counts == highest[pairs >> 32]) & (numbers >= 0) if len(highest) else np.zeros(len(pairs), bool)
-                first = np.cumsum(chunk.sizes) - chunk.sizes
-                summed = lambda numbers: np.diff(np.append(0, np.cumsum(numbers))[np.append(first, len(chunk.pairs))])
-                of_unit = {name: np.array([getattr(unit, name) for unit in chunk.distinct]) for name in ("a", "b", "groups")}
-                of_unit |= {"links": chunk.sizes, "best": summed(best[which]), "sum": summed(counts[which])}
-                columns = [np.where(chunk.whole, np.add.reduceat(values[chunk.index], chunk.starts), 0) for values in of_unit.values()]
-                spelled = np.array([unit.text for unit in chunk.distinct], object)[chunk.index]
+            for start, stop in chunks(batch["text"], _CHUNK_BYTES):
+                chunk = aligned(batch["text"][start:stop], tokenizers)
+                pairs = _distinct(chunk.pairs)
+                counts = all_counts[number(pairs)]
+                best = counts == np.append(highest, np.zeros(len(tokenizers.size_a), np.int64))[pairs >> 32]
+                which = np.searchsorted(pairs, chunk.pairs)
+                edges = np.append(0, np.cumsum(chunk.links))
+                summed = lambda numbers: np.diff(np.append(0, np.cumsum(numbers[which]))[edges])
+                n_a, n_b = (np.fromiter(map(len, kind), np.int64) for kind in zip(*chunk.tokens))
+                of_unit = (n_a, n_b, chunk.groups, chunk.links, summed(best), summed(counts))
+                columns = [np.where(chunk.whole, np.add.reduceat(values[chunk.index], chunk.starts), 0) for values in of_unit]
+                spelled = np.array([spelled_groups(*unit, tokenizers.size_a, tokenizers.size_b) for unit in chunk.tokens], object)[chunk.index]
                 edges = [*chunk.starts, len(spelled)]
                 groups = [b";".join(spelled[a:b]).decode() if whole else "" for a, b, whole in zip(edges, edges[1:], chunk.whole)]
-                ids = batch["doc_id"][done : done + len(groups)]
-                done += len(groups)
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns), pa.array(groups, pa.large_string())], [*NAMES, "groups"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][start:stop], *map(pa.array, columns), pa.array(groups)], [*NAMES, "groups"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     columns = ", ".join(f"{name} long" for name in NAMES[1:])
