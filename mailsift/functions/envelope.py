@@ -6,6 +6,7 @@ inside the JVM.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -81,6 +82,17 @@ def decode_base64url(data: Column) -> Column:
     return F.when(base64url_valid(data), F.make_valid_utf8(raw.cast("string")))
 
 
+# Halves of a character, which JSON can hold on their own but text can't.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _text(value) -> str | None:
+    """A part's value as text that can be stored; what is no text as JSON."""
+    if value is None:
+        return None
+    return _LONE_SURROGATE.sub("\ufffd", value if isinstance(value, str) else json.dumps(value))
+
+
 def _walk(payload: dict | None) -> list[dict]:
     """All parts of a payload in pre-order, whatever the depth."""
     nodes, waiting = [], [("", payload)]
@@ -89,12 +101,12 @@ def _walk(payload: dict | None) -> list[dict]:
         if isinstance(part, str):  # a child part arrives as JSON text
             try:
                 part = json.loads(part)
-            except ValueError:
+            except (ValueError, RecursionError):  # no JSON, or nested too deeply to be read
                 part = None
         part = part if isinstance(part, dict) else {}
         body = part.get("body")
         data = body.get("data") if isinstance(body, dict) else None
-        nodes.append({"path": path, "mime_type": part.get("mimeType"), "data": data})
+        nodes.append({"path": path, "mime_type": _text(part.get("mimeType")), "data": _text(data)})
         children = part.get("parts")
         prefix = f"{path}." if path else ""
         waiting += reversed([(f"{prefix}{i}", child) for i, child in enumerate(children if isinstance(children, list) else [])])
@@ -105,10 +117,7 @@ def _walk_all(payloads: Iterator[pa.Array]) -> Iterator[pa.Array]:
     text = pa.string()
     kind = pa.list_(pa.struct({"path": text, "mime_type": text, "data": text}))
     for batch in payloads:
-        trees = [_walk(payload) for payload in batch.to_pylist()]
-        for node in (node for tree in trees for node in tree):
-            node.update({k: json.dumps(v) for k, v in node.items() if v is not None and not isinstance(v, str)})
-        yield pa.array(trees, kind)
+        yield pa.array([_walk(payload) for payload in batch.to_pylist()], kind)
 
 
 def mime_nodes(payload: Column) -> Column:
@@ -174,21 +183,21 @@ def split_sender(from_header: Column) -> Column:
 
 # An element of an address list: quoted text, bracketed text and all else up to a comma.
 _LIST_ELEMENT = r'(?s)((?:"(?:[^"\\]++|\\.)*+"|<[^<>]*+>|[^,"<]|["<])++)'
-_QUOTED = r'(?s)"(?:[^"\\]++|\\.)*+"'
+# The first bracketed text of an element; quoted text and lone brackets before it are passed over.
+_BRACKETED = r'(?s)^(?:"(?:[^"\\]++|\\.)*+"|[^<"]|"|<(?![^<>]*>))*+<([^<>]*)>'
 
 
 def address_list(header: Column) -> Column:
     """Addresses of a To/Cc header, in order, duplicates and case kept.
 
     Elements are split at commas outside quotes and brackets; an element's
-    address is the text inside its angle brackets (those in quoted text don't
-    count), else the element trimmed. Empty elements and empty addresses are
+    address is the text inside its angle brackets (those in quoted text before
+    them don't count), else the element trimmed. Empty elements and empty addresses are
     dropped; ';' does not split.
     """
 
     def address(element: Column) -> Column:
-        plain = F.regexp_replace(element, _QUOTED, "")
-        return F.when(plain.rlike("<[^<>]*>"), F.trim(F.regexp_extract(plain, "<([^<>]*)>", 1))).otherwise(F.trim(element))
+        return F.when(element.rlike(_BRACKETED), F.trim(F.regexp_extract(element, _BRACKETED, 1))).otherwise(F.trim(element))
 
     elements = F.regexp_extract_all(unfolded(header), F.lit(_LIST_ELEMENT), F.lit(1))
     return F.filter(F.transform(elements, address), lambda a: a != "")

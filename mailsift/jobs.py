@@ -18,8 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift import rules
 from mailsift.functions.envelope import received_at
-from mailsift.operators import classify, extract, messages, metrics, report, threads, view
+from mailsift.operators import classify, extract, messages, metrics, replies, report, sites, threads, view
 from mailsift.plans import runs
 from mailsift.sources.files import new_run_dir
 from mailsift.sources.tables import LayerStore, read_envelopes, read_layer, table_path
@@ -323,6 +324,22 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.summary.drop("duration_text", "touched_text")
 
 
+def search_run(
+    spark: SparkSession, tables_dir: str, keyword: str = rules.PROJECT_LINK_MARKER, from_addr: str = "towerops.example"
+) -> DataFrame:
+    """Run the scheduled job for one mailbox search in a copy of the layers; what each newly loaded message turned out to be."""
+    store = _store(spark, tables_dir, "search")
+    as_of = export_time(spark, tables_dir)
+    run = runs.nightly_run(store, _envelopes(spark, tables_dir), as_of=as_of, keyword=keyword, from_addr=from_addr)
+    parsed = run.parse.parsed.select("message_id", "package_type", "parse_error")
+    return run.ingest.loaded.select("message_id", "received_at", "subject").join(parsed, "message_id", "left")
+
+
+def staging_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the staging layer from the raw layer in a copy of the layers; the new rows and what changed."""
+    return runs.rebuild_staging(_store(spark, tables_dir, "stg-rebuild"))
+
+
 # ---------------------------------------------------------------- view and reports
 
 
@@ -502,6 +519,44 @@ def kind_from_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.kind_from_subject(*_pkg_stg(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- sites and answers
+
+
+def site_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per site: the newest known value of every canonical field."""
+    return sites.site_record(*_pkg_stg(spark, tables_dir))
+
+
+def field_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value each field of a site had, from when until when."""
+    return sites.field_history(*_pkg_stg(spark, tables_dir))
+
+
+def stage_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that each stage of the work takes, per month in which it ended."""
+    return sites.stage_turnaround(*_pkg_stg(spark, tables_dir))
+
+
+def open_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages that sites have started but not finished, and for how many days."""
+    return sites.open_stages(*_pkg_stg(spark, tables_dir))
+
+
+def date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Milestone dates that are unreadable, in the future or before their stage began."""
+    return sites.date_check(*_pkg_stg(spark, tables_dir))
+
+
+def first_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each package notification waited for its first answer from somebody else."""
+    return replies.first_reply(*_pkg_stg(spark, tables_dir))
+
+
+def quoted_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Package notifications that only quote an earlier one of their thread."""
+    return replies.quoted_packages(*_pkg_stg(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -199,17 +199,12 @@ def incremental_window(scanned: DataFrame, bound) -> DataFrame:
     )
 
 
-def message_search(
-    scanned: DataFrame,
-    keyword: str | None = None,
-    from_addr: str | None = None,
-    label: str | None = rules.DEFAULT_LABEL,
-    after=None,
+def matching(
+    scanned: DataFrame, keyword: str | None = None, from_addr: str | None = None, label: str | None = None, after=None
 ) -> DataFrame:
-    """Distinct ids of accepted envelopes matching every given condition.
+    """Accepted envelope rows that meet every given condition.
 
-    Cheap conditions (time, label, sender) run before any body is decoded;
-    an id matches when any of its copies does.
+    Cheap conditions (time, label, sender) run before any body is decoded.
     """
     rows = accepted(scanned)
     if after is not None:
@@ -222,6 +217,19 @@ def message_search(
     if keyword is not None:
         body = E.select_body(E.mime_nodes(F.col("payload")))["body"]
         rows = rows.filter(F.lower(body).contains(keyword.lower()))
+    return rows
+
+
+def message_search(
+    scanned: DataFrame,
+    keyword: str | None = None,
+    from_addr: str | None = None,
+    label: str | None = rules.DEFAULT_LABEL,
+    after=None,
+) -> DataFrame:
+    """Distinct ids of accepted envelopes matching every given condition;
+    an id matches when any of its copies does."""
+    rows = matching(scanned, keyword, from_addr, label, after)
     return rows.groupBy(F.col("id").alias("message_id")).agg(
         F.first("threadId", ignorenulls=True).alias("thread_id"), F.min("received_at").alias("received_at")
     )

@@ -39,3 +39,40 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
     numbered = fixed.join(offsets, "_pid").withColumn(name, position.cast("long"))
     return numbered.select(*df.columns, name)
+
+
+#: Rows that are put in order within one task when neighbours are compared.
+_BLOCK = 100_000
+
+
+def with_runs(df: DataFrame, group: list[str], order: list[Column], value: Column, suffix: str = "") -> DataFrame:
+    """Add ``position`` in the order of ``group`` and ``order`` (together a total
+    order), ``run`` and ``next_run``.
+
+    A run is a row of neighbours in one group with equal ``value`` (NULLs are
+    equal). ``run`` is the position of its first row, ``next_run`` that of the
+    first row after it, in whichever group; NULL at the very end. Neighbours
+    are compared in blocks of positions, not by group, so a group may hold any
+    share of the rows. Blocks pass on what they end and begin with in a table
+    of one row per block.
+    """
+    position, run, next_run = (name + suffix for name in ("position", "run", "next_run"))
+    block = F.floor((F.col(position) - 1) / _BLOCK)
+    keyed = with_global_position(df.withColumn("_key", F.struct(*group, value.alias("_value"))), [F.col(c).asc() for c in group] + order, position)
+    keyed = keyed.withColumn("_block", block)
+    ends = keyed.filter(F.col(position) % _BLOCK == 0).select((F.col("_block") + 1).alias("_block"), F.col("_key").alias("_before"))
+    in_block = Window.partitionBy("_block").orderBy(position)
+    before = F.coalesce(F.lag("_key").over(in_block), F.col("_before"))
+    starts = keyed.join(ends, "_block", "left").withColumn("_start", F.when(~F.col("_key").eqNullSafe(before), F.col(position)))
+    blocks = starts.groupBy("_block").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"))
+    across = Window.orderBy("_block")
+    blocks = blocks.select(
+        "_block",
+        F.max("_last").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.min("_first").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+    )
+    own = F.max("_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.min("_start").over(in_block.rowsBetween(1, Window.unboundedFollowing))
+    return starts.join(blocks, "_block").select(
+        *df.columns, position, F.coalesce(own, F.col("_earlier")).alias(run), F.coalesce(following, F.col("_later")).alias(next_run)
+    )

@@ -22,6 +22,7 @@ from mailsift.operators.extract import with_package_parse
 from mailsift.operators.messages import (
     accepted,
     load_bound,
+    matching,
     message_scan,
     message_search,
     normalize_raw,
@@ -113,19 +114,39 @@ def repair_staging(store: LayerStore, tag: str | None = None) -> DataFrame:
 
 
 def load_new(store: LayerStore, candidates: DataFrame, loaded_at: dt.datetime, tag: str | None = None) -> DataFrame:
-    """Append accepted envelope rows whose id the raw layer lacks (one row
-    per id), then repair staging. Returns the raw rows written."""
+    """Append accepted envelope rows whose id the raw layer lacks, the copy
+    received first for each id. Returns the raw rows written."""
     known = store.read("raw_emails").select(F.col("message_id").alias("id"))
-    fresh = accepted(candidates).join(known, "id", "left_anti")
-    rows = (
-        raw_flatten(fresh)
-        .dropDuplicates(["message_id"])
-        .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
-        .sortWithinPartitions("received_at", "message_id")
+    fresh = raw_flatten(accepted(candidates).join(known, "id", "left_anti"))
+    first = fresh.groupBy("message_id").agg(F.min_by(F.struct(*fresh.columns), "received_at").alias("row"))
+    rows = first.select("row.*").withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    return store.append("raw_emails", rows.sortWithinPartitions("received_at", "message_id"), tag=None if tag is None else f"{tag}-raw")
+
+
+def rebuild_staging(store: LayerStore) -> DataFrame:
+    """Normalise every raw message anew with the current rules and swap in the
+    rebuilt staging layer. Staged rows without a raw message stay.
+
+    Returns the new rows with ``change``: ``added``, ``kept``, ``same`` or
+    ``changed``, from a comparison of all columns but ``loaded_at`` with the
+    rows before. The comparison is written down first, so the layer is only
+    replaced by rows that are complete, and is read from that one copy.
+    """
+    columns = schemas.STG_EMAILS.fieldNames()
+    compared = F.struct(*[c for c in columns if c != "loaded_at"])
+    raw = store.read("raw_emails")
+    new = normalize_raw(raw).select("message_id", F.struct(*columns).alias("new"), compared.alias("now"))
+    old = store.read("stg_emails").select("message_id", F.struct(*columns).alias("old"), compared.alias("before"))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "kept")
+        .when(F.col("now").eqNullSafe(F.col("before")), "same")
+        .otherwise("changed")
     )
-    written = store.append("raw_emails", rows, tag=None if tag is None else f"{tag}-raw")
-    repair_staging(store, tag=None if tag is None else f"{tag}-stg")
-    return written
+    rows = new.join(old, "message_id", "full").select(F.coalesce("new", "old").alias("row"), change.alias("change")).select("row.*", "change")
+    rebuilt = store.keep("staging-rebuild", rows.sortWithinPartitions("received_at", "message_id"))
+    store.replace("stg_emails", rebuilt)
+    return rebuilt
 
 
 def ingest(
@@ -151,12 +172,12 @@ def ingest(
     quarantine(store, scanned, loaded_at)
     bound = load_bound(store.read("raw_emails"), as_of, days_back, reprocess)
     window = accepted(scanned).filter(F.col("received_at") >= F.lit(bound))
-    if keyword is not None or from_addr is not None or label is not None or max_results:
-        hits = message_search(window, keyword=keyword, from_addr=from_addr, label=label)
-        if max_results:
-            hits = result_cap(hits, max_results)
+    window = matching(window, keyword, from_addr, label)
+    if max_results:
+        hits = result_cap(message_search(window, label=None), max_results)
         window = window.join(hits.select(F.col("message_id").alias("id")), "id", "left_semi")
     written = load_new(store, window, loaded_at)
+    repair_staging(store)
     loaded = written.select("message_id", "thread_id", "received_at", "subject")
     return IngestResult(loaded=loaded, bound=bound, loaded_at=loaded_at)
 
@@ -183,8 +204,13 @@ def parse_pending(store: LayerStore, parsed_at: dt.datetime | None = None, tag:
     stg = store.read("stg_emails")
     parsed_ids = store.read("stg_package_emails").select("message_id")
     pending_keys = stg.select("message_id", "received_at").join(parsed_ids, "message_id", "left_anti")
-    pending = rows_for_keys(stg, pending_keys).select("message_id", "html_body")
-    return _reported(store.append("stg_package_emails", _extract(pending, parsed_at), tag=tag), stg, parsed_at)
+    return parse_staged(store, rows_for_keys(stg, pending_keys), stg, parsed_at, tag)
+
+
+def parse_staged(store: LayerStore, pending: DataFrame, staged: DataFrame, parsed_at: dt.datetime, tag: str | None = None) -> ParseResult:
+    """Extract the ``pending`` rows, which are among the ``staged`` ones and have no parse row, and append the results."""
+    parsed = _extract(pending.select("message_id", "html_body"), parsed_at)
+    return _reported(store.append("stg_package_emails", parsed, tag=tag), staged, parsed_at)
 
 
 def reparse_all(store: LayerStore, parsed_at: dt.datetime | None = None) -> ParseResult:
@@ -253,4 +279,6 @@ def nightly_run(
     summary = run_summary(
         store.read("raw_emails"), store.read("stg_emails"), store.read("stg_package_emails"), started, ended
     )
-    return RunResult(summary=store.append("run_summaries", summary), ingest=ingested, parse=parsed)
+    result = RunResult(summary=store.append("run_summaries", summary), ingest=ingested, parse=parsed)
+    store.merge_appends()
+    return result

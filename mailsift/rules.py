@@ -134,6 +134,17 @@ REPORT_HEADERS = {
     "open_items": "Open Items",
 }
 
+# Stages of the work at a site, with the date columns that begin and end them.
+STAGES = (
+    ("construction", "cx_start", "cx_complete"),
+    ("closeout", "raw_files_received", "cop_complete"),
+    ("revision", "revision_files_received", "revision_complete"),
+    ("48hr", "hr48_raw_files_received", "hr48_package_complete"),
+)
+
+# Date columns that may state a plan, so a date ahead is no error.
+PLANNED_COLUMNS = ("cx_start",)
+
 # Columns whose values are free-text dates, parsed for the report.
 DATE_COLUMNS = (
     "raw_files_received",

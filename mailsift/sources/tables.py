@@ -67,6 +67,12 @@ def read_layer(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _level(location: str) -> int:
+    """How many times the rows of a location have been written together with others."""
+    name = location.rsplit("/", 1)[-1]
+    return int(name.split("-")[1]) if name.startswith("merged-") else 0
+
+
 class LayerStore:
     """The raw, staging, parse and quarantine layers under one root folder."""
 
@@ -131,6 +137,37 @@ class LayerStore:
             self._publish(name, self.locations(name) + [location])
         return written
 
+    def keep(self, label: str, df: DataFrame) -> DataFrame:
+        """``df`` written beside the layers and read back, for results that several steps share."""
+        location = f"{self.root}/_kept/{label}-{uuid.uuid4().hex[:16]}"
+        df.write.parquet(location)
+        return self.spark.read.schema(df.schema).parquet(location)
+
+    def merge_appends(self, fan_in: int = 32) -> None:
+        """Write appends together, so a layer's locations stay few however often it is appended to.
+
+        When ``2 * fan_in`` locations of one size level are there, the oldest
+        ``fan_in`` become one of the next level. A row is thus written again
+        once per level, and levels grow with the logarithm of the number of
+        appends. The newest appends stay as they are, since a stream may still
+        repeat them.
+        """
+        for name in STORE_SCHEMAS:
+            level, found = 0, self.locations(name)
+            while True:
+                mine = [loc for loc in found if loc.startswith(f"{self.root}/{name}/") and _level(loc) == level]
+                if not any(_level(loc) >= level for loc in found if loc.startswith(f"{self.root}/{name}/")):
+                    break
+                if len(mine) >= 2 * fan_in:
+                    oldest = mine[:fan_in]
+                    rows = self.spark.read.schema(STORE_SCHEMAS[name]).parquet(*oldest)
+                    merged = self._write(name, rows, f"merged-{level + 1}-{uuid.uuid4().hex[:16]}")
+                    at = found.index(oldest[0])
+                    found = [loc for loc in found if loc not in oldest]
+                    found.insert(at, merged)
+                    self._publish(name, found)
+                level += 1
+
     def compact(self, name: str) -> None:
         """Write the whole layer anew to one location, in place of all its appends.
 

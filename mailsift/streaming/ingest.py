@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift import schemas
-from mailsift.operators.messages import accepted, message_scan
+from mailsift.operators.messages import accepted, message_scan, normalize_raw
 from mailsift.operators.view import counts_by_type
-from mailsift.plans.runs import load_new, parse_pending, quarantine
+from mailsift.plans.runs import load_new, parse_staged, quarantine
 from mailsift.sources import files
 from mailsift.sources.tables import STORE_SCHEMAS, LayerStore
 
@@ -64,16 +64,17 @@ def _process_batch(store: LayerStore, batch: DataFrame, batch_id: int, stream: s
     now = dt.datetime.now(dt.timezone.utc)
     scanned = message_scan(batch)
     quarantine(store, scanned, now, tag=f"{tag}-rejects")
-    load_new(store, scanned, now, tag=tag)
-    result = parse_pending(store, parsed_at=now, tag=f"{tag}-pkg")
-    stg_ids = store.read("stg_emails").select("message_id")
+    # Only the rows of this batch are staged and parsed; the nightly run sees to what other runs left open.
+    loaded = load_new(store, scanned, now, tag=tag)
+    staged = store.append("stg_emails", normalize_raw(loaded), tag=f"{tag}-stg")
+    result = parse_staged(store, staged, staged, now, tag=f"{tag}-pkg")
     added = (
         result.parsed.filter(F.col("parse_error").isNull())
-        .join(stg_ids, "message_id", "left_semi")
         .groupBy("package_type")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     store.append("type_counts", added, tag=f"{tag}-counts")
+    store.merge_appends()
 
 
 def start_ingest_stream(
