@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm import decontaminate, language, mixing, ngram_join, quality
-from mailsift.llm.text import rows_without, stored
+from mailsift.llm.text import rows_with, rows_without, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +34,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    groups = ngram_join.near_duplicates(docs)
-    return rows_without(docs, groups.filter(F.col("doc_id") != F.col("component_id")), "doc_id")
+    """Keeps the document with the smallest id of every group of near copies.
+
+    A row that stands several times in the table is kept once. Documents
+    without an id stay, and so do different ones that share an id.
+    """
+    groups = stored(ngram_join.near_duplicates(docs), "groups")
+    kept = rows_without(docs, groups.filter(F.col("doc_id") != F.col("component_id")), "doc_id")
+    repeated = stored(groups.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = rows_with(kept, repeated, "doc_id").select(*docs.columns).distinct()
+    return rows_without(kept, repeated, "doc_id").unionByName(once)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
