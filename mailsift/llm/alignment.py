@@ -1,8 +1,8 @@
 """Which tokens of two tokenizers cover the same text, and how common each pair is.
 
 Two tokens are linked where their bytes overlap. No token of either
-crosses the white space before a word, so a word with that space, called a unit
-here, is tokenised and aligned once, whatever stands around it.
+crosses the ends of a unit (``units``), so each is tokenised and aligned once,
+whatever stands around it.
 
 A first pass over the corpus finds all linked pairs of token ids. They get a
 minimal perfect hash, which numbers them without gaps, so counts fit into dense
@@ -15,8 +15,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.hashing import chunks, mixed, ranges
+from mailsift.llm.memo import Memo, kept
 from mailsift.llm.text import stored
-from mailsift.llm.token_files import created, opened
+from mailsift.llm.token_files import byte_characters, created, opened
+from mailsift.llm.units import units
 from mailsift.sources.files import new_run_dir
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -38,21 +40,12 @@ _PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-
 
 #: White space or a mark within a token, after what it never follows where text is cut.
 _CROSSING = re.compile("[^▁]▁|[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?)]")
-_LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
-_MARKS = np.isin(np.arange(256), list(b".,;:!?)"))
 
 _CHUNK_BYTES = 8 << 20
 _SHARDS = 64  # parts of the index, each built by one task
 _FAN_IN = 32  # vectors that one task adds up
 
 
-def byte_texts() -> dict[str, int]:
-    """The byte that each character of byte-level tokens stands for."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 class Tokenizers:
     """Two tokenizers and what each of their tokens spells."""
 
@@ -65,67 +58,62 @@ class Tokenizers:
         names = [(self.second.id_to_piece(i), self.second.is_byte(i)) for i in range(self.second.get_piece_size())]
         if any(_CROSSING.search(name) for name, _ in names):
             raise ValueError(f"{pieces} has tokens that cross the ends of words")
-        byte_of = byte_texts()
-        self.characters = {b: character for character, b in byte_of.items()}
+        self.characters = byte_characters()
+        byte_of = {character: b for b, character in enumerate(self.characters)}
         special = {i: token.content.encode() for i, token in self.first.get_added_tokens_decoder().items()}
         tokens = sorted((i, token) for token, i in self.first.get_vocab().items())
-        self.bytes_a = [special.get(i) or bytes(map(byte_of.__getitem__, token)) for i, token in tokens]
+        bytes_a = [special.get(i) or bytes(map(byte_of.__getitem__, token)) for i, token in tokens]
         self.bytes_b = [bytes([int(name[1:-1], 16)]) if is_byte else name.replace("▁", " ").encode() for name, is_byte in names]
-        self.size_a, self.size_b = (np.array(list(map(len, spelled))) for spelled in (self.bytes_a, self.bytes_b))
+        self.size_a, self.size_b = (np.array(list(map(len, spelled))) for spelled in (bytes_a, self.bytes_b))
         self._before = len(self.second.encode("x"))
-        self._known: dict[bytes, tuple[list[int], list[int]]] = {}
+        self._known: dict[bytes, bytes] = {}
+        self.spelled = Memo(self._spelled)
 
     def _first_ids(self, unit: bytes) -> list[int]:
+        """Letters are merged together, so for them the pattern can be left out."""
+        merge = self.first.model.tokenize
+        spaced = unit[:1] == b" "
+        bare = unit[spaced:]
+        if bare.isalpha():  # ASCII letters stand for themselves
+            return [token.id for token in merge("Ġ" * spaced + bare.decode())]
         text = unit.decode()
-        if text.removeprefix(" ").isalpha():  # letters are merged together, without a pattern
-            return [t.id for t in self.first.model.tokenize("".join(map(self.characters.__getitem__, unit)))]
+        if text[spaced:].isalpha():
+            return [token.id for token in merge("".join([self.characters[b] for b in unit]))]
         if text.isascii() and text.replace("\n", "").isprintable():
-            pieces = _PIECES.findall(text)
-            return [t.id for piece in pieces for t in self.first.model.tokenize(piece.replace(" ", "Ġ").replace("\n", "Ċ"))]
+            return [t.id for piece in _PIECES.findall(text) for t in merge(piece.replace(" ", "Ġ").replace("\n", "Ċ"))]
         return self.first.encode(text, add_special_tokens=False).ids
 
-    def encode(self, units: list[bytes]) -> list[tuple[list[int], list[int]]]:
-        """Tokens of both kinds for every unit; none if either kind doesn't spell it."""
-        if len(self._known) > 300_000:
-            self._known.clear()
-        new = [unit for unit in units if unit not in self._known]
+    def encode(self, units: list[bytes]) -> list[bytes]:
+        """Tokens of every unit as 32-bit numbers: how many the first kind has, then both kinds'.
+
+        Byte-level tokens spell any text. A unit that the others don't spell has no tokens.
+        """
+        known = self._known
+        if len(known) > 500_000:
+            known.clear()
+        new = [unit for unit in units if unit not in known]
         # A space is put before a text; after a letter a unit's own white space stays as it is.
         seconds = self.second.encode(["x" + unit.decode() for unit in new], num_threads=1)
         for unit, b in zip(new, seconds):
-            a, b = self._first_ids(unit), b[self._before :]
-            spelled = b"".join([self.bytes_a[i] for i in a]) == unit == b"".join([self.bytes_b[i] for i in b])
-            self._known[unit] = (a, b) if spelled else ([], [])
-        return [self._known[unit] for unit in units]
+            b = b[self._before :]
+            if b"".join([self.bytes_b[i] for i in b]) == unit:
+                a = self._first_ids(unit)
+                known[unit] = array("I", [len(a), *a, *b]).tobytes()
+            else:
+                known[unit] = bytes(4)
+        return [known[unit] for unit in units]
 
-
-def units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Every text, after a space, cut into units; and where each text's units begin.
-
-    A cut is made before a space or line end that follows a character which is
-    no white space of any kind, and before a mark that follows a letter. Where
-    bytes leave open what a character is there is no cut.
-    """
-    texts = pc.binary_join_element_wise(" ", texts.fill_null(""), "").cast(pa.large_binary())
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(texts.buffers()[2], np.uint8)[: bounds[-1]]
-    last, second, third = (np.concatenate([np.full(k, 32, np.uint8), raw])[: len(raw)] for k in (1, 2, 3))
-    continued = (second >= 0x80) & (second < 0xC0)
-    visible = (last > 32) & (last < 127)
-    # Beyond ASCII, white space has the first bytes C2, E1, E2 and E3 only.
-    visible |= (last >= 0x80) & ((second > 0xC2) | continued & ((third < 0xC0) | (third == 0xE0) | (third > 0xE3)))
-    letter = _LETTERS[last] | (second == 0xC3) & (last != 0x97) & (last != 0xB7)
-    cut = ((raw == 32) | (raw == 10)) & visible | _MARKS[raw] & letter
-    cut[bounds[:-1]] = True
-    starts = np.flatnonzero(cut)
-    offsets = np.append(starts, len(raw)).astype(np.int64)
-    cut_up = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), texts.buffers()[2]])
-    return cut_up, np.searchsorted(starts, bounds)
+    def _spelled(self, tokens: bytes) -> bytes:
+        n, *both = array("I", tokens)
+        return spelled_groups(both[:n], both[n:], self.size_a, self.size_b)
 
 
 class Aligned(NamedTuple):
     """Texts as numbers of their distinct units, which are aligned."""
 
-    tokens: list[tuple[list[int], list[int]]]  # of every distinct unit
+    tokens: list[bytes]  # of every distinct unit
+    n_a: np.ndarray
+    n_b: np.ndarray
     index: np.ndarray  # units of all texts
     starts: np.ndarray  # where each text's units begin
     whole: np.ndarray  # whether a text has tokens: it is not empty, and all of its units have some
@@ -140,16 +128,20 @@ def aligned(texts: pa.Array, tokenizers: Tokenizers) -> Aligned:
     words = cut_up.dictionary_encode()
     index = words.indices.to_numpy().astype(np.int64)
     tokens = tokenizers.encode(words.dictionary.to_pylist())
-    a, b = (np.fromiter(chain.from_iterable(kind), np.int64) for kind in zip(*tokens))
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+    flat, first = np.frombuffer(b"".join(tokens), np.uint32).astype(np.int64), np.cumsum(sizes) - sizes
+    n_a = flat[first]
+    n_b = sizes - 1 - n_a
+    a, b = flat[ranges(first + 1, n_a)], flat[ranges(first + 1 + n_a, n_b)]
     ends_a, ends_b = np.cumsum(tokenizers.size_a[a]), np.cumsum(tokenizers.size_b[b])
     link_ends = _distinct(np.concatenate([ends_a, ends_b]))
     pairs = a[np.searchsorted(ends_a, link_ends)] << 32 | b[np.searchsorted(ends_b, link_ends)]
     both = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]
-    filled = np.array([bool(unit[0]) for unit in tokens])
+    filled = n_a > 0
     unit_ends = np.cumsum(np.where(filled, pc.binary_length(words.dictionary).to_numpy(), 0))
     links, groups = (np.diff(np.searchsorted(ends, unit_ends, side="right"), prepend=0) for ends in (link_ends, both))
     whole = (pc.binary_length(texts).fill_null(0).to_numpy() > 0) & np.logical_and.reduceat(filled[index], starts[:-1])
-    return Aligned(tokens, index, starts[:-1], whole, pairs, links, groups)
+    return Aligned(tokens, n_a, n_b, index, starts[:-1], whole, pairs, links, groups)
 
 
 def _distinct(numbers: np.ndarray) -> np.ndarray:
@@ -370,7 +362,7 @@ def align(documents: DataFrame, byte_level: str | None = None, pieces: str | Non
     folder = new_run_dir(documents.sparkSession, "pairs")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, found = Tokenizers(*paths), Tally()
+        tokenizers, found = kept(("aligned", *paths), lambda: Tokenizers(*paths)), Tally()
         for batch in batches:
             for a, b in chunks(batch["text"], _CHUNK_BYTES):
                 found.add(*_document_counts(aligned(batch["text"][a:b], tokenizers)))
@@ -383,7 +375,7 @@ def align(documents: DataFrame, byte_level: str | None = None, pieces: str | Non
     count_files, highest = _write_counts(_summed(tallies, index), index, folder)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, number = Tokenizers(*paths), PairIndex(index)
+        tokenizers, number = kept(("aligned", *paths), lambda: Tokenizers(*paths)), PairIndex(index)
         counts_of = {k: np.frombuffer(opened(file).read_buffer(), np.int64) for k, file in count_files.items()}
         all_counts = np.concatenate([*(counts_of[k] for k in number.bases), np.zeros(1, np.int64)])  # the last is for unknown pairs
         for batch in batches:
@@ -395,10 +387,9 @@ def align(documents: DataFrame, byte_level: str | None = None, pieces: str | Non
                 which = np.searchsorted(pairs, chunk.pairs)
                 edges = np.append(0, np.cumsum(chunk.links))
                 summed = lambda numbers: np.diff(np.append(0, np.cumsum(numbers[which]))[edges])
-                n_a, n_b = (np.fromiter(map(len, kind), np.int64) for kind in zip(*chunk.tokens))
-                of_unit = (n_a, n_b, chunk.groups, chunk.links, summed(best), summed(counts))
+                of_unit = (chunk.n_a, chunk.n_b, chunk.groups, chunk.links, summed(best), summed(counts))
                 columns = [np.where(chunk.whole, np.add.reduceat(values[chunk.index], chunk.starts), 0) for values in of_unit]
-                spelled = np.array([spelled_groups(*unit, tokenizers.size_a, tokenizers.size_b) for unit in chunk.tokens], object)[chunk.index]
+                spelled = np.array([tokenizers.spelled[unit] for unit in chunk.tokens], object)[chunk.index]
                 edges = [*chunk.starts, len(spelled)]
                 groups = [b";".join(spelled[a:b]).decode() if whole else "" for a, b, whole in zip(edges, edges[1:], chunk.whole)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][start:stop], *map(pa.array, columns), pa.array(groups)], [*NAMES, "groups"])

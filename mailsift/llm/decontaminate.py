@@ -27,7 +27,6 @@ PASSAGE_WORDS = 128
 THRESHOLD = 0.5
 OVERLAP = 0.6
 GRAM = 3
-SHORT_WORDS = 9  # a changed word leaves under OVERLAP of the trigrams of an answer up to this long
 DRIFT = 3  # words by which a changed question may move its answer
 BLOCK_ITEMS = 16
 INDEX_ITEMS = 20_000
@@ -78,7 +77,8 @@ def build_index(questions: list[str | None], answers: list[str | None]) -> Index
     order = np.lexsort((number, at))
     ceilings = np.zeros((len(terms), -(-len(words) // BLOCK_ITEMS)), np.float32)
     np.maximum.at(ceilings, (at, number // BLOCK_ITEMS), weight)
-    grams = [tuple(np.unique(ngram_hashes(of(k, i), GRAM)) for k in (0, 1)) for i in range(len(words))]
+    # A part too short for an n-gram is judged by the whole item.
+    grams = [tuple(np.unique(ngram_hashes(of(k, i) if len(of(k, i)) >= GRAM else words[i], GRAM)) for k in (0, 1)) for i in range(len(words))]
     passage = max(PASSAGE_WORDS, 2 * int(lengths.max(initial=0)))
     both = [(of(0, i), of(1, i)) for i in range(len(words))]
     return Index(terms, np.append(0, np.cumsum(df)), number[order], weight[order], ceilings, grams, both, passage)
@@ -150,10 +150,11 @@ def leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Every passage of
     every document is a query. The overlaps are the shares of the item's word
-    trigrams found in the passage, in any case; both must reach ``overlap``, and a part of
-    fewer than three words counts as found. For an answer of up to ``SHORT_WORDS``
-    words, the share of its words that follow the question in order counts where
-    it is higher. Null and empty texts match nothing. The items are
+    trigrams found in the passage, in any case; both must reach ``overlap``. A part of
+    fewer than three words is judged by the trigrams of the whole item, and an
+    item of one or two words proves nothing and is never found. For the answer,
+    the share of its words that follow the question in order counts where it is
+    higher. Null and empty texts match nothing. The items are
     read in parts of ``index_items``, so an index always fits a task, and the
     documents are searched once for each part.
     """
@@ -174,9 +175,9 @@ def leaks(
                     words, first = word_hashes(batch.column("text")[begin:stop], LETTER_OR_DIGIT)
                     for row, start, end, item, score in _search(index, words, first, threshold):
                         present = ngram_hashes(words[start:end], GRAM)
-                        shares = [float(np.isin(grams, present).mean()) if len(grams) else 1.0 for grams in index.grams[item]]
+                        shares = [float(np.isin(grams, present).mean()) if len(grams) else 0.0 for grams in index.grams[item]]
                         question, answer = index.words[item]
-                        if shares[0] >= overlap > shares[1] and len(answer) <= SHORT_WORDS:
+                        if shares[0] >= overlap > shares[1] and len(answer):
                             shares[1] = max(shares[1], _after_question(question, answer, words[start:end], present))
                         if min(shares) >= overlap:
                             key = (begin + row, item)

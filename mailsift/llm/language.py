@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.memo import Memo
+from mailsift.llm.hashing import chunks
+from mailsift.llm.memo import Memo, tidy
 
 SAMPLE_DOCUMENTS = 200
 SAMPLE_WORDS = 4000
@@ -27,7 +28,6 @@ SPARE_PIECES = 10  # a text of a few letters proves little
 ENOUGH_TEXTS = 20
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _WORD = re.compile(r"[^\W\d_]+")
 _FIELD = 40  # bits of a packed count
 
@@ -147,8 +147,8 @@ def detector(texts: dict[str, str], most: dict[str, float] | None = None) -> Cal
         low = (1 << _FIELD) - 1
         for column in columns:
             languages, scores, rates = [], [], []
-            for text in column.to_pylist():
-                if not names or text is None or not _LETTER.search(text):
+            for text in (text for a, b in chunks(column) for text in column[a:b].to_pylist()):
+                if not names or text is None or not any(map(str.isalpha, text)):
                     languages.append(UNDETERMINED)
                     scores.append(0.0)
                     rates.append(None)

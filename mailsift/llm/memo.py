@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
+
+import pyarrow as pa
 
 
 class Memo(dict):
@@ -24,3 +29,32 @@ class Memo(dict):
             self.clear()
         value = self[key] = self._function(key)
         return value
+
+
+def kept(key: tuple, make: Callable):
+    """``make()``, or what it made for ``key`` in an earlier task of the same worker process.
+
+    For vocabularies and what has been looked up in them, which take longer to
+    load than many tasks last.
+    """
+    home = sys.modules.setdefault("mailsift_worker_state", ModuleType("mailsift_worker_state"))
+    if key not in home.__dict__:
+        home.__dict__[key] = make()
+    return home.__dict__[key]
+
+
+def tidy(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``function`` over the batches of a task, after which its memory goes back to the system.
+
+    A worker process lives on after its task, and would else keep all that it
+    once needed while other tasks run beside it.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+        if trim:
+            trim(0)
+
+    return run

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.hashing import chunks, mixed, ngram_hashes, word_hashes
+from mailsift.llm.memo import tidy
 from mailsift.llm.text import rows_with, stored
 from mailsift.operators.components import connected_components
 
@@ -35,6 +36,7 @@ CELL_SETS = 256
 FAMILY_SETS = 16_384
 FREQUENT = 8
 FREQUENT_KEPT = 200_000
+HANDED_ON = 500_000  # n-grams that a task gathers before it hands them on
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -75,7 +77,11 @@ def _describe(documents: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "digest", "counted"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, digest long, counted long")
+    return documents.select("doc_id", "text").mapInArrow(tidy(describe), f"doc_id {kind}, n_shingles long, digest long, counted long")
+
+
+def _two_columns(grams: list[np.ndarray], digests: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(digests))], ["shingle", "digest"])
 
 
 def _counted_shingles(documents: DataFrame, n: int, percent: int) -> DataFrame:
@@ -84,15 +90,20 @@ def _counted_shingles(documents: DataFrame, n: int, percent: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            grams, digests = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            grams, digests, held = [], [], 0
             for g in shingle_sets(batch.column("text"), n):
                 if len(g) and (digest := _digest(g)) not in seen:
                     seen.add(digest)
                     grams.append(_sampled(g, percent))
                     digests.append(np.full(len(grams[-1]), digest))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(digests))], ["shingle", "digest"])
+                    held += len(grams[-1])
+                if held > HANDED_ON:
+                    yield _two_columns(grams, digests)
+                    grams, digests, held = [], [], 0
+            if grams:
+                yield _two_columns(grams, digests)
 
-    return documents.select("text").mapInArrow(emit, "shingle long, digest long")
+    return documents.select("text").mapInArrow(tidy(emit), "shingle long, digest long")
 
 
 def _first_shingles(sets: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -113,7 +124,7 @@ def _first_shingles(sets: DataFrame, n: int, percent: int, frequent: tuple[np.nd
                 out.append((np.full(len(place), digest), mixed(first[place] + size).view(np.int64), place))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["digest", "shingle", "place"])
 
-    return sets.select("digest", "text").mapInArrow(emit, "digest long, shingle long, place long")
+    return sets.select("digest", "text").mapInArrow(tidy(emit), "digest long, shingle long, place long")
 
 
 def in_order(grams: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -15,89 +15,103 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.hashing import chunks, ranges
-from mailsift.llm.memo import Memo
+from mailsift.llm.memo import kept
+from mailsift.llm.units import units
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
 #: Stands for a null document id in the files.
 NO_ID = np.iinfo(np.int64).min
 
-_CHUNK_BYTES = 8 << 20
-
-
-def word_encoder(path: str) -> Callable[[str], list[int]]:
-    """Function that gives the token ids of a word without spaces.
-
-    The tokenizer's own pattern cuts words of plain characters into pieces, so
-    each piece is looked up or merged once, whatever stands around it. All
-    other words, and those that may hold a special token, go through the whole
-    tokenizer.
-    """
-    import regex
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    whole = lambda word: tokenizer.encode(word, add_special_tokens=False).ids
-    pattern = _lower_case_pattern(json.loads(tokenizer.to_str()))
-    if pattern is None:
-        return whole
-    cut = regex.compile(pattern).findall
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    merged = Memo(lambda piece: [token.id for token in tokenizer.model.tokenize(piece)])
-    others = Memo(whole)
-
-    def encode(word: str) -> list[int]:
-        plain = word.rstrip(".,;:!?")
-        if word.isascii() and word.isprintable() and not any(token in word for token in special):
-            return [i for piece in cut(word.lower()) for i in merged[piece]]
-        if len(plain) < len(word) and plain[-1:].isalpha():  # letters never share a token with what ends a sentence
-            return others[plain] + merged[word[len(plain) :]]
-        return others[word]
-
-    return encode
-
-
-def _lower_case_pattern(definition: dict) -> str | None:
-    """What a piece is, if the tokenizer changes plain text only to lower case before it cuts it by a pattern."""
+#: ASCII letters in lower case, and spaces for line ends.
+_FOLDED = np.frombuffer(bytes(range(256)).lower().replace(b"\n", b" "), np.uint8)
+
+_CHUNK_BYTES = 16 << 20
+
+
+class WordTokens:
+    """Token ids of words, as bytes of 32-bit numbers; a word that comes again is looked up."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.letters = _lower_cases(json.loads(self.tokenizer.to_str()))
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.characters = byte_characters()
+        self.known: dict[bytes, bytes] = {}
+
+    def fold(self, texts: pa.Array) -> np.ndarray | None:
+        """Bytes that make equal what the tokenizer treats alike, unless ``texts`` may hold special tokens."""
+        data = texts.cast(pa.large_binary()).buffers()[2]
+        lower = data.to_pybytes().lower() if data else b""
+        return _FOLDED if self.letters and not any(token in lower for token in self.special) else None
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        known = self.known
+        if len(known) > 700_000:
+            known.clear()
+        for word in words:
+            if word not in known:
+                known[word] = array("I", self._encode(word)).tobytes()
+        return [known[word] for word in words]
+
+    def _encode(self, word: bytes) -> list[int]:
+        """Letters are merged as one piece, so for them most steps of the tokenizer can be left out."""
+        bare = word.removeprefix(b" ")
+        merge = self.tokenizer.model.tokenize
+        if self.letters and bare.isalpha() and bare.islower():
+            return [token.id for token in merge(bare.decode())]
+        text = word.decode()
+        lower = unicodedata.normalize("NFC", text.removeprefix(" ")).lower()
+        if self.letters and lower.isalpha() and "Σ" not in text:
+            return [token.id for token in merge("".join(map(self.characters.__getitem__, lower.encode())))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _lower_cases(definition: dict) -> bool:
+    """Whether the tokenizer changes letters only to lower case, and merges neighbouring ones together."""
     steps = lambda part, key: [step["type"] for step in (part or {}).get(key, [])]
-    first = (definition["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
-    known = (
+    return (
         steps(definition["normalizer"], "normalizers") == ["NFC", "Replace", "Lowercase"]
         and steps(definition["pre_tokenizer"], "pretokenizers") == ["Split", "ByteLevel"]
-        and first["behavior"] == "Removed"
-        and first["invert"]
+        and r"[\p{L}]+" in definition["pre_tokenizer"]["pretokenizers"][0]["pattern"].get("Regex", "")
     )
-    return first["pattern"].get("Regex") if known else None
 
 
-def encode_texts(texts: pa.Array, encode: Callable[[str], list[int]], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all ``texts``, each closed by ``end``, and each text's number of tokens.
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level tokens."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = iter(range(256, 512))
+    return [chr(b if b in visible else next(hidden)) for b in range(256)]
 
-    Words are cut at spaces and line ends, and a word that comes again is encoded once.
-    """
-    lists = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
-    words = lists.flatten().dictionary_encode()
-    index = words.indices.to_numpy().astype(np.int64)
-    known = [encode(word) for word in words.dictionary.to_pylist()]
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    pool = np.fromiter((i for ids in known for i in ids), np.uint32, sizes.sum())
+
+def encode_texts(texts: pa.Array, encode: WordTokens, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all ``texts``, each closed by ``end``, and each text's number of tokens."""
+    cut_up, first = units(texts, encode.fold(texts))
+    words = cut_up.dictionary_encode()
+    index = words.indices.to_numpy()
+    ids = encode(words.dictionary.to_pylist())
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    pool = np.frombuffer(b"".join(ids), np.uint32)
     word_sizes = sizes[index]
-    text_of_word = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+    text_of_word = np.repeat(np.arange(len(texts)), np.diff(first))
     starts = np.cumsum(word_sizes) - word_sizes + text_of_word  # an end token for every text before
-    lengths = np.bincount(text_of_word, word_sizes, len(texts)).astype(np.int64) + 1
+    lengths = np.add.reduceat(word_sizes, first[:-1]) + 1
     tokens = np.full(lengths.sum(), end, np.uint32)
     tokens[ranges(starts, word_sizes)] = pool[ranges((np.cumsum(sizes) - sizes)[index], word_sizes)]
     return tokens, lengths
@@ -126,7 +140,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
         for batch in batches:
             for a, b in chunks(batch["text"], _CHUNK_BYTES):
                 if not outputs:
-                    encode = word_encoder(path)
+                    encode = kept(("words", path), lambda: WordTokens(path))
                     outputs = [created(f"{file}.{kind}") for kind in ("tokens", "offsets", "documents")]
                 tokens, lengths = encode_texts(batch["text"][a:b], encode, end)
                 offsets = n_tokens + np.cumsum(lengths) - lengths

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.text import stored
+from mailsift.sources.files import new_run_dir
 
 #: What the type names of parameters admit, as patterns over the types of JSON values.
 JSON_TYPES = {
@@ -64,32 +65,37 @@ def _argument_errors(arguments: Column, parameters: Column) -> Column:
 
 
 def _in_order(calls: DataFrame) -> DataFrame:
-    """``calls`` with ``step``: 0 for those that use no result, else one more than the last they use.
+    """``calls`` with ``step``: a call's step is above those of all calls whose results it uses.
 
-    Calls in a circle, or that use one, have no step. Every round places all
-    calls whose needs are placed, so there are as many rounds as steps.
+    Where a conversation's calls use only results of earlier turns, the turn is
+    the step. Other conversations are ordered in rounds, each of which takes
+    the calls that wait for no other and writes down what is left, so a round
+    never reads more than the one before. Calls in a circle, or that use one,
+    have no step.
     """
     key = ["conv_id", "call_id"]
-    needs = calls.select(*key, F.explode(used_results(F.col("arguments"))).alias("needed"))
-    present = calls.select("conv_id", F.col("call_id").alias("needed"))
-    needs = stored(needs.join(present, ["conv_id", "needed"]), "needs")
-    placed = stored(calls.select(*key).join(needs, key, "left_anti").withColumn("step", F.lit(0)), "steps")
-    waiting = needs
-    while not waiting.isEmpty():
-        met = placed.select("conv_id", F.col("call_id").alias("needed"), "step")
-        ready = (
-            waiting.join(met, ["conv_id", "needed"], "left")
-            .groupBy(*key)
-            .agg((F.max("step") + 1).alias("step"), F.count_if(F.col("step").isNull()).alias("open"))
-            .filter("open = 0")
-            .select(*key, "step")
-        )
-        ready = stored(ready, "steps")
-        if ready.isEmpty():
-            break
-        placed = placed.unionByName(ready)
-        waiting = stored(waiting.join(ready, key, "left_anti"), "needs")
-    return calls.join(placed, key, "left")
+    present = calls.select("conv_id", F.col("call_id").alias("needed"), F.col("call_turn").alias("needed_turn"))
+    needs = calls.select(*key, "call_turn", F.explode(used_results(F.col("arguments"))).alias("needed")).join(present, ["conv_id", "needed"])
+    is_early = F.coalesce(F.col("needed_turn") < F.col("call_turn"), F.lit(False))
+    mixed = stored(needs.filter(~is_early).select("conv_id").distinct(), "mixed-order")
+    if mixed.isEmpty():
+        return calls.withColumn("step", F.col("call_turn").cast("long"))
+    waiting = stored(needs.join(mixed, "conv_id", "left_semi").select(*key, "needed"), "needs")
+    left = stored(calls.join(mixed, "conv_id", "left_semi").select(*key), "calls-left")
+    folder, step = new_run_dir(calls.sparkSession, "steps"), 0
+    ready = stored(left.join(waiting, key, "left_anti"), "ready")
+    while not ready.isEmpty():
+        ready.write.parquet(f"{folder}/step={step}")
+        left = stored(left.join(ready, key, "left_anti"), "calls-left")
+        waiting = stored(waiting.join(ready.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_anti"), "needs")
+        ready, step = stored(left.join(waiting, key, "left_anti"), "ready"), step + 1
+    early = calls.join(mixed, "conv_id", "left_anti").withColumn("step", F.col("call_turn").cast("long"))
+    late = calls.join(mixed, "conv_id", "left_semi")
+    if not step:
+        return early.unionByName(late.withColumn("step", F.lit(None).cast("long")))
+    kinds = {f.name: f.dataType.simpleString() for f in calls.schema}
+    placed = calls.sparkSession.read.schema(f"conv_id {kinds['conv_id']}, call_id {kinds['call_id']}, step long").parquet(folder)
+    return early.unionByName(late.join(placed, key, "left"))
 
 
 def link(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -100,7 +106,7 @@ def link(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``content``; ``tools`` has ``name``, unique, and ``parameters``, an array of
     ``name``, ``type`` and ``required``. Returns ``name``, ``arguments`` and
     ``result`` in canonical JSON (a result that is no JSON becomes a JSON
-    string), ``errors``, the turns, ``step`` in the order of use, and
+    string), ``errors``, the turns, ``step`` (calls come after those whose results they use), and
     ``exchange``, all of it as one canonical JSON object. Where an identifier
     is repeated in a conversation the first message of each role counts and
     ``errors`` says so. Messages without an identifier can't be linked and

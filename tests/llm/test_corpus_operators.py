@@ -306,8 +306,8 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     ]
     got = {r.call_id: r for r in tool_calls.link(spark.createDataFrame(rows, "conv_id long, turn int, role string, call_id string, name string, content string"), tools).collect()}
     assert {k: (r.step, r.errors) for k, r in got.items()} == {
-        "a": (0, ["n is not integer"]),
-        "b": (1, []),
+        "a": (1, ["n is not integer"]),
+        "b": (5, []),
         "c": (None, ["no result", "circular use"]),
         "d": (None, ["no result", "circular use"]),
         "e": (0, ["unknown tool", "no result"]),
@@ -315,3 +315,51 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     }
     assert got["a"].result == '{"a":{"c":2,"d":1},"z":1}' and got["b"].result == '"plain text"'
     assert json.loads(got["b"].exchange)["arguments"] == {"n": 2, "q": {"$result": "a"}}
+
+
+def test_calls_come_after_those_that_they_use(spark):
+    """A long chain in order of turns, and random uses in which some go forwards."""
+    r = random.Random(5)
+    use = lambda ids: json.dumps({f"a{k}": {"$result": i} for k, i in enumerate(ids)})
+    calls = {(1, str(k)): [str(k - 1)] if k else [] for k in range(1000)}
+    for conv in range(2, 12):
+        order = r.sample(range(8), 8)  # a call may use those before it here, whatever their turns
+        calls |= {(conv, str(i)): [str(j) for j in order[:at] if r.random() < 0.3] for at, i in enumerate(order)}
+    rows = [(conv, int(i), "assistant", i, "t", use(needed)) for (conv, i), needed in calls.items()]
+    tools = spark.createDataFrame([], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    linked = tool_calls.link(spark.createDataFrame(rows, "conv_id long, turn int, role string, call_id string, name string, content string"), tools)
+    step = {(x.conv_id, x.call_id): x.step for x in linked.select("conv_id", "call_id", "step").collect()}
+    assert all(step[conv, i] > step[conv, j] for (conv, i), needed in calls.items() for j in needed)
+
+
+def test_digits_alone_have_no_language(spark):
+    detect = language.detector({"en": " the and ", "de": " der und "})
+    texts = spark.createDataFrame([("10² ½",), ("and",), (None,)], "text string")
+    assert [x.f.lang_pred for x in texts.select(detect("text").alias("f")).collect()] == ["und", "en", "und"]
+
+
+def test_short_items_prove_no_leak(spark):
+    docs = spark.createDataFrame([(1, "we went home and slept"), (2, "what is the capital of France? Paris"), (3, "Paris is a town")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "Home", ""), ("b", "What is the capital of France?", "Paris"), ("c", "", "Paris")], "item_id string, question string, answer string")
+    assert {(x.doc_id, x.item_id) for x in decontaminate.leaks(docs, items).collect()} == {(2, "b")}
+
+
+def test_all_stages_of_the_corpus_pipeline(spark, tmp_path):
+    """Good, repeated, near, leaked and poor texts, each in the stage that should see to it."""
+    *good, other = [" ".join(made_texts(90, seed=100 + i, size=2)) for i in range(61)]
+    leaked = " the old miller counted eleven silver coins beside a frozen river at dawn. he kept nine of them."
+    texts = [*good, good[0], good[1] + " end", other + leaked, "too short", None, ""]
+    rows = [(i, t, "en", f"s{i % 2}", 0) for i, t in enumerate(texts)]
+    rows.append(rows[5])  # a row that stands twice
+    kind = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, kind).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leaked.strip())], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        kept[name] = sorted(r.doc_id for r in docs.select("doc_id").collect())
+    n = len(good)
+    assert kept["quality rules"] == sorted([*range(n + 3), 5]) == kept["language"]
+    assert kept["near duplicates"] == [*range(n), n + 2]
+    assert kept["benchmark items"] == [*range(n)]
+    assert set(kept["source mix"]) <= set(range(n))
