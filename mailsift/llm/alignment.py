@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.hashing import chunks, mixed, ranges
-from mailsift.llm.memo import Memo, kept
+from mailsift.llm.memo import Memo, kept, tidy
 from mailsift.llm.text import stored
 from mailsift.llm.token_files import byte_characters, created, opened
 from mailsift.llm.units import units
@@ -67,7 +67,7 @@ class Tokenizers:
         self.size_a, self.size_b = (np.array(list(map(len, spelled))) for spelled in (bytes_a, self.bytes_b))
         self._before = len(self.second.encode("x"))
         self._known: dict[bytes, bytes] = {}
-        self.spelled = Memo(self._spelled)
+        self.spelled = Memo(self._spelled, 150_000)
 
     def _first_ids(self, unit: bytes) -> list[int]:
         """Letters are merged together, so for them the pattern can be left out."""
@@ -370,7 +370,7 @@ def align(documents: DataFrame, byte_level: str | None = None, pieces: str | Non
         if len(pairs):
             yield pa.RecordBatch.from_pydict({"pairs": [pairs], "counts": [counts]})
 
-    tallies = stored(documents.select("text").mapInArrow(tally, "pairs array<long>, counts array<long>"), "tallies")
+    tallies = stored(documents.select("text").mapInArrow(tidy(tally), "pairs array<long>, counts array<long>"), "tallies")
     index = _write_index(tallies.select(F.explode("pairs").alias("pair")).distinct(), folder)
     count_files, highest = _write_counts(_summed(tallies, index), index, folder)
 
@@ -396,7 +396,7 @@ def align(documents: DataFrame, byte_level: str | None = None, pieces: str | Non
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     columns = ", ".join(f"{name} long" for name in NAMES[1:])
-    return documents.select("doc_id", "text").mapInArrow(look_up, f"doc_id {kind}, {columns}, groups string")
+    return documents.select("doc_id", "text").mapInArrow(tidy(look_up), f"doc_id {kind}, {columns}, groups string")
 
 
 NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
