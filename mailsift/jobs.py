@@ -23,7 +23,7 @@ from mailsift.functions.envelope import received_at
 from mailsift.operators import classify, extract, messages, metrics, replies, report, sites, threads, view
 from mailsift.plans import runs
 from mailsift.sources.files import new_run_dir
-from mailsift.sources.tables import LayerStore, read_envelopes, read_layer, table_path
+from mailsift.sources.tables import LayerStore, read_envelopes, read_layer, spread_rows, table_path
 from mailsift.streaming import ingest as streaming
 
 LAYER_NAMES = ("raw_emails", "stg_emails", "stg_package_emails")
@@ -224,54 +224,63 @@ def _stg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _layer(spark, tables_dir, "stg_emails")
 
 
+def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_rows(_stg(spark, tables_dir).select("message_id", "html_body"))
+
+
 def package_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Package type, fields map, links and error reason extracted from every staged body."""
-    return extract.package_extract(_stg(spark, tables_dir))
+    return extract.package_extract(_bodies(spark, tables_dir))
 
 
 def visible_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every table cell of each body as a reader sees it, hidden tiny-font spans removed."""
-    return extract.visible_text(_stg(spark, tables_dir))
+    return extract.visible_text(_bodies(spark, tables_dir))
 
 
 def header_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The package header cell found in each body (NULL when there is none)."""
-    return extract.header_detect(_stg(spark, tables_dir))
+    return extract.header_detect(_bodies(spark, tables_dir))
 
 
 def title_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Package title derived from each body's header cell."""
-    return extract.title_normalize(_stg(spark, tables_dir))
+    return extract.title_normalize(_bodies(spark, tables_dir))
 
 
 def table_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and direct cells of the package table around each header cell."""
-    return extract.table_cells(_stg(spark, tables_dir))
+    return extract.table_cells(_bodies(spark, tables_dir))
 
 
 def label_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label cells of each package table with their cleaned label and a section-heading flag."""
-    return extract.label_clean(_stg(spark, tables_dir))
+    return extract.label_clean(_bodies(spark, tables_dir))
 
 
 def label_value_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label/value pairs of each package table, numbered in reading order."""
-    return extract.label_value_pairs(_stg(spark, tables_dir))
+    return extract.label_value_pairs(_bodies(spark, tables_dir))
 
 
 def field_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first pair of each distinct label per email: the entries of its fields map."""
-    return extract.field_map(_stg(spark, tables_dir))
+    return extract.field_map(_bodies(spark, tables_dir))
 
 
 def link_pick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first download link and first project link in each package table."""
-    return extract.link_pick(_stg(spark, tables_dir))
+    return extract.link_pick(_bodies(spark, tables_dir))
 
 
 def parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why extraction failed for each staged body (NULL on success)."""
-    return extract.parse_errors(_stg(spark, tables_dir))
+    return extract.parse_errors(_bodies(spark, tables_dir))
+
+
+def reparse_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a full re-parse would change in the stored results; nothing is written."""
+    return extract.reparse_preview(_layer(spark, tables_dir, "stg_package_emails"), _bodies(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- parse runs
@@ -547,6 +556,12 @@ def date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.date_check(*_pkg_stg(spark, tables_dir))
 
 
+def alias_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown field labels that carry the same values as a canonical column at the same sites."""
+    pkg, stg = _pkg_stg(spark, tables_dir)
+    return sites.alias_candidates(spread_rows(pkg), stg)
+
+
 def first_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each package notification waited for its first answer from somebody else."""
     return replies.first_reply(*_pkg_stg(spark, tables_dir))

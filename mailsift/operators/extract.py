@@ -299,3 +299,29 @@ def parse_errors(stg: DataFrame) -> DataFrame:
     """Why extraction failed for each body (NULL on success)."""
     parsed = with_package_parse(stg.select("message_id", "html_body"))
     return parsed.select("message_id", F.col("pkg.parse_error").alias("parse_error"))
+
+
+def reparse_preview(pkg: DataFrame, stg: DataFrame) -> DataFrame:
+    """Differences between the stored parses and what the current rules extract.
+
+    One row per message and item that differs: the package type, a link, the
+    error reason or one key of the fields map. Values are compared exactly; a
+    key without a value counts as absent. Messages not parsed yet give no row.
+    Bodies are read where they lie, and only the extracted values are joined.
+    """
+    items = ("package_type", "dropbox_url", "swift_url", "parse_error")
+    stored = pkg.select("message_id", F.struct(*items, "fields").alias("old"))
+    both = package_extract(stg).select("message_id", F.struct(*items, "fields").alias("new")).join(stored, "message_id")
+
+    def entry(item, key, old: Column, new: Column) -> Column:
+        return F.struct(item.alias("item"), key.alias("key"), old.alias("stored"), new.alias("current"))
+
+    def fields(side: str) -> Column:
+        return F.coalesce(F.col(side)["fields"], F.create_map().cast("map<string,string>"))
+
+    single = F.array(*[entry(F.lit(i), F.lit(""), F.col("old")[i], F.col("new")[i]) for i in items])
+    by_key = F.map_zip_with(fields("old"), fields("new"), lambda k, a, b: F.struct(a.alias("old"), b.alias("new")))
+    keyed = F.transform(F.map_entries(by_key), lambda e: entry(F.lit("field"), e["key"], e["value"]["old"], e["value"]["new"]))
+    differing = F.filter(F.concat(single, keyed), lambda e: ~e["stored"].eqNullSafe(e["current"]))
+    change = F.when(F.col("stored").isNull(), "added").when(F.col("current").isNull(), "removed").otherwise("changed")
+    return inline_items(both, ["message_id"], differing).withColumn("change", change)

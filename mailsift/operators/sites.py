@@ -9,7 +9,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift import rules
@@ -185,3 +185,56 @@ def date_check(pkg: DataFrame, stg: DataFrame, stages=rules.STAGES) -> DataFrame
             found.append(F.when(holds, F.struct(F.lit(c).alias("column_name"), F.lit(problem).alias("problem"), F.col(c).alias("value"))))
     listed = read.select("message_id", F.coalesce("project_id", "fa_code").alias("asset_id"), F.filter(F.array(*found), lambda p: p.isNotNull()).alias("problems"))
     return inline_items(listed, ["message_id", "asset_id"], F.col("problems")).select("message_id", "column_name", "problem", "asset_id", "value")
+
+
+def _stated(value: Column) -> Column:
+    """What a field value says, to compare values by: the time that it states,
+    else its text without regard to case; NULL where it says nothing."""
+    date = lambda text: let(
+        clean_date(text),
+        lambda d: F.when(
+            d["ts"].isNotNull() | (d["text"] != ""),
+            F.struct(d["ts"].alias("ts"), F.when(d["ts"].isNull(), F.lower(text)).alias("text")),
+        ),
+    )
+    return let(normalize_ws(value), date)
+
+
+def alias_candidates(pkg: DataFrame, stg: DataFrame, known=None) -> DataFrame:
+    """Labels outside the canonical set that are probably new names of a column.
+
+    For each unknown label and canonical column: at how many sites both have a
+    value, and at how many of these some value is the same. The values may come
+    from different notifications. A label's columns are ranked by that share.
+
+    The columns that state a value are kept as bits of one number per site and
+    value, so neither notifications nor labels and columns are ever paired.
+    """
+    known = list(known if known is not None else rules.known_report_keys())
+    columns = [c for c in RECORD_COLUMNS if c != "fa_code"]
+    base = view_base(pkg, stg).select("fields", *canonical_fields(F.col("fields"))).filter(F.col("site_id").isNotNull())
+
+    def said(entries: Column) -> DataFrame:
+        # Each value is read inside the array: as a column of its own, it would be read again by every filter and join.
+        read = F.transform(F.filter(entries, lambda e: e["value"].isNotNull()), lambda e: F.struct(e["of"].alias("of"), _stated(e["value"]).alias("says")))
+        return inline_items(base, ["site_id"], read).filter("says IS NOT NULL")
+
+    in_columns = said(F.array(*[F.struct(F.lit(1 << n).cast("long").alias("of"), F.col(c).alias("value")) for n, c in enumerate(columns)]))
+    stated = in_columns.groupBy("site_id", "says").agg(F.bit_or("of").alias("columns"))
+    entries = F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("of"), e["value"].alias("value")))
+    labels = said(F.filter(entries, lambda e: ~e["of"].isin(known))).distinct().withColumnRenamed("of", "key")
+    same = labels.join(stated, ["site_id", "says"], "left").groupBy("site_id", "key").agg(F.bit_or("columns").alias("same"))
+    filled = in_columns.groupBy("site_id").agg(F.bit_or("of").alias("filled"))
+
+    counts = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count_if(F.getbit("filled", F.lit(n)) == 1).alias("sites"),
+            F.count_if(F.getbit("same", F.lit(n)) == 1).alias("matching"),
+        )
+        for n, c in enumerate(columns)
+    ]
+    pairs = inline_items(same.join(filled, "site_id").groupBy("key").agg(F.array(*counts).alias("counts")), ["key"], F.col("counts"))
+    found = pairs.filter("matching > 0").withColumn("share", F.col("matching") / F.col("sites"))
+    best_first = Window.partitionBy("key").orderBy(F.desc("share"), F.desc("matching"), "column_name")
+    return found.withColumn("rank", F.row_number().over(best_first))

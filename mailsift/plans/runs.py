@@ -30,7 +30,7 @@ from mailsift.operators.messages import (
     result_cap,
 )
 from mailsift.operators.metrics import outcome_counts, run_summary
-from mailsift.sources.tables import LayerStore
+from mailsift.sources.tables import LayerStore, spread_rows
 
 
 log = logging.getLogger(__name__)
@@ -222,7 +222,8 @@ def reparse_all(store: LayerStore, parsed_at: dt.datetime | None = None) -> Pars
     parsed_at = parsed_at or utc_now()
     stg = store.read("stg_emails").select("message_id", "received_at", "html_body")
     orphans = store.read("stg_package_emails").join(stg.select("message_id"), "message_id", "left_anti")
-    location = store.replace("stg_package_emails", _extract(stg, parsed_at).unionByName(orphans))
+    bodies = spread_rows(stg.select("message_id", "html_body"))
+    location = store.replace("stg_package_emails", _extract(bodies, parsed_at).unionByName(orphans))
     stored = store.read_location("stg_package_emails", location).join(stg.select("message_id"), "message_id", "left_semi")
     return _reported(stored, stg, parsed_at)
 

@@ -34,6 +34,9 @@ QUARANTINE = T.StructType(
     ]
 )
 
+# Size at which Parquet writers usually begin a new row group.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 _TIME, _COUNT, _TEXT = T.TimestampNTZType(), T.LongType(), T.StringType()
 RUN_SUMMARIES = T.StructType(
     [T.StructField(name, _TIME) for name in ("started_et", "ended_et")]
@@ -67,6 +70,19 @@ def read_layer(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread_rows(table: DataFrame, key: str = "message_id") -> DataFrame:
+    """Rows of a stored table over all cores, for work that is slow per row.
+
+    A task reads whole row groups, so a table with fewer of them than there are
+    cores would leave cores idle. Such a table is shuffled by ``key``; moving a
+    mail body costs a small part of reading its HTML. Whether the table is that
+    small is told by its file sizes, without running a job.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return table.repartition(cores, key) if size < cores * ROW_GROUP_BYTES else table
+
+
 def _level(location: str) -> int:
     """How many times the rows of a location have been written together with others."""
     name = location.rsplit("/", 1)[-1]

@@ -8,9 +8,11 @@ import statistics
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from mailsift import jobs, rules
-from mailsift.operators import ordering
+from mailsift.functions.dates import clean_date
+from mailsift.operators import extract, ordering
 from mailsift.plans import runs
 
 RECORD = [c for c, _ in rules.FIELD_ALIASES if c != "site_id"]
@@ -175,6 +177,61 @@ def test_quoted_packages(spark, folder, view):
     assert {tuple(r) for r in jobs.quoted_packages(spark, folder).collect()} == expected
 
 
+def test_alias_candidates(spark, folder, view):
+    clean = lambda text: " ".join(text.split())
+    texts = {clean(v) for r in view for v in (r["fields"] or {}).values() if v is not None}
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select("t", clean_date(F.col("t")).alias("d"))
+    says = {r.t: r.d.ts or r.t.lower() for r in read.collect() if r.d.ts or r.d.text}
+    meaning = lambda v: None if v is None else says.get(clean(v))
+
+    columns = [c for c in RECORD if c != "fa_code"]
+    sites, matching = {}, {}
+    for site, rows in of_sites(view).items():
+        of_key, of_column = {}, {}
+        for r in rows:
+            for k, v in (r["fields"] or {}).items():
+                if k not in rules.known_report_keys() and meaning(v) is not None:
+                    of_key.setdefault(k, set()).add(meaning(v))
+            for c in columns:
+                if meaning(r["values"][c]) is not None:
+                    of_column.setdefault(c, set()).add(meaning(r["values"][c]))
+        for k, mine in of_key.items():
+            for c, theirs in of_column.items():
+                sites[k, c] = sites.get((k, c), 0) + 1
+                matching[k, c] = matching.get((k, c), 0) + bool(mine & theirs)
+    expected = set()
+    for key in {k for k, _ in sites}:
+        found = sorted((-matching[k, c] / n, -matching[k, c], c, n) for (k, c), n in sites.items() if k == key and matching[k, c])
+        expected |= {(key, c, n, -m, -share, rank) for rank, (share, m, c, n) in enumerate(found, 1)}
+    assert expected
+    assert {tuple(r) for r in jobs.alias_candidates(spark, folder).collect()} == expected
+
+
+def test_reparse_preview(spark, folder):
+    items = ("package_type", "dropbox_url", "swift_url", "parse_error")
+
+    def values(row):
+        fields = {("field", k): v for k, v in (row["fields"] or {}).items() if v is not None}
+        return fields | {(i, ""): row[i] for i in items if row[i] is not None}
+
+    stored = {r["message_id"]: values(r) for r in query(folder, "SELECT * FROM stg_package_emails")}
+    expected = set()
+    for r in jobs.package_extract(spark, folder).collect():
+        new, old = values(r.asDict()), stored.get(r.message_id)
+        for item in set() if old is None else new.keys() | old.keys():
+            a, b = old.get(item), new.get(item)
+            if a != b:
+                expected.add((r.message_id, *item, a, b, "added" if a is None else "removed" if b is None else "changed"))
+    assert expected
+    assert {tuple(r) for r in jobs.reparse_preview(spark, folder).collect()} == expected
+
+
+def test_nothing_to_change_after_a_full_reparse(spark, folder):
+    store = jobs._store(spark, folder, "reparse-preview")
+    runs.reparse_all(store)
+    assert extract.reparse_preview(store.read("stg_package_emails"), store.read("stg_emails")).isEmpty()
+
+
 def test_staging_rebuild_settles(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.01")
     store = jobs._store(spark, folder, "rebuild-twice")
