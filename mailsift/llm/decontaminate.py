@@ -53,7 +53,10 @@ class Index:
     first: np.ndarray  # where each term's postings begin
     items: np.ndarray  # postings: item numbers, ascending within a term
     weights: np.ndarray  # postings: share of the item's own score
-    ceilings: np.ndarray  # per term and block, the largest weight
+    ceilings: np.ndarray  # the largest weight of each term in each block that has it
+    blocks: np.ndarray  # the blocks of ``ceilings``, ascending within a term
+    first_block: np.ndarray  # where each term's ceilings begin
+    n_blocks: int
     grams: list[tuple[np.ndarray, np.ndarray]]  # per item, n-grams of question and answer
     words: list[tuple[np.ndarray, np.ndarray]]  # per item, words of question and answer
     passage: int  # words of a passage; every item stands whole in one of two that overlap by half
@@ -75,13 +78,16 @@ def build_index(questions: list[str | None], answers: list[str | None]) -> Index
     weight = idf[at] * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * lengths[number] / usual))
     weight /= np.bincount(number, weight, len(words))[number]
     order = np.lexsort((number, at))
-    ceilings = np.zeros((len(terms), -(-len(words) // BLOCK_ITEMS)), np.float32)
-    np.maximum.at(ceilings, (at, number // BLOCK_ITEMS), weight)
+    n_blocks = -(-len(words) // BLOCK_ITEMS)
+    held, where = np.unique(at * n_blocks + number // BLOCK_ITEMS, return_inverse=True)
+    ceilings = np.zeros(len(held))
+    np.maximum.at(ceilings, where, weight)
+    blocks, first_block = held % max(n_blocks, 1), np.searchsorted(held, np.arange(len(terms) + 1) * n_blocks)
     # A part too short for an n-gram is judged by the whole item.
     grams = [tuple(np.unique(ngram_hashes(of(k, i) if len(of(k, i)) >= GRAM else words[i], GRAM)) for k in (0, 1)) for i in range(len(words))]
     passage = max(PASSAGE_WORDS, 2 * int(lengths.max(initial=0)))
     both = [(of(0, i), of(1, i)) for i in range(len(words))]
-    return Index(terms, np.append(0, np.cumsum(df)), number[order], weight[order], ceilings, grams, both, passage)
+    return Index(terms, np.append(0, np.cumsum(df)), number[order], weight[order], ceilings, blocks, first_block, n_blocks, grams, both, passage)
 
 
 def _after_question(question: np.ndarray, answer: np.ndarray, passage: np.ndarray, present: np.ndarray) -> float:
@@ -129,8 +135,11 @@ def _search(index: Index, words: np.ndarray, first: np.ndarray, threshold: float
         return
     begins = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
     # The most that the terms of each passage can give any item of each block.
-    ceiling = np.stack([np.add.reduceat(column[term], begins) for column in index.ceilings.T], axis=1)
     ends = np.append(begins[1:], len(passage))
+    own = index.first_block[term + 1] - index.first_block[term]
+    at = _ranges(index.first_block[term], own)
+    cell = np.repeat(np.repeat(np.arange(len(begins)), ends - begins), own) * index.n_blocks + index.blocks[at]
+    ceiling = np.bincount(cell, index.ceilings[at], len(begins) * index.n_blocks).reshape(-1, index.n_blocks)
     for k in np.flatnonzero((ceiling >= threshold - 1e-4).any(axis=1)):
         own = term[begins[k] : ends[k]]
         posting = _ranges(index.first[own], index.first[own + 1] - index.first[own])
