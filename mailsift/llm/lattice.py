@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.text import stored
+from mailsift.llm.text import most_frequent, stored
 from mailsift.llm.vocabulary import MARK, Vocabulary
 
 KINDS = 8  # kinds of text with frequencies of their own; all others share one more
@@ -275,7 +275,7 @@ def score_documents(documents: DataFrame, training: Column, vocabulary: Vocabula
             yield pa.RecordBatch.from_arrays(columns, ["word", "n", "logs"])
 
     valued = stored(counts.mapInArrow(value, "word binary, n long, logs array<double>"), "word-values")
-    common = valued.orderBy(F.desc("n"), "word").limit(REMEMBERED_WORDS).collect()
+    common = most_frequent(valued, "n", REMEMBERED_WORDS)
     table = np.zeros((len(common) + 1, KINDS + 3))  # the last row is for all other words
     for i, r in enumerate(common):
         table[i] = (r["n"] > 0, math.log10(model.base(r["n"])), *r["logs"])

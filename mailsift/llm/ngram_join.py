@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.hashing import chunks, mixed, ngram_hashes, word_hashes
 from mailsift.llm.memo import tidy
-from mailsift.llm.text import rows_with, stored
+from mailsift.llm.text import most_frequent, rows_with, stored
 from mailsift.operators.components import connected_components
 
 CELL_SETS = 256
@@ -279,8 +279,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     described = stored(_describe(documents, n, percent), "sets")
     counted = stored(_counted_shingles(documents, n, percent), "counted-shingles")
     shared = stored(_in_several(counted).filter(F.col("low") != F.col("high")).select("shingle", "digest", "n"), "shared-shingles")
-    often = shared.filter(F.col("n") > FREQUENT).groupBy("shingle").agg(F.max("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_KEPT)
-    known = np.array([r["shingle"] for r in often.collect()], np.int64).view(np.uint64)
+    often = stored(shared.filter(F.col("n") > FREQUENT).groupBy("shingle").agg(F.max("n").alias("n")), "frequent-shingles")
+    known = np.array([r["shingle"] for r in most_frequent(often, "n", FREQUENT_KEPT)], np.int64).view(np.uint64)
     frequent = np.sort(known), -np.argsort(known)  # the most frequent come last
     have = shared.distinct().groupBy("digest").agg(F.count("*").alias("have"))
     missing = F.col("counted") - F.coalesce("have", F.lit(0))

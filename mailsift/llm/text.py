@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailsift.sources.files import new_run_dir
@@ -46,3 +46,20 @@ def rows_without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` whose ``key`` is not among ``keys``; a null key stays."""
     keys = stored(keys.select(key).distinct(), "keys")
     return rows.join(F.broadcast(keys) if keys.count() <= SENDABLE_IDS else keys, key, "left_anti")
+
+
+def most_frequent(rows: DataFrame, n: str, limit: int) -> list[Row]:
+    """Rows of the stored table ``rows`` with the highest counts ``n``, ``limit`` of them at most, highest first.
+
+    Rows of about the same count are taken together or not at all. So the
+    counts can be surveyed first, and only rows that are taken reach the driver,
+    however many partitions there are.
+    """
+    step = F.floor(20 * F.log2(F.greatest(F.col(n), F.lit(1)).cast("double")))
+    taken, least = 0, None
+    for r in rows.groupBy(step.alias("step")).agg(F.count("*").alias("rows"), F.min(n).alias("least")).orderBy(F.desc("step")).collect():
+        taken += r["rows"]
+        if taken > limit:
+            break
+        least = r["least"]
+    return [] if least is None else sorted(rows.filter(F.col(n) >= least).collect(), key=lambda r: -r[n])

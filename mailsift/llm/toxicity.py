@@ -118,7 +118,7 @@ def _run_odds(sample: DataFrame) -> dict[str, float]:
     rows = sample.select("text", "toxic").mapInArrow(count, "run string, clean long, toxic long").groupBy("run").agg(F.sum("clean").alias("b"), F.sum("toxic").alias("a"))
     odds = F.log((F.col("a") + 0.5) / (toxic + 1)) - F.log((F.col("b") + 0.5) / (clean + 1))
     cautious = odds - 2 * F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    telling = rows.select("run", cautious.alias("odds")).filter("odds > 0").orderBy(F.desc("odds"), "run").limit(50_000)
+    telling = rows.select("run", cautious.alias("odds")).filter("odds > 0")
     return {r["run"]: r["odds"] for r in telling.collect()}
 
 
@@ -180,7 +180,10 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     Labels that are null are ignored. None if either label is missing.
     """
     some = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    picked, known = F.xxhash64("doc_id"), some.count()
+    if known > 2 * sample:  # hashes spread evenly, so these hold all that are picked, and few come from each task
+        some = some.filter(picked < -(2**63) + 2**64 * 2 * sample // known)
+    some = some.orderBy(picked, "doc_id").limit(sample)
     texts = stored(rows_with(documents.select("doc_id", "text"), some, "doc_id").select("text", "toxic"), "labelled")
     if texts.select("toxic").distinct().count() < 2:
         return None

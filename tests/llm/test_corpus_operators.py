@@ -8,11 +8,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mailsift.llm import decontaminate, language, lattice, licenses, mixing, ngram_join, quality, queries, token_counts, tool_calls, toxicity
+from mailsift.llm.hashing import LETTER_OR_DIGIT, word_hashes
+from mailsift.llm.text import most_frequent
 from mailsift.llm.vocabulary import MARK, Vocabulary, load_vocabulary
 
 ODD_TEXTS = [None, "", "   ", "\n\t", "one", "a b c", "Ünï çödé 日本語 😀", "x" * 5000, "same words here " * 400]
@@ -338,6 +341,36 @@ def test_digits_alone_have_no_language(spark):
     assert [x.f.lang_pred for x in texts.select(detect("text").alias("f")).collect()] == ["und", "en", "und"]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_block_maxima_lose_no_item(seed):
+    draw = random.Random(seed)
+    words = lambda n: " ".join(f"w{int(draw.paretovariate(0.7)) % 300}" for _ in range(n))
+    questions, answers = [words(draw.randint(0, 12)) for _ in range(70)], [words(draw.randint(0, 5)) for _ in range(70)]
+    texts = [words(draw.randint(0, 400)) + " " + draw.choice(questions) + " " + words(3) for _ in range(30)] + ["", "unheard"]
+    index = decontaminate.build_index(questions, answers)
+    hashes, first = word_hashes(pa.array(texts), LETTER_OR_DIGIT)
+    expected = {}
+    for row, start, end in decontaminate._passages(first, index.passage).T.tolist():
+        scores = collections.Counter()
+        for word in set(hashes[start:end].tolist()):
+            for k in np.flatnonzero(index.terms == word):
+                for p in range(index.first[k], index.first[k + 1]):
+                    scores[int(index.items[p])] += index.weights[p]
+        expected |= {(row, start, end, item): score for item, score in scores.items() if score >= 0.5}
+    found = {tuple(map(int, hit[:4])): hit[4] for hit in decontaminate._search(index, hashes, first, 0.5)}
+    assert expected and found == pytest.approx(expected)
+
+
+def test_most_frequent_rows_are_taken_by_count(spark):
+    counts = [1000, 999, 50, 50, 50, 7, 3, 3, 1, 1, 1, 1]
+    rows = spark.createDataFrame(list(enumerate(counts)), "id long, n long").repartition(5)
+    taken = lambda limit: [r["n"] for r in most_frequent(rows, "n", limit)]
+    assert taken(100) == counts
+    assert taken(9) == counts[:8]
+    assert taken(4) == counts[:2]  # equal counts are taken together or not at all
+    assert taken(0) == [] and most_frequent(rows.filter("n < 0"), "n", 5) == []
+
+
 def test_short_items_prove_no_leak(spark):
     docs = spark.createDataFrame([(1, "we went home and slept"), (2, "what is the capital of France? Paris"), (3, "Paris is a town")], "doc_id long, text string")
     items = spark.createDataFrame([("a", "Home", ""), ("b", "What is the capital of France?", "Paris"), ("c", "", "Paris")], "item_id string, question string, answer string")
