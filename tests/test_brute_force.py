@@ -175,6 +175,12 @@ def test_stream_dedup_keeps_one_row_per_id(spark, folder):
     assert got.count() == got.select("message_id").distinct().count() == expected
 
 
+def test_streams_read_an_export_of_several_part_files(spark, folder, tmp_path):
+    spark.read.parquet(f"{folder}/envelopes.parquet").repartition(3).write.parquet(f"{tmp_path}/envelopes.parquet")
+    ids = lambda tables: {r.message_id for r in jobs.stream_dedup(spark, str(tables)).collect()}
+    assert ids(tmp_path) == ids(folder)
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_fixed_report_is_the_widened_report_without_extras(spark, tables_root, name):
     folder = os.path.join(tables_root, name)
