@@ -61,18 +61,20 @@ def with_runs(df: DataFrame, group: list[str], order: list[Column], value: Colum
     keyed = with_global_position(df.withColumn("_key", F.struct(*group, value.alias("_value"))), [F.col(c).asc() for c in group] + order, position)
     keyed = keyed.withColumn("_block", block)
     ends = keyed.filter(F.col(position) % _BLOCK == 0).select((F.col("_block") + 1).alias("_block"), F.col("_key").alias("_before"))
-    in_block = Window.partitionBy("_block").orderBy(position)
-    before = F.coalesce(F.lag("_key").over(in_block), F.col("_before"))
-    starts = keyed.join(ends, "_block", "left").withColumn("_start", F.when(~F.col("_key").eqNullSafe(before), F.col(position)))
-    blocks = starts.groupBy("_block").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"))
-    across = Window.orderBy("_block")
-    blocks = blocks.select(
+    forward, backward = (Window.partitionBy("_block").orderBy(o) for o in (F.asc(position), F.desc(position)))
+    before = F.coalesce(F.lag("_key").over(forward), F.col("_before"))
+    starts = keyed.join(F.broadcast(ends), "_block", "left").withColumn("_start", F.when(~F.col("_key").eqNullSafe(before), F.col(position)))
+    # The next start is a running minimum from the end: a frame that reaches to the end is read anew for every row.
+    so_far, earlier = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
+    found = starts.drop("_key", "_before").select(
+        "*", F.max("_start").over(forward.rowsBetween(*so_far)).alias("_own"), F.min("_start").over(backward.rowsBetween(*earlier)).alias("_following")
+    )
+    found = found.checkpoint(eager=True)
+    blocks = found.groupBy("_block").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last")).select(
         "_block",
-        F.max("_last").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-        F.min("_first").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+        F.max("_last").over(Window.orderBy("_block").rowsBetween(*earlier)).alias("_earlier"),
+        F.min("_first").over(Window.orderBy(F.desc("_block")).rowsBetween(*earlier)).alias("_later"),
     )
-    own = F.max("_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    following = F.min("_start").over(in_block.rowsBetween(1, Window.unboundedFollowing))
-    return starts.join(blocks, "_block").select(
-        *df.columns, position, F.coalesce(own, F.col("_earlier")).alias(run), F.coalesce(following, F.col("_later")).alias(next_run)
+    return found.join(F.broadcast(blocks), "_block").select(
+        *df.columns, position, F.coalesce("_own", "_earlier").alias(run), F.coalesce("_following", "_later").alias(next_run)
     )

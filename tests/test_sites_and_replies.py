@@ -10,9 +10,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from mailsift import jobs, rules
+from mailsift import jobs, rules, schemas
 from mailsift.functions.dates import clean_date
-from mailsift.operators import extract, ordering
+from mailsift.operators import extract, ordering, replies
 from mailsift.plans import runs
 
 RECORD = [c for c, _ in rules.FIELD_ALIASES if c != "site_id"]
@@ -252,3 +252,24 @@ def test_search_run_loads_only_what_matches(spark, tables_root):
     got = jobs.search_run(spark, folder).collect()
     assert wanted and {r.message_id for r in got} == wanted
     assert all(r.package_type is not None or r.parse_error is not None for r in got)
+
+
+@pytest.mark.parametrize("job", [replies.first_reply])
+def test_no_window_is_read_anew_for_every_row(spark, monkeypatch, job):
+    # Two mails made up for the test.
+    at = dt.datetime(2024, 1, 1)
+    mails = [{"message_id": m, "thread_id": "t", "sender_email": f"{m}@example.com", "received_at": at, "loaded_at": at} for m in "ab"]
+    parses = [{"message_id": m, "fields": {rules.FIELD_ALIASES[0][1][0]: m}, "parsed_at": at} for m in "ab"]
+    stg, pkg = (spark.createDataFrame(rows, schemas.LAYERS[n]) for n, rows in (("stg_emails", mails), ("stg_package_emails", parses)))
+    plan = lambda df: df._jdf.queryExecution().toString().lower()
+    plans, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+
+    def recorded(df, *args, **kwargs):
+        plans.append(plan(df))
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "checkpoint", recorded)
+    plans.append(plan(job(pkg, stg)))
+    assert any("window" in p for p in plans)
+    assert not any("unboundedfollowing" in p for p in plans)
