@@ -17,6 +17,7 @@ from mailsift.functions.dates import clean_date
 from mailsift.functions.text import inline_items, let, local_wall_clock, normalize_ws
 from mailsift.operators.ordering import with_runs
 from mailsift.operators.view import CANONICAL_COLUMNS, canonical_fields, view_base
+from mailsift.sources.files import shared_work_dir
 
 RECORD_COLUMNS = [c for c in CANONICAL_COLUMNS if c != "site_id"]
 
@@ -134,20 +135,27 @@ def field_history(pkg: DataFrame, stg: DataFrame) -> DataFrame:
     they state the same time. A value that comes back opens a new period.
     """
 
-    def entry(column: str) -> Column:
-        value = F.col(column)
-        ts = clean_date(value)["ts"] if column in rules.DATE_COLUMNS else F.lit(None).cast("timestamp_ntz")
-        return F.when(is_known(column), F.struct(F.lit(column).alias("column_name"), value.alias("value"), ts.alias("ts")))
+    def read(entry: Column) -> Column:
+        date = F.when(entry["column_name"].isin(list(rules.DATE_COLUMNS)), clean_date(entry["value"]))
+        return F.struct(entry["column_name"].alias("column_name"), entry["value"].alias("value"), date.alias("date"))
 
-    entries = F.filter(F.array(*map(entry, RECORD_COLUMNS)), lambda e: e.isNotNull())
+    def known(entry: Column) -> Column:
+        date = entry["date"]
+        return (normalize_ws(entry["value"]) != "") & (date.isNull() | date["ts"].isNotNull() | (date["text"] != ""))
+
+    stated = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in RECORD_COLUMNS])
+    # Each value is read once, inside the array, and stored before the rows are sorted.
+    entries = F.filter(F.transform(F.filter(stated, lambda e: e["value"].isNotNull()), read), known)
+    shared_work_dir(pkg.sparkSession)
     values = inline_items(site_rows(pkg, stg), ["site_id", "received_at", "message_id"], entries)
+    values = values.withColumn("ts", F.col("date.ts")).drop("date").checkpoint(eager=True)
     same = F.struct("ts", F.when(F.col("ts").isNull(), F.col("value")))
     runs = with_runs(values, ["site_id", "column_name"], [F.col("received_at"), F.col("message_id")], same)
     periods = runs.groupBy("site_id", "column_name", "run", "next_run").agg(
         F.min_by(F.struct("message_id", "received_at"), "position").alias("oldest"),
         F.max_by("value", "position").alias("value"),
         F.count(F.lit(1)).alias("messages"),
-    )
+    ).checkpoint(eager=True)
     first = periods.select("site_id", "column_name", F.col("run").alias("next_run"), F.col("oldest.received_at").alias("valid_to"))
     dated = periods.join(first, ["site_id", "column_name", "next_run"], "left")
     numbered = with_runs(dated, ["site_id", "column_name"], [F.col("run")], F.lit(0), suffix="_period")

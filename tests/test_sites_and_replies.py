@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailsift import jobs, rules, schemas
 from mailsift.functions.dates import clean_date
-from mailsift.operators import extract, ordering, replies
+from mailsift.operators import extract, ordering, replies, sites
 from mailsift.plans import runs
 
 RECORD = [c for c, _ in rules.FIELD_ALIASES if c != "site_id"]
@@ -254,7 +254,7 @@ def test_search_run_loads_only_what_matches(spark, tables_root):
     assert all(r.package_type is not None or r.parse_error is not None for r in got)
 
 
-@pytest.mark.parametrize("job", [replies.first_reply])
+@pytest.mark.parametrize("job", [replies.first_reply, sites.field_history])
 def test_no_window_is_read_anew_for_every_row(spark, monkeypatch, job):
     # Two mails made up for the test.
     at = dt.datetime(2024, 1, 1)
