@@ -4,8 +4,12 @@ body decoding. Envelopes here are made up for the test."""
 import base64
 import datetime as dt
 import json
+import tracemalloc
+
+import pyarrow as pa
 
 from mailsift import schemas
+from mailsift.functions import envelope
 from mailsift.operators import messages
 
 
@@ -164,3 +168,17 @@ def test_search_and_cap(spark):
     assert sorted(r.message_id for r in hits.collect()) == ["m2", "m4"]
     capped = messages.result_cap(messages.message_search(scanned, label=None), 2).orderBy("rank").collect()
     assert [(r.message_id, r.rank) for r in capped] == [("m5", 1), ("m4", 2)]
+
+
+def test_walking_parts_holds_few_bodies_at_once():
+    # Bodies made up for the test: 2,000 of 20 kB each.
+    payload = {"mimeType": "text/html", "body": {"data": "A" * 20_000}, "parts": None}
+    batch = pa.array([payload] * 2_000)
+    tracemalloc.start()
+    try:
+        walked = sum(len(nodes) for nodes in envelope._walk_all(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert walked == 2_000
+    assert peak < 10_000_000
