@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from mailsift import jobs, rules
+from mailsift import jobs, rules, schemas
 from mailsift.functions.dates import clean_date
 from mailsift.operators import classify
 
@@ -175,10 +175,11 @@ def test_stream_dedup_keeps_one_row_per_id(spark, folder):
     assert got.count() == got.select("message_id").distinct().count() == expected
 
 
-def test_streams_read_an_export_of_several_part_files(spark, folder, tmp_path):
-    spark.read.parquet(f"{folder}/envelopes.parquet").repartition(3).write.parquet(f"{tmp_path}/envelopes.parquet")
-    ids = lambda tables: {r.message_id for r in jobs.stream_dedup(spark, str(tables)).collect()}
-    assert ids(tmp_path) == ids(folder)
+def test_streams_read_an_export_of_several_part_files(spark, tmp_path):
+    # Envelopes made up for the test.
+    rows = [{"id": f"m{n % 7}", "internalDate": "1700000000000"} for n in range(10)]
+    spark.createDataFrame(rows, schemas.ENVELOPE).repartition(3).write.parquet(f"{tmp_path}/envelopes.parquet")
+    assert sorted(r.message_id for r in jobs.stream_dedup(spark, str(tmp_path)).collect()) == [f"m{n}" for n in range(7)]
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
