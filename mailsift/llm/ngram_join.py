@@ -11,7 +11,9 @@
    bounded size.
 4. Each cell stores its sets in a trie. A set is looked up along all branches
    at once, sharing the overlap counted so far, and leaves a branch as soon as
-   the n-grams missed exceed what its length allows.
+   the n-grams missed exceed what its length allows. Of the sets found there,
+   short signatures rule out most that are too different, and the n-grams of
+   the others are compared.
 
 Only groups are returned, so sets already known to be in one group are not
 compared again. That keeps a very large group of near copies linear.
@@ -58,6 +60,20 @@ def _size_class(size: int, percent: int) -> np.uint64:
     return np.uint64(math.log(max(size, 1)) / -math.log(percent / 100) + 1e-9)
 
 
+def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """For every set, bits that tell whether an odd number of its n-grams falls on them.
+
+    Two signatures never differ in more bits than their sets do in n-grams. They
+    have more bits than the largest set has n-grams, so they tell large sets apart too.
+    """
+    bits = 1 << max(10, max(map(len, sets), default=0).bit_length())
+    signatures = np.zeros((len(sets), bits // 64), np.uint64)
+    for signature, grams in zip(signatures, sets):
+        odd = np.bincount((grams % np.uint64(bits)).view(np.int64), minlength=bits) & 1
+        signature[:] = np.packbits(odd.astype(bool)).view(np.uint64)
+    return signatures
+
+
 def _digest(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(grams * np.uint64(0x9E3779B97F4A7C15) + (grams >> np.uint64(29)), initial=np.uint64(len(grams))).astype(np.int64))
 
@@ -150,6 +166,8 @@ class Trie:
         self.sets, self.percent, self.root = sets, percent, {}
         first: dict[int, int] = {}  # sets that are known to be in one group begin as one
         self.group = [first.setdefault(g, i) for i, g in enumerate(groups or range(len(sets)))]
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        self.signatures = _signatures(sets)
 
     def _top(self, i: int) -> int:
         while self.group[i] != i:
@@ -173,22 +191,29 @@ class Trie:
     def links(self, i: int) -> Iterator[int]:
         """Stored sets similar to set ``i``, one at least of every group that has any."""
         grams, percent = self.sets[i], self.percent
-        at = {int(g): k for k, g in enumerate(grams)}
+        at = {g: k for k, g in enumerate(grams.tolist())}
         longest = len(grams) * 100 // percent
-        stack = [(self.root, 0, 0)]
+        stack, reached = [(self.root, 0, 0)], []
         while stack:
             node, depth, shared = stack.pop()
             for gram, child in node.items():
                 if not isinstance(child, dict):
-                    if self._similar(i, child):
-                        self.group[self._top(i)] = self._top(child)
-                        yield child
+                    reached.append(child)
                     continue
                 place = at.get(gram)
                 both = shared + (place is not None)
                 passed = place + 1 - both if place is not None else 0
                 if depth + 1 - both <= _may_miss(longest, percent) and passed <= _may_miss(len(grams), percent):
                     stack.append((child, depth + 1, both))
+        for j in self._close(i, np.array(reached, np.int64)):
+            if self._similar(i, j):
+                self.group[self._top(i)] = self._top(j)
+                yield j
+
+    def _close(self, i: int, others: np.ndarray) -> list[int]:
+        """Those of the ``others`` whose signature leaves it open whether they are similar to set ``i``."""
+        differ = np.bitwise_count(self.signatures[others] ^ self.signatures[i]).sum(axis=1, dtype=np.int64)
+        return others[differ * (100 + self.percent) <= (self.sizes[others] + self.sizes[i]) * (100 - self.percent)].tolist()
 
     def _similar(self, i: int, j: int) -> bool:
         a, b = self.sets[i], self.sets[j]

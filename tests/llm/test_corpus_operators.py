@@ -63,6 +63,22 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, n, percent):
     assert [(r.n_shingles, r.component_id) for r in got] == components(texts, n, percent)
 
 
+@pytest.mark.parametrize("size", [300, 6000])
+def test_trie_compares_few_sets_that_differ_much(monkeypatch, size):
+    r = np.random.default_rng(6)
+    common = r.integers(0, 1 << 63, size, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, r.integers(0, 1 << 63, size // 3, dtype=np.uint64)])) for _ in range(30)]
+    sets += [s[3:] for s in sets[:5]]
+    compared, intersect = [], np.intersect1d
+    monkeypatch.setattr(np, "intersect1d", lambda *a, **k: (compared.append(1), intersect(*a, **k))[1])
+    trie, found = ngram_join.Trie(sets, 85), []
+    for i in range(len(sets)):
+        found += [(i, j) for j in trie.links(i)]
+        trie.add(i)
+    assert found == [(30 + k, k) for k in range(5)]
+    assert len(compared) < 20
+
+
 def test_common_shingles_are_counted_before_rows_move(spark):
     rows = spark.createDataFrame([(1, 5), (1, 7), (1, 7), (2, 5)], "shingle long, digest long")
     several = ngram_join._in_several(rows)
