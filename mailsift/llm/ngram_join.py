@@ -34,11 +34,13 @@ from mailsift.llm.memo import tidy
 from mailsift.llm.text import most_frequent, rows_with, stored
 from mailsift.operators.components import connected_components
 
-CELL_SETS = 256
+CELL_SETS = 512
 FAMILY_SETS = 16_384
 FREQUENT = 8
 FREQUENT_KEPT = 200_000
 HANDED_ON = 500_000  # n-grams that a task gathers before it hands them on
+BAND = 4  # size classes compared together
+SENT = 1_500  # comparisons that take as long as sending a set to a cell
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -237,7 +239,7 @@ def _links(cells: DataFrame, sets: DataFrame, n: int, percent: int, frequent: tu
             trie.add(i)
         return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
 
-    return cells.join(sets, "digest").select("cell", "digest", "part", "text").groupBy("cell").applyInArrow(join, "src long, dst long")
+    return cells.join(sets.select("digest", "text"), "digest").select("cell", "digest", "part", "text").groupBy("cell").applyInArrow(join, "src long, dst long")
 
 
 def _blocks(n: str) -> F.Column:
@@ -315,9 +317,9 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counted").alias("counted"))
         .join(have, "digest", "left")
         .filter(missing <= F.floor(F.col("n_shingles") * (100 - percent) / 100))
-        .select("digest", "doc_id")
+        .select("digest", "doc_id", "n_shingles")
     )
-    candidates = rows_with(documents.select("doc_id", "text"), able, "doc_id").select("digest", "text")
+    candidates = rows_with(documents.select("doc_id", "text"), able, "doc_id").select("digest", "text", "n_shingles")
     sets = stored(candidates.dropDuplicates(["digest"]), "candidate-sets")
     first = stored(_in_several(stored(_first_shingles(sets, n, percent, frequent), "first-shingles")), "common-first-shingles")
     # Sets linked by any common n-gram are a family. A small family meets in one cell, which settles it.
@@ -331,9 +333,23 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         F.struct(F.col("at.shingle").alias("of"), _block("at.n").alias("block"))
     )
     early = stored(_links(meeting.select("digest", F.col("digest").alias("part"), cell.alias("cell")), sets, n, percent, frequent), "links")
-    # What is left open is compared within the whole family, or n-gram by n-gram where that is less.
-    within = F.when(F.col("family") <= FAMILY_SETS, F.col("component")).otherwise(F.col("shingle"))
-    left = first.filter(~small).select(within.alias("shingle"), "digest").distinct()
+    # What is left open is compared among all sets of the family that are of about the same size,
+    # or n-gram by n-gram where the family is large and that makes fewer comparisons.
+    large = first.filter(~small)
+    by_ngram = large.groupBy("component").agg(F.sum(F.col("n") + SENT).alias("comparisons"))
+    whole = (F.col("family") <= FAMILY_SETS) | (F.col("comparisons") >= F.col("family") * F.col("family"))
+    size = F.log(F.col("n_shingles")) / -math.log(percent / 100) + 1e-9
+    bands = F.array_distinct(F.array(F.floor(F.floor(size) / BAND), F.floor((F.floor(size) + 1) / BAND)))
+    large = large.join(by_ngram, "component")
+    left = (
+        large.filter(whole)
+        .select("digest", "component")
+        .distinct()
+        .join(sets.select("digest", "n_shingles"), "digest")
+        .select("digest", "component", F.explode(bands).alias("band"))
+        .select(F.xxhash64("component", "band").alias("shingle"), "digest")
+        .unionByName(large.filter(~whole).select("shingle", "digest").distinct())
+    )
     late = _links(_open_cells(left, connected_components(early)), sets, n, percent, frequent)
     groups = connected_components(early.unionByName(late))
     labelled = described.join(groups, F.col("digest") == F.col("node"), "left").select(

@@ -63,6 +63,37 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, n, percent):
     assert [(r.n_shingles, r.component_id) for r in got] == components(texts, n, percent)
 
 
+def changed_copies(count, changes, seed=5):
+    """Copies of one made-up text in each of which other words are replaced."""
+    r, base, texts = random.Random(seed), [f"w{k}" for k in range(120)], []
+    for i in range(count):
+        words = list(base)
+        for k in r.sample(range(len(words)), changes[i % len(changes)]):
+            words[k] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_large_families_send_few_rows_to_cells(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CELL_SETS", 4)
+    monkeypatch.setattr(ngram_join, "FAMILY_SETS", 12)
+    sent, links = [], ngram_join._links
+    monkeypatch.setattr(ngram_join, "_links", lambda cells, *rest: (sent.append(cells.count()), links(cells, *rest))[1])
+    texts = changed_copies(40, [1, 2, 8])
+    got = ngram_join.near_duplicates(documents(spark, texts), 4, 85).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in got] == components(texts, 4, 85)
+    assert max(sent) <= 40 * 40
+
+
+def test_large_families_compared_by_shingle(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CELL_SETS", 4)
+    monkeypatch.setattr(ngram_join, "FAMILY_SETS", 12)
+    monkeypatch.setattr(ngram_join, "SENT", -1_000_000)  # makes this way the cheaper one
+    texts = changed_copies(20, [1, 2, 8])
+    got = ngram_join.near_duplicates(documents(spark, texts), 4, 85).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in got] == components(texts, 4, 85)
+
+
 @pytest.mark.parametrize("size", [300, 6000])
 def test_trie_compares_few_sets_that_differ_much(monkeypatch, size):
     r = np.random.default_rng(6)
