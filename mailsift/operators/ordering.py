field_history: number rows without shuffling them again

Symptom: field_history wrote 267 MB of shuffle and read 299 for 0.02 GB of tables, and used 1297 CPU seconds a GB.
Evidence: The stage list shows every sorted row shuffled once more, twice in the job, to join a table of one row per partition that holds the partition's first position.
Fix: with_global_position sends that table to the rows instead. It has one row per partition, however many rows there are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 659 -> 534 s, shuffle 2.74 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 1896 -> 1285 s, shuffle 16.45 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 503 -> 638 MB; with hot keys, at 1 GB of input CPU 680 -> 548 s, shuffle 2.74 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -18,7 +18,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     Rows are range-partitioned and sorted, materialised once through a
     reliable checkpoint (so both passes see the same partitions), counted per
     partition, and numbered as the partition's offset plus the row's index in
-    it. Partition sizes are added up in a table of one row per partition.
+    it. Partition sizes are added up in a table of one row per partition, which
+    is sent to the rows: a join that shuffled them would move every row again.
     """
     spark = df.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -37,7 +38,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .select("_pid", "_first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
     )
     position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
-    numbered = fixed.join(offsets, "_pid").withColumn(name, position.cast("long"))
+    numbered = fixed.join(F.broadcast(offsets), "_pid").withColumn(name, position.cast("long"))
     return numbered.select(*df.columns, name)
 
 
