field_history: take each period's bounds from one numbering of the values

Symptom: field_history wrote and read 196 and 228 MB of shuffle for 0.02 GB of tables, at 1076 CPU seconds a GB.
Evidence: The stage list shows five more shuffles after the values are in order: to group them to periods, to join each period to the next one (both sides), and to sort and block all periods again just to count them.
Fix: with_runs now also gives the number of a run in its group and how it and the next one begin, so the newest row of a period is the whole answer. Keys, which repeat other columns, are made after the shuffles and no longer moved. Values are still numbered in blocks, so a site may hold any share of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 659 -> 534 s, shuffle 2.74 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 1896 -> 1285 s, shuffle 16.45 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 503 -> 638 MB; with hot keys, at 1 GB of input CPU 680 -> 548 s, shuffle 2.74 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -46,36 +46,69 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
 _BLOCK = 100_000
 
 
-def with_runs(df: DataFrame, group: list[str], order: list[Column], value: Column, suffix: str = "") -> DataFrame:
+def with_runs(df: DataFrame, group: list[str], order: list[Column], value: Column, first: tuple[str, ...] = ()) -> DataFrame:
     """Add ``position`` in the order of ``group`` and ``order`` (together a total
-    order), ``run`` and ``next_run``.
+    order), ``run``, ``next_run`` and ``run_no``.
 
     A run is a row of neighbours in one group with equal ``value`` (NULLs are
     equal). ``run`` is the position of its first row, ``next_run`` that of the
-    first row after it, in whichever group; NULL at the very end. Neighbours
-    are compared in blocks of positions, not by group, so a group may hold any
-    share of the rows. Blocks pass on what they end and begin with in a table
-    of one row per block.
+    first row after it, in whichever group; NULL at the very end. ``run_no``
+    counts the runs of a group from 1. For each column in ``first``, ``run_``
+    and its name hold the value in the run's first row. In a run's last row,
+    ``next_`` and its name hold that of the group's next run. So neither takes
+    a join.
+
+    Neighbours are compared in blocks of positions, not by group, so a group
+    may hold any share of the rows. Blocks pass on what they end and begin with
+    in a table of one row per block.
     """
-    position, run, next_run = (name + suffix for name in ("position", "run", "next_run"))
-    block = F.floor((F.col(position) - 1) / _BLOCK)
-    keyed = with_global_position(df.withColumn("_key", F.struct(*group, value.alias("_value"))), [F.col(c).asc() for c in group] + order, position)
-    keyed = keyed.withColumn("_block", block)
-    ends = keyed.filter(F.col(position) % _BLOCK == 0).select((F.col("_block") + 1).alias("_block"), F.col("_key").alias("_before"))
-    forward, backward = (Window.partitionBy("_block").orderBy(o) for o in (F.asc(position), F.desc(position)))
-    before = F.coalesce(F.lag("_key").over(forward), F.col("_before"))
-    starts = keyed.join(F.broadcast(ends), "_block", "left").withColumn("_start", F.when(~F.col("_key").eqNullSafe(before), F.col(position)))
-    # The next start is a running minimum from the end: a frame that reaches to the end is read anew for every row.
+    key = F.struct(F.struct(*group).alias("group"), value.alias("value"))
+    placed = with_global_position(df, [F.col(c).asc() for c in group] + order).withColumn("_block", F.floor((F.col("position") - 1) / _BLOCK))
+    ends = placed.filter(F.col("position") % _BLOCK == 0).select((F.col("position") + 1).alias("position"), key.alias("_before"))
+    forward, backward = (Window.partitionBy("_block").orderBy(o) for o in (F.asc("position"), F.desc("position")))
     so_far, earlier = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
-    found = starts.drop("_key", "_before").select(
-        "*", F.max("_start").over(forward.rowsBetween(*so_far)).alias("_own"), F.min("_start").over(backward.rowsBetween(*earlier)).alias("_following")
+    # Keys and starts repeat other columns, so they are added after each sort.
+    dealt = placed.repartition("_block").join(F.broadcast(ends), "position", "left")
+    last_first = dealt.sortWithinPartitions("_block", F.desc("position")).withColumn("_key", key)
+    compared = last_first.withColumn("_before", F.coalesce(F.lead("_key").over(backward), F.col("_before")))
+    marked = compared.select(
+        *placed.columns,
+        (~F.col("_key").eqNullSafe(F.col("_before"))).alias("_starts"),
+        (~F.col("_key.group").eqNullSafe(F.col("_before.group"))).alias("_opens_group"),
+    )
+    # The next start is a running minimum from the end: a frame that reaches to the end is read anew for every row.
+    next_run = F.min(F.when(F.col("_starts"), F.col("position"))).over(backward.rowsBetween(*earlier))
+    in_order = marked.withColumn("_next_run", next_run).sortWithinPartitions("_block", "position")
+    start = F.when(F.col("_starts"), F.struct("position", "_opens_group", *first))
+    found = in_order.select(
+        "*",
+        F.max(start).over(forward.rowsBetween(*so_far)).alias("_own"),
+        F.lead(start).over(forward).alias("_after"),
+        F.count_if("_starts").over(forward.rowsBetween(*so_far)).alias("_runs"),
+    )
+    runs_at_group = F.max(F.when(F.col("_opens_group"), F.col("_runs"))).over(forward.rowsBetween(*so_far))
+    found = found.withColumn("_runs_at_group", runs_at_group).drop("_starts", "_opens_group").checkpoint(eager=True)
+
+    blocks = found.groupBy("_block").agg(
+        F.min("_own").alias("_first"), F.max("_own").alias("_last"), F.max("_runs").alias("_runs"), F.max("_runs_at_group").alias("_at_group")
     )
-    found = found.checkpoint(eager=True)
-    blocks = found.groupBy("_block").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last")).select(
+    above, below = (Window.orderBy(o).rowsBetween(*earlier) for o in (F.asc("_block"), F.desc("_block")))
+    blocks = blocks.withColumn("_runs_before", F.coalesce(F.sum("_runs").over(above), F.lit(0))).select(
         "_block",
-        F.max("_last").over(Window.orderBy("_block").rowsBetween(*earlier)).alias("_earlier"),
-        F.min("_first").over(Window.orderBy(F.desc("_block")).rowsBetween(*earlier)).alias("_later"),
+        "_runs_before",
+        F.max("_last").over(above).alias("_earlier"),
+        F.min("_first").over(below).alias("_later"),
+        F.max(F.col("_runs_before") + F.col("_at_group")).over(above).alias("_group_before"),
     )
+    own = F.coalesce("_own", "_earlier")
+    after = F.coalesce("_after", F.when(F.col("_later.position") == F.col("position") + 1, F.col("_later")))
+    at_group = F.coalesce(F.col("_runs_before") + F.col("_runs_at_group"), F.col("_group_before"))
     return found.join(F.broadcast(blocks), "_block").select(
-        *df.columns, position, F.coalesce("_own", "_earlier").alias(run), F.coalesce("_following", "_later").alias(next_run)
+        *df.columns,
+        "position",
+        own["position"].alias("run"),
+        F.coalesce("_next_run", "_later.position").alias("next_run"),
+        (F.col("_runs_before") + F.col("_runs") - at_group + 1).alias("run_no"),
+        *[own[c].alias(f"run_{c}") for c in first],
+        *[F.when(~after["_opens_group"], after[c]).alias(f"next_{c}") for c in first],
     )

@@ -150,24 +150,18 @@ def field_history(pkg: DataFrame, stg: DataFrame) -> DataFrame:
     values = inline_items(site_rows(pkg, stg), ["site_id", "received_at", "message_id"], entries)
     values = values.withColumn("ts", F.col("date.ts")).drop("date").checkpoint(eager=True)
     same = F.struct("ts", F.when(F.col("ts").isNull(), F.col("value")))
-    runs = with_runs(values, ["site_id", "column_name"], [F.col("received_at"), F.col("message_id")], same)
-    periods = runs.groupBy("site_id", "column_name", "run", "next_run").agg(
-        F.min_by(F.struct("message_id", "received_at"), "position").alias("oldest"),
-        F.max_by("value", "position").alias("value"),
-        F.count(F.lit(1)).alias("messages"),
-    ).checkpoint(eager=True)
-    first = periods.select("site_id", "column_name", F.col("run").alias("next_run"), F.col("oldest.received_at").alias("valid_to"))
-    dated = periods.join(first, ["site_id", "column_name", "next_run"], "left")
-    numbered = with_runs(dated, ["site_id", "column_name"], [F.col("run")], F.lit(0), suffix="_period")
-    return numbered.select(
+    runs = with_runs(values, ["site_id", "column_name"], [F.col("received_at"), F.col("message_id")], same, first=("message_id", "received_at"))
+    # The newest row of a period knows how it began and when the next one does.
+    newest = F.col("position") == F.coalesce(F.col("next_run") - 1, F.lit(values.count()))
+    return runs.filter(newest).select(
         "site_id",
         "column_name",
-        (F.col("position_period") - F.col("run_period") + 1).cast("int").alias("period_no"),
+        F.col("run_no").cast("int").alias("period_no"),
         "value",
-        F.col("oldest.message_id").alias("message_id"),
-        F.col("oldest.received_at").alias("valid_from"),
-        "valid_to",
-        "messages",
+        F.col("run_message_id").alias("message_id"),
+        F.col("run_received_at").alias("valid_from"),
+        F.col("next_received_at").alias("valid_to"),
+        (F.col("position") - F.col("run") + 1).alias("messages"),
     )
 
 
