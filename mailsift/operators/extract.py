link_pick: find the header of each mail body once

Symptom: link_pick used 2300 CPU seconds a GB, 1155 of them JVM CPU, though it only returns two links a mail.
Evidence: In the plan, the filter on mails with a package table stood below the steps of the extraction, with a copy of them: all cells were cleaned and searched for the header twice, and parts of the extraction that hold no links were still planned.
Fix: The links are listed as items, as other extraction jobs do it, so nothing is copied into a filter and only what leads to the links is computed.
Effect: at 1 GB of input CPU 687 -> 494 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3014 -> 2309 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 268 -> 191 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 601 -> 490 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 47 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -288,11 +288,13 @@ def field_map(stg: DataFrame) -> DataFrame:
 
 
 def link_pick(stg: DataFrame) -> DataFrame:
-    """First download and project link of each package table."""
+    """First download and project link of each package table.
+
+    The links are listed as items: a filter on them would move below the steps
+    of the extraction and find the header of every body a second time.
+    """
     parsed = with_package_parse(stg.select("message_id", "html_body"))
-    return parsed.filter(F.col("pkg.links").isNotNull()).select(
-        "message_id", F.col("pkg.links.dropbox_url").alias("dropbox_url"), F.col("pkg.links.swift_url").alias("swift_url")
-    )
+    return inline_items(parsed, ["message_id"], F.array_compact(F.array("pkg.links")))
 
 
 def parse_errors(stg: DataFrame) -> DataFrame:

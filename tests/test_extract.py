@@ -157,3 +157,15 @@ def test_udf_runs_once_per_body(spark):
     df = spark.createDataFrame([("m1", base())], "message_id string, html_body string")
     plan = extract.package_extract(df).filter(F.col("parse_error").isNull())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_link_pick_finds_each_header_once(spark):
+    # Mail bodies made up for the test.
+    table = "<table><tr><th>LIVE REVIEW</th></tr><tr><td>Links:</td><td>{}</td></tr></table>"
+    both = '<a href="https://swiftprojects.io/1">p</a><a href="https://www.dropbox.com/1">d</a><a href="https://www.dropbox.com/2">e</a>'
+    bodies = [("both", table.format(both)), ("both", table.format(both)), ("none", table.format("")), ("no table", "<th>LIVE REVIEW</th>" + both)]
+    rows = spark.createDataFrame([*bodies, ("no header", f"<td>{both}</td>"), ("empty", ""), ("null", None)], "message_id string, html_body string")
+    found = extract.link_pick(rows)
+    links = ("https://www.dropbox.com/1", "https://swiftprojects.io/1")
+    assert sorted(map(tuple, found.collect())) == [("both", *links), ("both", *links), ("none", None, None)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LIVE REVIEW") == 1
